@@ -210,6 +210,7 @@ def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame
     pv_next = next_values(pv_pos, ["session_id"], HIT_ORDER, day_bucket, ["server_time"])
     load = hb.groupBy("session_id", "page_view_id").agg(F.max("load_time").alias("loading_duration"))
     ends = base.select("session_id", F.col("_end").alias("_session_end"))
+    pv_next = pv_next.drop(*[c for c in session_cols.columns if c in pv_next.columns and c != "session_id"])
     pageview = (pv_next.join(load, ["session_id", "page_view_id"], "left").join(ends, "session_id")
                 .join(session_cols.withColumnRenamed("server_session_id", "session_id"), "session_id"))
     stay_until = F.coalesce("next_server_time", "_session_end")

@@ -40,6 +40,18 @@ def valid(spark: SparkSession, base: str) -> DataFrame:
     return H.valid_hits(decoded_hits(spark, base))
 
 
+def staged_valid(spark: SparkSession, base: str) -> DataFrame:
+    """Valid hits written once to the job's run folder and read back.
+
+    Sessionization and the fact tables read the decoded hits several times; a written
+    table cuts the lineage, so each branch scans compact columns instead of re-decoding
+    the raw lines, and a lost executor re-reads shared storage.
+    """
+    path = run_folder(spark, "valid_hits")
+    valid(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def views(spark: SparkSession, base: str) -> DataFrame:
     return H.page_views(valid(spark, base))
 
@@ -197,7 +209,7 @@ def geo_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def sessionized(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
     rules = read_table(spark, base, "search_rules")
-    return S.sessionize_hits(valid(spark, base), rules, gap_seconds)
+    return S.sessionize_hits(staged_valid(spark, base), rules, gap_seconds)
 
 
 def sessionize_hits(spark: SparkSession, base: str) -> DataFrame:
@@ -211,7 +223,7 @@ def visit_history(spark: SparkSession, base: str) -> DataFrame:
 
 def web_facts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return S.build_facts(
-        valid(spark, base), read_table(spark, base, "search_rules"), read_table(spark, base, "goal_rules"),
+        staged_valid(spark, base), read_table(spark, base, "search_rules"), read_table(spark, base, "goal_rules"),
         geo_ranges(spark, base)[0], SESSION_GAP_SECONDS)
 
 
