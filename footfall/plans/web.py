@@ -303,3 +303,14 @@ def publish_day(spark: SparkSession, base: str, day: str | None = None) -> DataF
     return out.select("table", "year", "month", "day", F.col("count").alias("rows"))
 
 
+
+
+def publish_latest_day(spark: SparkSession, base: str) -> DataFrame:
+    """`publish_day` for the day before the newest server day in the data (a re-run of the
+    most recent daily publish)."""
+    newest = (H.split_fields(tracker_lines(spark, base)).select(
+        F.max(F.try_to_timestamp(F.concat_ws(" ", F.get("_fields", 0), F.get("_fields", 1)),
+                                 F.lit(H.TIME_FORMAT))).alias("t")).first()["t"])
+    if newest is None:
+        return publish_day(spark, base)
+    return publish_day(spark, base, (newest.date() - dt.timedelta(days=1)).isoformat())
