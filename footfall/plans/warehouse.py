@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from footfall.operators import warehouse as W
 from footfall.session import use_utc
 from footfall.sources import delimited as D
+from footfall.sources.jdbc import incremental_rows
 from footfall.sources.staging import append_by_date, read_stage, run_folder, save_table, write_stage
 from footfall.sources.tables import file_lines, read_table
 
@@ -163,3 +164,71 @@ def audience_share(spark: SparkSession, base: str, title: str | None = None, min
 def rerating_share(spark: SparkSession, base: str, as_of: str = "2026-03-28", months: int = 3) -> DataFrame:
     """Share of current viewers who re-rated a film in the last `months` months."""
     return W.rerating_share(ratings(spark, base), viewer_merge(spark, base), dt.date.fromisoformat(as_of), months)
+
+
+# ---------------------------------------------------------------- whole jobs
+
+def _runs(bounds: tuple[str, ...]) -> list[str | None]:
+    return [*bounds, None]
+
+
+def rating_warehouse_daily(spark: SparkSession, base: str,
+                           run_bounds: tuple[str, ...] = ("2025-12-01", "2026-02-01", "2026-03-15"),
+                           look_back_seconds: int = 86400) -> DataFrame:
+    """The daily ratings job, run once per boundary and then once more with nothing new.
+
+    Each run imports rating rows newer than the history's newest rated_at (less a
+    look-back, with an anti join on rating_id for late rows), appends them to the
+    year/month/day history, rebuilds the latest-rating fact, averages it per film and
+    upserts the averages into the export table by film_id. The export is written to a
+    new location each run, then read from there.
+    """
+    root = run_folder(spark, "rating_warehouse")
+    history_path = f"{root}/history"
+    source = ratings(spark, base)
+    export = None
+    for i, bound in enumerate(_runs(run_bounds) + [None]):
+        as_of = source if bound is None else source.filter(F.col("rated_at") < F.lit(bound).cast("timestamp"))
+        try:
+            history = spark.read.parquet(history_path).select(*W.RATING_COLUMNS)
+        except Exception:
+            history = as_of.limit(0)
+        new = incremental_rows(as_of, history, "rated_at", "rating_id", look_back_seconds)
+        append_by_date(new, "rated_at", history_path, style="calendar")
+        fact = W.latest_ratings(spark.read.parquet(history_path).select(*W.RATING_COLUMNS))
+        averages = W.average_rating(fact)
+        merged = averages if export is None else W.merge_dimension(export, averages, ["film_id"])
+        path = f"{root}/export/run={i}"
+        merged.write.mode("overwrite").parquet(path)
+        export = spark.read.parquet(path)
+    return export.select("film_id", "rating")
+
+
+def viewer_dimension_load(spark: SparkSession, base: str,
+                          run_bounds: tuple[str, ...] = ("2026-01-01", "2026-02-15", "2026-03-10"),
+                          look_back_seconds: int = 86400) -> DataFrame:
+    """The viewer job: incremental import by last_modified, append-only history of every
+    version, type-1 merge of each run's latest versions into the current table, then the
+    occupation join. Each run writes the current table to a new location and repoints it.
+    """
+    root = run_folder(spark, "viewer_load")
+    history_path = f"{root}/history"
+    source = viewer_rows(spark, base)
+    current = None
+    for i, bound in enumerate(_runs(run_bounds) + [None]):
+        as_of = source if bound is None else source.filter(F.col("last_modified") < F.lit(bound).cast("timestamp"))
+        try:
+            history = spark.read.parquet(history_path).select(*W.VIEWER_COLUMNS)
+        except Exception:
+            history = as_of.limit(0)
+        new = incremental_rows(as_of, history, "last_modified", W.VIEWER_COLUMNS, look_back_seconds).distinct()
+        new.write.mode("append").parquet(history_path)
+        stage = W.latest_viewers(new)
+        merged = stage if current is None else W.merge_dimension(current, stage, ["viewer_id"])
+        if current is not None:
+            merged = W.latest_viewers(merged)
+        path = f"{root}/current/run={i}"
+        merged.write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
+    dim = W.attach_dimension(current, occupations(spark, base), "occupation")
+    return dim.select("viewer_id", "gender", "zip_code", "age", "occupation", "last_modified", "occupation_id")

@@ -27,3 +27,26 @@ def test_matches_sql(spark, data_dir, folder, job, sql):
     base = f"{data_dir}/{folder}"
     n = assert_same(job(spark, base), duck_connection(base), reference_sql(sql))
     assert n > 0
+
+
+WHOLE_JOBS = [
+    (plan.rating_warehouse_daily, "film_average_rating"),
+    (plan.viewer_dimension_load, "viewer_dimension"),
+]
+
+
+@pytest.mark.parametrize("job,sql", WHOLE_JOBS, ids=[c[0].__name__ for c in WHOLE_JOBS])
+def test_whole_job_equals_one_shot_answer(spark, data_dir, job, sql):
+    base = f"{data_dir}/sf0.01"
+    columns = None
+    if sql == "viewer_dimension":
+        columns = ["viewer_id", "gender", "zip_code", "age", "occupation", "occupation_id", "last_modified"]
+    n = assert_same(job(spark, base), duck_connection(base), reference_sql(sql), columns)
+    assert n > 0
+
+
+def test_whole_jobs_do_not_depend_on_run_boundaries(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    a = plan.rating_warehouse_daily(spark, base, run_bounds=("2026-01-10",)).collect()
+    b = plan.rating_warehouse_daily(spark, base, run_bounds=("2025-11-01", "2025-12-24", "2026-03-01")).collect()
+    assert sorted(a) == sorted(b)
