@@ -3,8 +3,11 @@
 Each micro-batch of access records is landed under its batch id (a replayed batch
 overwrites its own folder, so restarts never double-count), then the event-time
 operators of `footfall.operators.live` run over the landed records. Results are final
-only behind the boundary F = newest event time - lateness: any record with an older
-event time would be dropped as late. Per batch the job appends
+only behind a boundary F. Arrival is non-decreasing within each topic partition, so
+every record still to come arrives after A, the earliest of the partitions' newest
+arrivals; such a record is late unless its event time is at least M - lateness, where M
+is the newest event time among records that arrived before A. F = M - lateness. Per
+batch the job appends
 
 - the metric rows of ticks with tick_end <= F not yet written, keyed so that the newest
   tick sorts first, and
@@ -35,10 +38,15 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, gap_seconds: float
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(f"{root}/landed/batch_id={batch_id}")
     landed = spark.read.parquet(f"{root}/landed").drop("batch_id")
-    events = L.drop_late(L.access_events(landed), lateness_seconds)
-    newest = _max_or_none(events, "event_time")
+    arrived = landed.groupBy("topic", "kafka_partition").agg(F.max("arrived_at").alias("a")).agg(F.min("a"))
+    a_min = arrived.first()[0]
+    if a_min is None:
+        return
+    parsed = L.access_events(landed)
+    newest = _max_or_none(parsed.filter(F.col("arrived_at") < F.lit(a_min)), "event_time")
     if newest is None:
         return
+    events = L.drop_late(parsed, lateness_seconds)
     final = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
     work = f"{root}/work/batch_id={batch_id}"
     L.sessionized_events(events, gap_seconds).write.mode("overwrite").parquet(work)

@@ -31,17 +31,14 @@ def test_matches_sql(spark, data_dir, folder, job, sql):
 
 WHOLE_JOBS = [
     (plan.rating_warehouse_daily, "film_average_rating"),
-    (plan.viewer_dimension_load, "viewer_dimension"),
+    (plan.viewer_dimension_load, "viewer_dimension_load"),
 ]
 
 
 @pytest.mark.parametrize("job,sql", WHOLE_JOBS, ids=[c[0].__name__ for c in WHOLE_JOBS])
 def test_whole_job_equals_one_shot_answer(spark, data_dir, job, sql):
     base = f"{data_dir}/sf0.01"
-    columns = None
-    if sql == "viewer_dimension":
-        columns = ["viewer_id", "gender", "zip_code", "age", "occupation", "occupation_id", "last_modified"]
-    n = assert_same(job(spark, base), duck_connection(base), reference_sql(sql), columns)
+    n = assert_same(job(spark, base), duck_connection(base), reference_sql(sql))
     assert n > 0
 
 
