@@ -80,24 +80,6 @@ def payload_params(payload: Column) -> Column:
     return F.map_filter(decoded, lambda k, v: ~is_blank(v))
 
 
-def payload_value(payload: Column, key: str) -> Column:
-    """One decoded payload value, by the same rules as `payload_params`, without building the map.
-
-    Filters on the common hit columns use this form, so predicates pushed towards the
-    scan stay small.
-    """
-    mine = F.filter(F.split(payload, "&", -1), lambda p: p.startswith(key + "="))
-
-    def value(p: Column) -> Column:
-        parts = F.split(F.regexp_replace(p, "=+$", ""), "=", -1)
-        return F.when(F.size(parts) == 2, F.get(parts, 1))
-
-    kept = F.filter(F.transform(mine, value), lambda v: v.isNotNull())
-    last = F.element_at(kept, -1)
-    decoded = form_decode(F.when(F.size(kept) > 0, last))
-    return F.when(~is_blank(decoded), decoded)
-
-
 def add_payload_params(df: DataFrame, payload: Column, out: str) -> DataFrame:
     """`payload_params` with the raw map materialized first, so it is built once per row."""
     last_key_wins(df.sparkSession)

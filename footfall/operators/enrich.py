@@ -217,16 +217,20 @@ def geo_dimension(geo_files: DataFrame) -> tuple[DataFrame, DataFrame]:
                .unionByName(flagged.filter("_overlaps").select("line_no", "line", F.lit("overlap").alias("reason"))))
     ranges = flagged.filter(~F.col("_overlaps")).select("start_ip", "end_ip", "location_id")
 
+    loc_cols = ["country", "region_code", "city", "postal_code", "latitude", "longitude"]
     locs = _csv_fields(geo_files.filter(F.col("file") == "locations")).select(
-        strict_long(F.get("_f", 0)).alias("location_id"),
+        "line_no", strict_long(F.get("_f", 0)).alias("location_id"),
         blank_empty(F.get("_f", 1)).alias("country"), blank_empty(F.get("_f", 2)).alias("region_code"),
         blank_empty(F.get("_f", 3)).alias("city"), blank_empty(F.get("_f", 4)).alias("postal_code"),
         strict_double(F.get("_f", 5)).alias("latitude"), strict_double(F.get("_f", 6)).alias("longitude"),
-    ).filter(F.col("location_id").isNotNull()).dropDuplicates(["location_id"])
+    ).filter(F.col("location_id").isNotNull())
+    locs = (locs.groupBy("location_id").agg(F.min_by(F.struct(*loc_cols), "line_no").alias("_l"))
+            .select("location_id", *[F.col(f"_l.{c}").alias(c) for c in loc_cols]))
     regions = _csv_fields(geo_files.filter(F.col("file") == "regions")).select(
-        blank_empty(F.get("_f", 0)).alias("country"), blank_empty(F.get("_f", 1)).alias("region_code"),
+        "line_no", blank_empty(F.get("_f", 0)).alias("country"), blank_empty(F.get("_f", 1)).alias("region_code"),
         blank_empty(F.get("_f", 2)).alias("region_name"),
-    ).filter(F.col("country").isNotNull() & F.col("region_code").isNotNull()).dropDuplicates(["country", "region_code"])
+    ).filter(F.col("country").isNotNull() & F.col("region_code").isNotNull())
+    regions = regions.groupBy("country", "region_code").agg(F.min_by("region_name", "line_no").alias("region_name"))
     dim = (ranges.join(F.broadcast(locs), "location_id", "left")
            .join(F.broadcast(regions), ["country", "region_code"], "left")
            .select("start_ip", "end_ip", "location_id", "country", "region_code", "region_name",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import field, round_half_up_int, strict_double, strict_int
-from footfall.functions.urls import add_payload_params, add_url_parts, payload_value
+from footfall.functions.urls import add_payload_params, add_url_parts
 
 COMMANDS = ("pv", "ev", "mc", "hb")
 MIN_FIELDS = 10
@@ -79,6 +79,10 @@ def decode(tracker_lines: DataFrame) -> DataFrame:
     """Every non-header row with its routing inputs and, for lines of ten fields or more,
     the decoded payload and the common hit columns.
 
+    Jobs write this result once before filtering it (see `footfall.plans.web.decoded_hits`):
+    a filter on a column derived from the payload map would otherwise be pushed below the
+    projection that builds the map and copy its construction into the predicate.
+
     Columns: hit_id (unique per line, fixed at the scan), log_file, line, well_formed, server_time, client_ip, user_agent, profile_id,
     tracker_version, command, user_id, page_view_id, params.
     """
@@ -86,8 +90,7 @@ def decode(tracker_lines: DataFrame) -> DataFrame:
     ok = F.size("_fields") >= MIN_FIELDS
     _command, profile = _raw_pieces()
     payload = F.when(ok, field(F.col("_fields"), 6))
-    staged = add_payload_params(f.drop("hit_id"), payload, "params")
-    return staged.select(
+    staged = add_payload_params(f.drop("hit_id"), payload, "params").select(
         F.monotonically_increasing_id().alias("hit_id"),
         "log_file", "line", ok.alias("well_formed"),
         F.when(ok, F.try_to_timestamp(F.concat_ws(" ", field(F.col("_fields"), 1), field(F.col("_fields"), 2)),
@@ -95,10 +98,15 @@ def decode(tracker_lines: DataFrame) -> DataFrame:
         F.when(ok, field(F.col("_fields"), 9)).alias("client_ip"),
         F.when(ok, F.translate(field(F.col("_fields"), 10), "+", " ")).alias("user_agent"),
         F.when(ok, profile).alias("profile_id"),
-        payload_value(payload, "gsver").alias("tracker_version"),
-        payload_value(payload, "gscmd").alias("command"),
-        payload_value(payload, "gsuid").alias("user_id"),
-        payload_value(payload, "pvid").alias("page_view_id"),
+        "params",
+    )
+    p = F.col("params")
+    return staged.select(
+        "hit_id", "log_file", "line", "well_formed", "server_time", "client_ip", "user_agent", "profile_id",
+        F.try_element_at(p, F.lit("gsver")).alias("tracker_version"),
+        F.try_element_at(p, F.lit("gscmd")).alias("command"),
+        F.try_element_at(p, F.lit("gsuid")).alias("user_id"),
+        F.try_element_at(p, F.lit("pvid")).alias("page_view_id"),
         "params",
     )
 

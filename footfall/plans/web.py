@@ -33,7 +33,14 @@ def tracker_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decoded_hits(spark: SparkSession, base: str) -> DataFrame:
-    return H.decode(tracker_lines(spark, base))
+    """Decoded lines, written once to the job's run folder and read back.
+
+    Decoding builds a parameter map per line; the written table is both a lineage cut and
+    the point below which no later filter is pushed, so each line is decoded exactly once.
+    """
+    path = run_folder(spark, "decoded_hits")
+    H.decode(tracker_lines(spark, base)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def valid(spark: SparkSession, base: str) -> DataFrame:
@@ -41,15 +48,8 @@ def valid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staged_valid(spark: SparkSession, base: str) -> DataFrame:
-    """Valid hits written once to the job's run folder and read back.
-
-    Sessionization and the fact tables read the decoded hits several times; a written
-    table cuts the lineage, so each branch scans compact columns instead of re-decoding
-    the raw lines, and a lost executor re-reads shared storage.
-    """
-    path = run_folder(spark, "valid_hits")
-    valid(spark, base).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Valid hits of the once-decoded lines; sessionization and the facts read them several times."""
+    return valid(spark, base)
 
 
 def views(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +91,9 @@ def daily_tracker_rejects(spark: SparkSession, base: str, day: str = "2026-03-02
     stamp = dt.date.fromisoformat(day).strftime("%Y%m%d")
     lines = tracker_lines(spark, base).filter(
         F.regexp_extract("log_file", r"([0-9]{8})\.log$", 1) == stamp)
-    return H.outcome_counts(lines, H.route(H.decode(lines)))
+    path = run_folder(spark, "day_lines")
+    H.decode(lines).write.mode("overwrite").parquet(path)
+    return H.outcome_counts(lines, H.route(spark.read.parquet(path)))
 
 
 def split_urls(spark: SparkSession, base: str) -> DataFrame:
