@@ -23,10 +23,13 @@ URL_FIELDS = ["scheme", "domain", "path", "query", "fragment", "params",
 def _decode_pass(v: Column) -> Column:
     """One form-decoding pass; a value cut inside its last escape ('ab%2') loses those two characters."""
     cut = F.substring(v, F.lit(1), F.length(v) - 2)
-    return F.coalesce(
-        F.try_url_decode(v),
-        F.when(v.rlike(r"(?s)%.$"), F.try_url_decode(cut)),
-    )
+    cut_escape = (F.length(v) >= 2) & (F.substring(v, -2, 1) == "%")
+    return F.coalesce(F.try_url_decode(v), F.when(cut_escape, F.try_url_decode(cut)))
+
+
+def _second_pass(once: Column) -> Column:
+    """Decode again when the first result holds a '%' past its first character."""
+    return F.when(F.instr(once, "%") > 1, _decode_pass(once)).otherwise(once)
 
 
 def form_decode(v: Column) -> Column:
@@ -34,8 +37,7 @@ def form_decode(v: Column) -> Column:
 
     'x%2520y' -> 'x y'; '%2520y' -> '%20y'; 'ab%2' -> 'ab'; 'ab%' and '100%25' -> null.
     """
-    once = _decode_pass(v)
-    return F.when(F.instr(once, "%") > 1, _decode_pass(once)).otherwise(once)
+    return _second_pass(_decode_pass(v))
 
 
 LAST_WIN = ("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
@@ -52,11 +54,13 @@ def last_key_wins(spark) -> None:
 
 def _pairs(query: Column, keep_bare_keys: bool) -> Column:
     """Array of (k, v) structs from a query string, in order (duplicates kept)."""
-    pieces = F.split(F.regexp_replace(query, "&+$", ""), "&", -1)
+    pieces = F.split(F.rtrim(query, F.lit("&")), "&", -1)
 
     def to_pair(p: Column) -> Column:
-        parts = F.split(F.regexp_replace(p, "=+$", ""), "=", -1)
-        n = F.when(p.rlike("^=+$"), F.lit(0)).otherwise(F.size(parts))
+        stripped = F.rtrim(p, F.lit("="))
+        parts = F.split(stripped, "=", -1)
+        only_marks = (F.length(p) > 0) & (F.length(stripped) == 0)
+        n = F.when(only_marks, F.lit(0)).otherwise(F.size(parts))
         value = F.get(parts, 1)
         if keep_bare_keys:
             ok = (n == 1) | (n == 2)
@@ -81,11 +85,15 @@ def payload_params(payload: Column) -> Column:
 
 
 def add_payload_params(df: DataFrame, payload: Column, out: str) -> DataFrame:
-    """`payload_params` with the raw map materialized first, so it is built once per row."""
+    """`payload_params` in stages, each map materialized as a column: the raw pairs, the
+    first decoding pass, the second pass, then the blank filter. Every value is decoded at
+    most twice, and each stage is computed once per row."""
     last_key_wins(df.sparkSession)
     d = df.withColumn("_pp_raw", F.map_from_entries(_pairs(payload, keep_bare_keys=False)))
-    d = d.withColumn("_pp_dec", F.transform_values("_pp_raw", lambda k, v: form_decode(v)))
-    return d.withColumn(out, F.map_filter("_pp_dec", lambda k, v: ~is_blank(v))).drop("_pp_raw", "_pp_dec")
+    d = d.withColumn("_pp_once", F.transform_values("_pp_raw", lambda k, v: _decode_pass(v)))
+    d = d.withColumn("_pp_dec", F.transform_values("_pp_once", lambda k, v: _second_pass(v)))
+    return (d.withColumn(out, F.map_filter("_pp_dec", lambda k, v: ~is_blank(v)))
+            .drop("_pp_raw", "_pp_once", "_pp_dec"))
 
 
 def query_params(query: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import recommend as R
 from footfall.session import checkpoint_root, use_utc
+from footfall.sources.staging import run_folder
 from footfall.sources import delimited as D
 from footfall.sources.tables import file_lines, read_table
 
@@ -164,16 +165,31 @@ def user_play_history(spark: SparkSession, base: str) -> DataFrame:
     return played.join(artist_names_load(spark, base), "artist_id").select("user_id", "artist_id", "name")
 
 
-def implicit_recommender(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Top k named artists for the three heaviest users from implicit ALS (reg 1, alpha 40).
+def implicit_recommender(spark: SparkSession, base: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """The implicit job: profile the plays, list the heaviest users' played artists, score a
+    first model (rank 10, reg 0.01, alpha 1) by AUC on a 10% hold-out, then name the top k
+    artists for the three heaviest users from the final model (reg 1, alpha 40).
 
-    Items already played are not excluded. Only named artists count: the model is asked
-    for k plus the number of unnamed artists, then unnamed ones are dropped.
+    The profile, play history and first-model AUC are written to the run folder; the
+    recommendations are returned. Items already played are not excluded. Only named
+    artists count: the model is asked for k plus the number of unnamed artists, then
+    unnamed ones are dropped.
     """
+    root = run_folder(spark, "implicit_job")
     plays = canonical_plays(spark, base)
     names = artist_names_load(spark, base)
-    model, data, umap, imap = _implicit_model(spark, base, rank=10, reg=1.0, alpha=40.0, iters=5)
+    R.interaction_profile(plays).write.mode("overwrite").parquet(f"{root}/profile")
     users = chosen_users(plays)
+    user_play_history(spark, base).write.mode("overwrite").parquet(f"{root}/history")
+
+    first_data, _, _ = with_model_ids(plays, "user_id", "artist_id")
+    first_data = _checkpointed(R.split_sets(first_data, ["user_id", "artist_id", "play_count"], 0.1, seed))
+    first = R.fit_als(first_data.filter("set = 'train'"), "_u", "_i", "play_count", rank=10, reg=0.01, iters=5,
+                      implicit=True, alpha=1.0, seed=seed)
+    auc_of_model(first, first_data.filter("set = 'test'"), seed, first_data.select("artist_id", "_i").distinct()) \
+        .write.mode("overwrite").parquet(f"{root}/first_model_auc")
+
+    model, data, umap, imap = _implicit_model(spark, base, rank=10, reg=1.0, alpha=40.0, iters=5)
     if umap is not None:
         subset = users.join(umap, "user_id").select(F.col("_u"))
     else:
@@ -187,7 +203,8 @@ def implicit_recommender(spark: SparkSession, base: str, k: int = 5) -> DataFram
         exploded = exploded.join(umap, "_u").join(imap, "_i")
     else:
         exploded = exploded.withColumn("user_id", F.col("_u").cast("bigint")).withColumn("artist_id", F.col("_i"))
-    named = exploded.join(names.dropDuplicates(["artist_id"]), "artist_id")
+    one_name = names.groupBy("artist_id").agg(F.min("name").alias("name"))
+    named = exploded.join(one_name, "artist_id")
     w = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "pos"))
     return (named.withColumn("rank", w).filter(F.col("rank") <= k)
             .select(F.col("user_id").cast("bigint"), F.col("rank").cast("int"), F.col("artist_id").cast("int"),

@@ -17,7 +17,8 @@ from footfall.operators import warehouse as W
 from footfall.session import use_utc
 from footfall.sources import delimited as D
 from footfall.sources.jdbc import incremental_rows
-from footfall.sources.staging import append_by_date, read_stage, run_folder, save_table, write_stage
+from footfall.sources.staging import (append_by_date, read_history, read_stage, run_folder, save_table,
+                                      write_history, write_stage)
 from footfall.sources.tables import file_lines, read_table
 
 FILM_DIMENSION_SCHEMA = T.StructType([
@@ -122,8 +123,8 @@ def rating_history_append(spark: SparkSession, base: str,
             piece = piece.filter(F.col("rated_at") >= F.lit(lo).cast("timestamp"))
         if hi:
             piece = piece.filter(F.col("rated_at") < F.lit(hi).cast("timestamp"))
-        append_by_date(piece, "rated_at", path, style="calendar")
-    return spark.read.parquet(path).select(*W.RATING_COLUMNS, "year", "month", "day")
+        write_history(piece, path, "rated_at", style="calendar")
+    return read_history(spark, path).select(*W.RATING_COLUMNS, "year", "month", "day")
 
 
 def latest_ratings(spark: SparkSession, base: str) -> DataFrame:

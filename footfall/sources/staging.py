@@ -115,3 +115,23 @@ def compact(spark: SparkSession, src: str, dst: str, n: int = 2, file_format: st
     df = spark.read.format(file_format).load(src)
     df.repartition(n).write.mode("errorifexists").format(file_format).save(dst)
     return spark.read.format(file_format).load(dst)
+
+
+def history_format(spark: SparkSession) -> str:
+    """'avro' when the session has the Avro data source, else 'parquet'."""
+    try:
+        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroFileFormat")
+        return "avro"
+    except Exception:
+        return "parquet"
+
+
+def write_history(df: DataFrame, path: str, ts: str, style: str = "calendar") -> str:
+    """Append to an append-only history in Avro where available, Parquet otherwise."""
+    fmt = history_format(df.sparkSession)
+    append_by_date(df, ts, path, style=style, file_format=fmt)
+    return fmt
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format(history_format(spark)).load(path)

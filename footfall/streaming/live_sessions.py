@@ -95,9 +95,71 @@ def closed_sessions_stream(events: DataFrame, gap_seconds: float = 30, lateness_
     Spark's session window joins events exactly `gap` apart; one microsecond less keeps
     such events in separate sessions.
     """
-    gap = F.expr(f"INTERVAL {int(gap_seconds * 1_000_000) - 1} MICROSECONDS")
+    gap = f"{int(gap_seconds * 1_000_000) - 1} microseconds"
     return (events.withWatermark("event_time", f"{int(lateness_seconds)} seconds")
             .groupBy("ip", F.session_window("event_time", gap).alias("w"))
             .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("event_count"))
             .select("ip", "session_start", "session_end", "event_count"))
+
+
+TRACK_OUTPUT = ("ip string, tick_end timestamp, session_start timestamp, session_end timestamp, "
+                "event_count long, is_new boolean")
+TRACK_STATE = "start_us long, last_us long, count long, pending array<long>"
+
+
+def _track(gap_us: int, tick_us: int):
+    import pandas as pd
+
+    def step(key, batches, state):
+        ip = key[0]
+        if state.exists:
+            start_us, last_us, count, pending = state.get
+            pending = list(pending)
+        else:
+            start_us, last_us, count, pending = None, None, 0, []
+        for pdf in batches:
+            pending.extend(int(x) for x in pdf["event_us"].tolist())
+        watermark = state.getCurrentWatermarkMs() * 1000
+        final_end = (watermark // tick_us) * tick_us
+        ready = sorted(t for t in pending if t < final_end)
+        pending = [t for t in pending if t >= final_end]
+        rows = []
+        tick_rows: dict[int, tuple] = {}
+        for t in ready:
+            if last_us is None or t - last_us >= gap_us:
+                start_us, count = t, 0
+            last_us = max(last_us or t, t)
+            count += 1
+            tick_end = (t // tick_us + 1) * tick_us
+            tick_rows[tick_end] = (start_us, last_us, count)
+        for tick_end, (s, e, n) in sorted(tick_rows.items()):
+            rows.append((ip, pd.Timestamp(tick_end, unit="us"), pd.Timestamp(s, unit="us"),
+                         pd.Timestamp(e, unit="us"), n, s >= tick_end - tick_us))
+        if not pending and last_us is not None and watermark - last_us > gap_us:
+            state.remove()
+        else:
+            state.update((start_us, last_us, count, pending))
+            nxt = min(pending) if pending else last_us + gap_us
+            state.setTimeoutTimestamp(max((nxt // tick_us + 1) * tick_us // 1000, state.getCurrentWatermarkMs() + 1))
+        if rows:
+            yield pd.DataFrame(rows, columns=["ip", "tick_end", "session_start", "session_end", "event_count", "is_new"])
+
+    return step
+
+
+def track_sessions(events: DataFrame, gap_seconds: float = 30, tick_seconds: int = 10,
+                   lateness_seconds: int = 1200) -> DataFrame:
+    """Per address and tick with events, the running session state, from a stream of events.
+
+    State per address is its open session and the events not yet behind the watermark;
+    a tick's row is emitted once the watermark passes the tick's end, and an address idle
+    for longer than the gap is evicted from the state store.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    keyed = (events.withWatermark("event_time", f"{int(lateness_seconds)} seconds")
+             .select("ip", "event_time", F.unix_micros("event_time").alias("event_us")))
+    return keyed.groupBy("ip").applyInPandasWithState(
+        _track(int(gap_seconds * 1_000_000), tick_seconds * 1_000_000), TRACK_OUTPUT, TRACK_STATE,
+        "append", GroupStateTimeout.EventTimeTimeout)

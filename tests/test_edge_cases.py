@@ -229,3 +229,35 @@ def test_split_is_repeatable_and_close_to_weight(spark):
     share = a.filter("set = 'test'").count() / 5000
     assert abs(share - 0.2) <= 0.01
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_streamed_session_state_equals_batch(spark, tmp_path_factory):
+    """Events made up for the test, streamed in two files, then flushed by a far-future event."""
+    from footfall.operators import live as L
+    from footfall.streaming.live_sessions import closed_sessions_stream, track_sessions
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    offs = [0, 4, 12, 29, 59, 61, 95, 130, 131, 200]
+    rows = [("a" if i % 3 else "b", t0 + dt.timedelta(seconds=s)) for i, s in enumerate(offs)]
+    src = str(tmp_path_factory.mktemp("events"))
+    schema = "ip string, event_time timestamp"
+    spark.createDataFrame(rows[:5], schema).coalesce(1).write.parquet(f"{src}/p1")
+    spark.createDataFrame(rows[5:], schema).coalesce(1).write.parquet(f"{src}/p2")
+    spark.createDataFrame([("z", t0 + dt.timedelta(days=1))], schema).coalesce(1).write.parquet(f"{src}/p3")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    out = str(tmp_path_factory.mktemp("out"))
+    q = track_sessions(stream, lateness_seconds=0).writeStream.format("parquet") \
+        .option("path", f"{out}/state").option("checkpointLocation", f"{out}/cp1").trigger(availableNow=True).start()
+    q.awaitTermination()
+    q = closed_sessions_stream(stream, lateness_seconds=0).writeStream.format("parquet") \
+        .option("path", f"{out}/closed").option("checkpointLocation", f"{out}/cp2").trigger(availableNow=True).start()
+    q.awaitTermination()
+    batch_events = spark.createDataFrame(rows, schema).withColumn("topic", F.lit("t")) \
+        .withColumn("kafka_partition", F.lit(0)).withColumn("kafka_offset", F.monotonically_increasing_id())
+    sessioned = L.sessionized_events(batch_events, 30)
+    want = sorted(L.session_state_by_tick(sessioned, 10).collect())
+    got = sorted(spark.read.parquet(f"{out}/state").filter("ip != 'z'").collect())
+    assert got == want
+    want_closed = sorted(L.closed_sessions(sessioned).select("ip", "session_start", "session_end", "event_count").collect())
+    got_closed = sorted(spark.read.parquet(f"{out}/closed").filter("ip != 'z'").collect())
+    assert got_closed == want_closed
