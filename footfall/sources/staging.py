@@ -120,7 +120,8 @@ def compact(spark: SparkSession, src: str, dst: str, n: int = 2, file_format: st
 def history_format(spark: SparkSession) -> str:
     """'avro' when the session has the Avro data source, else 'parquet'."""
     try:
-        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroFileFormat")
+        spark._jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
+            "avro", spark._jsparkSession.sessionState().conf())
         return "avro"
     except Exception:
         return "parquet"
