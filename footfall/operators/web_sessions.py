@@ -103,9 +103,11 @@ def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame
     pv = H.page_views(sess_hits)
     pv = E.with_referrer(E.with_campaign(pv), search_rules)
     pv = E.with_traffic_source(pv)
-    pv = E.flag_refreshes(pv)
+    # Every fact branch reads the enriched views and their goal matches; both are
+    # checkpointed so the URL parsing, rule matching and refresh windows run once.
+    pv = E.flag_refreshes(pv).drop("params").checkpoint()
     matches = E.goal_matches(pv.select("hit_id", "tracker_version", "profile_id", "user_id", "page_url",
-                                       "page_view_id", "session_id"), goal_rules)
+                                       "page_view_id", "session_id"), goal_rules).checkpoint()
     pv = pv.join(E.goal_lists(matches), "hit_id", "left")
     ev = H.events(sess_hits)
     mc = H.clicks(sess_hits)
