@@ -36,3 +36,25 @@ def test_fact_counts_reconcile(spark, data_dir):
     w = Window.partitionBy("session_id").orderBy("server_time")
     stepped = hits.withColumn("d", F.unix_timestamp("server_time") - F.unix_timestamp(F.lag("server_time").over(w)))
     assert stepped.filter("d >= 1800").count() == 0
+
+
+def test_daily_visit_numbering_equals_one_pass(spark, data_dir):
+    from footfall.operators import web_sessions as S
+    base = f"{data_dir}/sf0.01"
+    sessions = S.session_keys(web.sessionized(spark, base)).checkpoint()
+    one_pass = S.visit_history(sessions)
+    visitors = spark.createDataFrame([], "profile_id int, user_id string, visits int, last_session_start timestamp")
+    bounds = ["2026-03-01", "2026-03-08", "2026-03-15", "2026-03-22", "2026-04-30"]
+    outputs = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        day = sessions.filter((F.col("session_start") >= lo) & (F.col("session_start") < hi))
+        out, visitors = S.carry_visits(day, visitors)
+        visitors = visitors.checkpoint()
+        outputs.append(out.checkpoint())
+        again, unchanged = S.carry_visits(day, visitors)
+        assert again.count() == 0
+        assert sorted(unchanged.collect()) == sorted(visitors.collect())
+    daily = outputs[0]
+    for o in outputs[1:]:
+        daily = daily.unionByName(o)
+    assert sorted(daily.collect()) == sorted(one_pass.select(*daily.columns).collect())
