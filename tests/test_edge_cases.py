@@ -261,3 +261,27 @@ def test_streamed_session_state_equals_batch(spark, tmp_path_factory):
     want_closed = sorted(L.closed_sessions(sessioned).select("ip", "session_start", "session_end", "event_count").collect())
     got_closed = sorted(spark.read.parquet(f"{out}/closed").filter("ip != 'z'").collect())
     assert got_closed == want_closed
+
+
+def test_keyed_changes_do_not_depend_on_batching(spark):
+    """Puts and deletes made up for the test, applied in two different batchings and orders."""
+    from footfall.streaming.keyed_changes import current_rows, merge_changes
+    schema = "k int, a string, b int, seq int, op string"
+    changes = [(1, "x", 1, 1, "put"), (1, None, 2, 2, "put"), (2, "y", None, 1, "put"),
+               (2, None, None, 3, "delete"), (2, "z", None, 4, "put"), (3, "w", 5, 2, "put"),
+               (3, "v", 6, 2, "put")]
+
+    def apply(batches):
+        state = None
+        for rows in batches:
+            df = spark.createDataFrame(rows, schema)
+            merged = merge_changes(state, df, "k", ["a", "b"], "seq", ["a", "b"]).drop("bucket")
+            if state is not None:
+                merged = merged.unionByName(state.join(merged.select("k"), "k", "left_anti"))
+            state = merged.checkpoint()
+        return sorted(current_rows(state, "k", ["a", "b"]).collect())
+
+    one = apply([changes])
+    two = apply([changes[4:], changes[:2], changes[2:4]])
+    assert one == two
+    assert [tuple(r) for r in one] == [(1, "x", 2), (2, "z", None), (3, "w", 5)]
