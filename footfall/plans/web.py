@@ -280,8 +280,9 @@ def web_daily_sessions(spark: SparkSession, base: str, day: str | None = None) -
 def publish_day(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
     """Replace one day (default yesterday) of each fact table with freshly staged rows, twice.
 
-    Publishing is repeatable: the second run leaves the same rows. Returns rows per table
-    and day after publishing; other days are untouched.
+    Each table's day is staged once in the run folder, then published from the staged
+    copy. Publishing is repeatable: the second run leaves the same rows. Returns rows per
+    table and day after publishing; other days are untouched.
     """
     d = dt.date.fromisoformat(day) if day else dt.date.today() - dt.timedelta(days=1)
     facts = web_facts(spark, base)
@@ -289,8 +290,12 @@ def publish_day(spark: SparkSession, base: str, day: str | None = None) -> DataF
     counts = []
     for name, df in facts.items():
         target = f"{root}/{name}"
+        staged_path = f"{root}/staged/{name}"
+        df.filter((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)) \
+            .write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
         for _ in range(2):
-            publish_partition(df, target, {"year": d.year, "month": d.month, "day": d.day})
+            publish_partition(staged, target, {"year": d.year, "month": d.month, "day": d.day})
         try:
             written = spark.read.parquet(target)
         except Exception:
