@@ -36,6 +36,11 @@ def test_active_sessions_at_a_busy_instant(spark, data_dir):
     assert n > 0
 
 
+def test_metric_history_matches_sql(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    assert assert_same(plan.metric_history(spark, base), duck_connection(base), reference_sql("metric_history")) == 10
+
+
 def test_metric_history_is_newest_first(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     rows = plan.metric_history(spark, base, n=5).collect()
