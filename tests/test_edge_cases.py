@@ -285,3 +285,13 @@ def test_keyed_changes_do_not_depend_on_batching(spark):
     two = apply([changes[4:], changes[:2], changes[2:4]])
     assert one == two
     assert [tuple(r) for r in one] == [(1, "x", 2), (2, "z", None), (3, "w", 5)]
+
+
+def test_sessions_do_not_depend_on_bucket_length(spark, data_dir):
+    from footfall.operators import live as L
+    records = spark.read.parquet(f"{data_dir}/sf0.01/access_records.parquet")
+    events = L.drop_late(L.access_events(records), 1200)
+    small = sessionize(events, ["ip"], "event_time", 30, order=L.RECORD_ORDER, bucket_seconds=60)
+    large = sessionize(events, ["ip"], "event_time", 30, order=L.RECORD_ORDER, bucket_seconds=86400)
+    cols = ["topic", "kafka_partition", "kafka_offset", "session_start", "session_id"]
+    assert sorted(small.select(*cols).collect()) == sorted(large.select(*cols).collect())
