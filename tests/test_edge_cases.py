@@ -295,3 +295,42 @@ def test_sessions_do_not_depend_on_bucket_length(spark, data_dir):
     large = sessionize(events, ["ip"], "event_time", 30, order=L.RECORD_ORDER, bucket_seconds=86400)
     cols = ["topic", "kafka_partition", "kafka_offset", "session_start", "session_id"]
     assert sorted(small.select(*cols).collect()) == sorted(large.select(*cols).collect())
+
+
+def _ratings(spark, rows):
+    return spark.createDataFrame(rows, "rating_id bigint, viewer_id bigint, film_id int, rating int, rated_at timestamp")
+
+
+def test_rising_films_baselines(spark):
+    d = dt.datetime
+    hist = _ratings(spark, [(1, 1, 5, 5, d(2026, 3, 1)), (2, 1, 5, 3, d(2026, 3, 17)), (3, 2, 5, 4, d(2026, 3, 24)),
+                            (4, 3, 6, 2, d(2026, 3, 25))])
+    every = {r["film_id"]: (r["week_max"], r["baseline_max"]) for r in W.rising_films(hist, "2026-03-25").collect()}
+    prev = {r["film_id"]: (r["week_max"], r["baseline_max"]) for r in
+            W.rising_films(hist, "2026-03-25", "previous").collect()}
+    assert every == {6: (2, 0)}
+    assert prev == {5: (4, 3), 6: (2, 0)}
+
+
+def test_audience_share_is_null_without_audience(spark):
+    fact = W.latest_ratings(_ratings(spark, [(1, 1, 5, 2, dt.datetime(2026, 3, 1))]))
+    titled = spark.createDataFrame([(5,)], "film_id int")
+    viewers = spark.createDataFrame([(1, "F", 25)], "viewer_id bigint, gender string, age int")
+    r = W.audience_share(fact, titled, viewers).first()
+    assert (r["audience"], r["segment"], r["share"]) == (0, 0, None)
+
+
+def test_rerating_window_is_inclusive(spark):
+    d = dt.datetime
+    hist = _ratings(spark, [(1, 1, 5, 2, d(2025, 12, 28, 0, 0)), (2, 1, 5, 3, d(2026, 3, 28, 23, 59)),
+                            (3, 2, 6, 2, d(2025, 12, 27, 23, 59)), (4, 2, 6, 3, d(2026, 1, 5))])
+    viewers = spark.createDataFrame([(1,), (2,), (3,)], "viewer_id bigint")
+    r = W.rerating_share(hist, viewers, "2026-03-28").first()
+    assert (r["rerating_viewers"], r["all_viewers"], r["share"]) == (1, 3, 0.33)
+
+
+def test_device_rules_first_match_wins(spark):
+    df = one_col(spark, ["Mozilla/5.0 (iPhone; CPU iPhone OS 17_0) Version/17.0 Mobile Safari", "-",
+                         "Mozilla/5.0 (Windows NT 10.0) Chrome/124.0 Edg/124.0"], "user_agent")
+    got = [(r["browser_brief"], r["device_brand"], r["is_mobile"]) for r in E.with_device(df).collect()]
+    assert got == [("Mobile Safari", "Apple", True), (None, None, False), ("Edge", None, False)]
