@@ -5,7 +5,9 @@ shared address is spread over as many tasks as it has buckets. Sessions are firs
 found inside each bucket; a small per-(key, bucket) summary then decides whether a
 bucket's first session continues the previous bucket's last one, carrying the
 session's first event forward across any number of buckets. Only the summary is
-windowed per key, and the event rows are shuffled and sorted exactly once.
+windowed per key. The summary branch re-reads the input with its own shuffle, but
+column pruning narrows it to the key, bucket, time and order columns, which measured
+cheaper than materializing the wide windowed rows once.
 """
 
 from __future__ import annotations
@@ -13,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.session import checkpoint_root
-
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
                order: list[str] | None = None, force_new: Column | None = None,
@@ -45,11 +45,6 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
     d = (d.withColumn("_local_no", F.sum(F.col("_break").cast("int")).over(running))
          .withColumn("_local_anchor",
                      F.last(F.when(F.col("_prev_us").isNull() | F.col("_break"), F.col("_pos")), True).over(running)))
-    # The summary and the join back both read the windowed rows. Column pruning would give
-    # the two branches different inputs, so Spark could not reuse the shuffle and would sort
-    # the rows twice; a checkpoint in the shared folder computes them once.
-    checkpoint_root(df.sparkSession)
-    d = d.checkpoint(eager=True)
 
     summary = (d.groupBy(*keys, "_bucket").agg(
         F.min("_us").alias("_first_us"),
