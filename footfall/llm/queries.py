@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import line_dedup
+from footfall.llm import bpe, line_dedup
 from footfall.sources.tables import read_table
 
 
@@ -14,3 +14,12 @@ def repeated_line_removal(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of the token ids and of the text decoded from them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
