@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, line_dedup
+from footfall.llm import bpe, line_dedup, packing
 from footfall.sources.tables import read_table
 
 
@@ -23,3 +23,9 @@ def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens: one row per piece of a document."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, length=1024, with_ids=False).drop("ids")
