@@ -6,7 +6,7 @@ it. Documents with equal sets are one class from the start, whatever their numbe
 that agree in a band are compared on their full sets, so no pair below the threshold links.
 
 Defined results: documents without a word, or without an id, have no links; rows repeated
-under one id count as copies.
+under one id count as one document.
 """
 
 from __future__ import annotations
@@ -85,16 +85,22 @@ def sketches(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
 
 
 def compare_texts(tile: pa.Table, threshold: float, words: int) -> pa.Table:
-    """The links of a tile whose rows have a `text`."""
-    values, row, size, at = [], [], [], 0
+    """The links of a tile whose rows have a `text`; rows with another text under the same id, and repeats, go."""
+    values, row, size, rows = [], [], [], []
+    known, seen, at = tile["k1"].to_pylist(), set(), 0
     for texts in text_slices(tile.combine_chunks().to_batches(), "text"):
         runs, first = shingles_of(words_of(texts), words)
         for a, b in zip(first, first[1:]):
             own = np.unique(runs[a:b])
-            values.append(own)
-            row.append(np.full(len(own), at))
-            size.append(len(own))
+            k1 = int(own.sum().astype(np.int64))
+            if k1 == known[at] and k1 not in seen:
+                seen.add(k1)
+                values.append(own)
+                row.append(np.full(len(own), len(rows)))
+                size.append(len(own))
+                rows.append(at)
             at += 1
+    tile, at = tile.take(rows), len(rows)
     sets, size = Ragged(np.concatenate(values), np.concatenate(row)), np.array(size, float)
 
     def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -118,13 +124,13 @@ def near_copy_links(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
     sketches(docs, words, *banding(threshold, recall)).write.parquet(f"{path}/sketches")
     sketched = spark.read.parquet(f"{path}/sketches")
     (sketched.groupBy("k1", "k2")
-     .agg(F.min("doc").alias("id"), F.count("*").alias("weight"), F.any_value("keys").alias("keys"))
+     .agg(F.min("doc").alias("id"), F.count_distinct("doc").alias("weight"), F.any_value("keys").alias("keys"))
      .write.parquet(f"{path}/classes"))
     classes = spark.read.parquet(f"{path}/classes")
-    texts = docs.withColumnRenamed("doc", "id").dropDuplicates(["id"]) if False else docs.withColumnRenamed("doc", "id")
-    tiles = bucket_tiles(classes).join(classes.select("id", "weight", "keys"), "id").join(texts, "id")
-    linked = link_items(classes.select("id", "weight", "k1", "k2"), tiles, lambda t: compare_texts(t, threshold, words))
-    members = sketched.select("doc", "k1", "k2").join(linked, ["k1", "k2"]).select("doc", "n_links", "component")
+    tiles = bucket_tiles(classes).join(classes, "id").join(docs.withColumnRenamed("doc", "id"), "id")
+    linked = link_items(classes.drop("keys"), tiles, lambda t: compare_texts(t, threshold, words))
+    members = (sketched.select("doc", "k1", "k2").join(linked, ["k1", "k2"])
+               .groupBy("doc").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component")))
     return (docs.select("doc").join(members, "doc", "left")
             .select(F.col("doc").alias("doc_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "doc").alias("component_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, line_dedup, packing
+from footfall.llm import bpe, line_dedup, near_copies, near_vectors, packing
 from footfall.sources.tables import read_table
 
 
@@ -29,3 +29,13 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens: one row per piece of a document."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, length=1024, with_ids=False).drop("ids")
+
+
+def near_copy_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector with its number of near copies (cosine 0.9 or more) and the group that they form."""
+    return near_vectors.near_vector_links(read_table(spark, base, "embeddings").select("vec_id", "embedding"))
+
+
+def near_copy_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its number of near copies (Jaccard 0.8 or more on runs of five words) and their group."""
+    return near_copies.near_copy_links(read_table(spark, base, "documents").select("doc_id", "text"))
