@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, line_dedup, near_copies, near_vectors, packing
+from footfall.llm import bpe, line_dedup, near_copies, near_vectors, packing, top_scores
 from footfall.sources.tables import read_table
 
 
@@ -39,3 +39,9 @@ def near_copy_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_copy_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its number of near copies (Jaccard 0.8 or more on runs of five words) and their group."""
     return near_copies.near_copy_links(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def best_matching_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """For every 50th vector, the five other vectors with the highest integer inner product."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding")
+    return top_scores.top_scores(vectors, F.col("vec_id") % 50 == 0, k=5)
