@@ -24,9 +24,8 @@ import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from footfall.llm.text_batches import Texts, text_slices
+from footfall.llm.text_batches import Texts, extended_schema, text_slices, with_column
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 2048
@@ -150,13 +149,6 @@ def codec_source(spark: SparkSession, tokenizer: str | None) -> Callable[[], Cod
     return codec
 
 
-def with_column(rows: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    at = rows.schema.get_field_index(name)
-    if at >= 0:
-        return rows.set_column(at, name, values)
-    return rows.append_column(name, values)
-
-
 def id_lists(encoded: list[bytes]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, encoded)]) // 4
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
@@ -177,22 +169,17 @@ def decode_batches(batches: Iterator[pa.RecordBatch], codec: Codec, ids_col: str
         yield with_column(rows, out_col, texts.cast(pa.string()))
 
 
-def _schema(df: DataFrame, **new: T.DataType) -> T.StructType:
-    fields = [T.StructField(f.name, new.pop(f.name, f.dataType)) for f in df.schema]
-    return T.StructType(fields + [T.StructField(k, v) for k, v in new.items()])
-
-
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """`docs` with the token ids of each whole text."""
     codec = codec_source(docs.sparkSession, tokenizer)
     return docs.mapInArrow(lambda b: encode_batches(b, codec(), text_col, ids_col),
-                           _schema(docs, **{ids_col: T.ArrayType(T.IntegerType())}))
+                           extended_schema(docs, **{ids_col: "array<int>"}))
 
 
 def decode_ids(df: DataFrame, tokenizer: str | None = None, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
     """`df` with the text that each list of ids stands for; null stays null."""
     codec = codec_source(df.sparkSession, tokenizer)
-    return df.mapInArrow(lambda b: decode_batches(b, codec(), ids_col, out_col), _schema(df, **{out_col: T.StringType()}))
+    return df.mapInArrow(lambda b: decode_batches(b, codec(), ids_col, out_col), extended_schema(df, **{out_col: "string"}))
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
@@ -202,4 +189,4 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None, text_col: str = "t
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from decode_batches(encode_batches(batches, codec(), text_col, "ids"), codec(), "ids", "decoded")
 
-    return docs.mapInArrow(both, _schema(docs, ids=T.ArrayType(T.IntegerType()), decoded=T.StringType()))
+    return docs.mapInArrow(both, extended_schema(docs, ids="array<int>", decoded="string"))

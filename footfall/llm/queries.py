@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, line_dedup, near_copies, near_vectors, packing, top_scores
+from footfall.llm import bpe, language, line_dedup, near_copies, near_vectors, packing, top_scores, toxicity
 from footfall.sources.tables import read_table
 
 
@@ -45,3 +45,22 @@ def best_matching_vectors(spark: SparkSession, base: str) -> DataFrame:
     """For every 50th vector, the five other vectors with the highest integer inner product."""
     vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding")
     return top_scores.top_scores(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels takes no part in the fit and is marked as held out."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scorer = toxicity.fit_scorer(docs, read_table(spark, base, "labels").filter(~held_out))
+    return toxicity.score_texts(docs, scorer).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language; a quarter of the documents takes no part in the fit and is marked as held out."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit_languages(docs.filter(~held_out), F.col("lang"))
+    return language.name_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 SLICE_BYTES = 2 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -42,6 +44,19 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             at = end
 
 
+def with_column(rows: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    """The rows with a column replaced or added."""
+    at = rows.schema.get_field_index(name)
+    return rows.set_column(at, name, values) if at >= 0 else rows.append_column(name, values)
+
+
+def extended_schema(df: DataFrame, **new: str) -> T.StructType:
+    """The schema of `df` with columns replaced or added, by name and type."""
+    types = {name: T.DataType.fromDDL(kind) for name, kind in new.items()}
+    fields = [T.StructField(f.name, types.pop(f.name, f.dataType)) for f in df.schema]
+    return T.StructType(fields + [T.StructField(name, kind) for name, kind in types.items()])
+
+
 def _seeded(n: int, seed: int) -> np.ndarray:
     return np.random.Generator(np.random.PCG64(seed)).integers(1, 2**64 - 1, n, np.uint64)
 
