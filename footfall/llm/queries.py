@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, language, line_dedup, near_copies, near_vectors, packing, top_scores, toxicity
+from footfall.llm import bpe, language, licenses, line_dedup, near_copies, near_vectors, packing, top_scores, toxicity
 from footfall.sources.tables import read_table
 
 
@@ -64,3 +64,23 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.fit_languages(docs.filter(~held_out), F.col("lang"))
     return language.name_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
+
+
+def license_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: where fixed licence phrases stand, and the labels of all licence wording found.
+
+    The score is the largest share of a template that is in the text, 0 without any.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs, licenses.PHRASES | licenses.TEMPLATES)
+    phrases = F.filter("licenses", lambda m: m["template"].isin(list(licenses.PHRASES)))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first").cast("long").alias("first_word"),
+        F.array_max("phrases.first").cast("long").alias("last_word"),
+        labels(F.col("phrases")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"))
