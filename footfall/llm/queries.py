@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, language, licenses, line_dedup, near_copies, near_vectors, packing, top_scores, toxicity
+from footfall.llm import bpe, language, licenses, line_dedup, near_copies, near_vectors, packing, secrets, top_scores, toxicity
 from footfall.sources.tables import read_table
 
 
@@ -84,3 +84,17 @@ def license_statements(spark: SparkSession, base: str) -> DataFrame:
         F.array_max("phrases.first").cast("long").alias("last_word"),
         labels(F.col("phrases")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
         F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how many secrets of each fixed pattern it has, a digest of them, and all spans found."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_field(docs))
+    fixed = F.filter("secrets", lambda s: s["kind"] != secrets.TAGGED)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *(count(kind) for kind in secrets.PATTERNS),
+                        F.sha2(secrets.span_list(fixed), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("secrets")).alias("spans"))
