@@ -1,5 +1,64 @@
-"""From raw documents to training sequences, one written table after another."""
+"""From raw documents to packed training sequences.
+
+Five stages, each over all documents that the one before it kept: texts in no known language
+go; lines that an earlier document holds go; of near copies one document stays; secrets are
+masked; and what is left is tokenized and packed. Each stage's result is written to shared
+storage and read again, so a lost executor costs one stage at most.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.llm import language, line_dedup, near_copies, packing, secrets
+from footfall.sources.staging import run_folder
+from footfall.sources.tables import read_table
+
+
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in a known language; a missing `lang` is filled in."""
+    named = language.name_languages(docs, language.fit_languages(docs, F.col("lang")))
+    return named.filter("NOT rejected").withColumn("lang", F.coalesce("lang", "language")).select(docs.columns)
+
+
+def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the lines of earlier ones; those with no word left go."""
+    deduped = line_dedup.dedup_lines(docs)
+    return (deduped.filter(r"n_dropped = 0 OR text RLIKE '[\\p{L}\\p{N}]'")
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+
+
+def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near copies the document with the smallest id."""
+    return docs.join(near_copies.near_copy_links(docs).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with the secrets in them masked."""
+    masked = secrets.mask_secrets(docs, secrets.fit_field(docs))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The pieces of the training sequences, with their token ids."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [
+    ("language", known_languages),
+    ("lines", new_lines),
+    ("near copies", one_of_near_copies),
+    ("secrets", without_secrets),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the `documents` below `sf_dir`."""
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        path = run_folder(spark, "corpus_pipeline")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

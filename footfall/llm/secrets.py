@@ -276,6 +276,35 @@ def find_secrets(docs: DataFrame, field: Field, text_col: str = "text") -> DataF
     return docs.mapInArrow(find, extended_schema(docs, secrets=SPANS))
 
 
+def masked(text: str, field: Field, mask: str) -> str:
+    """The text with each secret replaced; the name that one is assigned to stays."""
+    spans = value_spans(text) + [(a, b) for kind, a, b in find_in(text, field) if kind == TAGGED]
+    out, at = [], 0
+    for start, end in sorted(spans):
+        if start >= at:
+            out += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def mask_secrets(docs: DataFrame, field: Field, mask: str = "[SECRET]", text_col: str = "text") -> DataFrame:
+    """`docs` with every secret in the texts replaced by `mask`; null stays null."""
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batches, text_col):
+            found = texts_to_read(texts)
+            if found:
+                column = texts.rows.column(text_col).to_pylist()
+                for i in found:
+                    column[i] = masked(column[i], shared.value, mask)
+                yield with_column(texts.rows, text_col, pa.array(column, pa.string()))
+            else:
+                yield texts.rows
+
+    return docs.mapInArrow(replace, docs.schema)
+
+
 def span_list(spans: Column) -> Column:
     """kind:start:end of each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

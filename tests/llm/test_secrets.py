@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from footfall.llm.queries import secret_spans
-from footfall.llm.secrets import BEGIN, INSIDE, OUT, Field, find_secrets, fit_field
+from footfall.llm.secrets import BEGIN, INSIDE, OUT, Field, find_secrets, fit_field, mask_secrets
 
 
 def by_patterns(text):
@@ -62,6 +62,13 @@ def test_tags_values_under_other_names_and_no_plain_text(spark, field):
     assert others == [[], [], []]
 
 
+def test_masking(spark, field):
+    texts = ["token = \"0123456789abcdef0123456789abcdef01234567\" stays", None, "", "AKIA" + "B" * 16 + ", é",
+             'pwd = "e3b3ed3cc8548923d6a1" too', "plain"]
+    rows = mask_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), field, "*").collect()
+    assert [r.text for r in sorted(rows)] == ['token = "*" stays', None, "", "*, é", 'pwd = "*" too', "plain"]
+
+
 def test_viterbi_and_slopes_against_all_paths():
     r = np.random.default_rng(7)
     own = Field()
