@@ -13,7 +13,7 @@ score 0, and rejected. A table without labels knows no language and makes all te
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,6 +67,13 @@ def gram_counts(texts: Texts, first: int, last: int) -> np.ndarray:
     return counts.reshape(n, 1 << BITS)
 
 
+def counts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """`gram_counts` of all texts, some at a time."""
+    for texts in text_slices(iter(batches), "text"):
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            yield gram_counts(texts, first, min(first + TEXTS_AT_ONCE, len(texts)))
+
+
 def has_letter(data: np.ndarray) -> bool:
     some = LETTERS[data] != 0x20
     ascii_letters = some & (data < 0x80)
@@ -115,11 +122,9 @@ def clustered(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per task: in how many of its texts each hashed run is, and how many texts it has."""
     total, n = np.zeros(1 << BITS, np.int64), 0
-    for texts in text_slices(batches, "text"):
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            last = min(first + TEXTS_AT_ONCE, len(texts))
-            total += (gram_counts(texts, first, last) > 0).sum(0)
-            n += last - first
+    for counts in counts_of(batches):
+        total += (counts > 0).sum(0)
+        n += len(counts)
     yield pa.RecordBatch.from_pydict({"slot": np.arange(-1, 1 << BITS), "df": np.concatenate([[n], total])})
 
 
@@ -145,31 +150,35 @@ def fit_languages(docs: DataFrame, language: Column, per_language: int = PER_LAN
     drawn.write.parquet(path)
     sample = spark.read.parquet(path)
 
-    model = LanguageModel(languages, idf, np.zeros((0, 1 << BITS), np.float32), np.zeros(0, int), np.zeros(32))
-    counted = []
+    model = LanguageModel(languages, idf.astype(np.float32), np.zeros((0, 1 << BITS), np.float32), np.zeros(0, int), np.zeros(32))
     for k, name in enumerate(languages):
         texts = sample.filter(F.col("language") == name).select("text").orderBy(F.xxhash64("text")).toArrow()
-        counts = [gram_counts(t, a, min(a + TEXTS_AT_ONCE, len(t))).astype(np.float32)
-                  for t in text_slices(texts.to_batches(), "text") for a in range(0, len(t), TEXTS_AT_ONCE)]
-        if counts:
-            own = clustered(model.vectors(np.concatenate(counts)), centroids)
+        vectors = [model.vectors(counts) for counts in counts_of(texts.to_batches())]
+        if vectors:
+            own = clustered(np.concatenate(vectors), centroids)
             model.centroids = np.concatenate([model.centroids, own])
             model.of = np.concatenate([model.of, np.full(len(own), k)])
-            counted += counts
-    model.lowest = lowest_similarity(model, counted)
+    model.lowest = lowest_similarity(sample, model)
     return model
 
 
-def lowest_similarity(model: LanguageModel, counted: list[np.ndarray]) -> np.ndarray:
+def lowest_similarity(sample: DataFrame, model: LanguageModel) -> np.ndarray:
     """What a text of each length class must reach; classes without texts take that of the next shorter one."""
-    lowest = np.full(32, np.inf)
-    for counts in counted:
-        np.minimum.at(lowest, length_class(counts), (model.vectors(counts) @ model.centroids.T).max(1))
-    known = 0.0
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in counts_of(batches):
+            top = (shared.value.vectors(counts) @ shared.value.centroids.T).max(1)
+            yield pa.RecordBatch.from_pydict({"length": length_class(counts), "similarity": top.astype(float)})
+
+    found = (sample.select("text").mapInArrow(measure, "length long, similarity double")
+             .groupBy("length").agg(F.min("similarity").alias("similarity")).collect())  # at most 32 rows
+    lowest, known = {r.length: r.similarity for r in found}, 0.0
+    out = np.zeros(32)
     for i in range(32):
-        known = lowest[i] if np.isfinite(lowest[i]) else known
-        lowest[i] = known * REJECT_SHARE
-    return lowest
+        known = lowest.get(i, known)
+        out[i] = known * REJECT_SHARE
+    return out
 
 
 def name_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:

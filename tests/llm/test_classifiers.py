@@ -49,7 +49,7 @@ def maximal(scores):
     return within(0, len(scores))
 
 
-@pytest.mark.parametrize("pattern", itertools.product([-1, 4, 7], repeat=5))
+@pytest.mark.parametrize("pattern", list(itertools.product([-1, 4, 7], repeat=5)))
 def test_passages_equal_their_definition(pattern):
     scores = [x for s in pattern for x in (s, -1, -1, -1)]
     at = [i for i, s in enumerate(scores) if s > 0]
