@@ -52,14 +52,6 @@ def round_half_up_int(x: Column) -> Column:
     return F.floor(x + F.lit(0.5)).try_cast("int")
 
 
-def round_half_up(x: Column, digits: int) -> Column:
-    """Round half up to `digits` decimals from the exact value of a ratio or mean.
-
-    Decimal arithmetic avoids the binary error that makes 1.005 round down.
-    """
-    return F.round(x.cast("decimal(38,18)"), digits).cast("double")
-
-
 def field(arr: Column, i: int) -> Column:
     """1-based array element, null when out of range (never throws)."""
     return F.get(arr, i - 1)

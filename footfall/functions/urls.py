@@ -72,22 +72,14 @@ def _pairs(query: Column, keep_bare_keys: bool) -> Column:
     return F.filter(F.transform(pieces, to_pair), lambda x: x.isNotNull())
 
 
-def payload_params(payload: Column) -> Column:
-    """Tracker payload as a map of decoded, present values.
+def add_payload_params(df: DataFrame, payload: Column, out: str) -> DataFrame:
+    """Add map column `out` with the decoded, present values of a tracker payload.
 
-    Pairs without a value and pairs of three parts are dropped, the last duplicate key
-    wins (see `last_key_wins`), then values that fail to decode or are blank (empty after
-    trimming, '-', 'null') are left out.
+    Pairs without a value and pairs of three parts are dropped, the last duplicate key wins
+    (see `last_key_wins`), then values that fail to decode or are blank (empty after trimming,
+    '-', 'null') are left out. Each map is a column of its own: the raw pairs, the first
+    decoding pass, the second pass, then the blank filter, each computed once per row.
     """
-    raw = F.map_from_entries(_pairs(payload, keep_bare_keys=False))
-    decoded = F.transform_values(raw, lambda k, v: form_decode(v))
-    return F.map_filter(decoded, lambda k, v: ~is_blank(v))
-
-
-def add_payload_params(df: DataFrame, payload: Column, out: str) -> DataFrame:
-    """`payload_params` in stages, each map materialized as a column: the raw pairs, the
-    first decoding pass, the second pass, then the blank filter. Every value is decoded at
-    most twice, and each stage is computed once per row."""
     last_key_wins(df.sparkSession)
     d = df.withColumn("_pp_raw", F.map_from_entries(_pairs(payload, keep_bare_keys=False)))
     d = d.withColumn("_pp_once", F.transform_values("_pp_raw", lambda k, v: _decode_pass(v)))
@@ -116,41 +108,12 @@ def remove_dot_segments(path: Column) -> Column:
     return F.when(path.contains("/.") | path.startswith("."), joined).otherwise(path)
 
 
-def split_url(url: Column) -> Column:
-    """A URL as a struct of its parts, tolerant of illegal URLs.
+def add_url_parts(df: DataFrame, url: Column | str, out: str) -> DataFrame:
+    """Add struct column `out` with the parts of `url`, tolerant of illegal URLs.
 
     scheme is the text before the first '://'; the domain runs to the next '/', '?' or '#'
     and keeps any port. When '#' comes before '?', the fragment lies between them and the
     query follows. The path never holds the fragment.
-    """
-    has_scheme = F.instr(url, "://") > 0
-    scheme = F.when(has_scheme, F.substring_index(url, "://", 1))
-    after = F.when(has_scheme, F.substring(url, F.instr(url, "://") + 3, F.length(url)))
-    domain = F.when(has_scheme, F.regexp_extract(after, r"^([^/?#]*)", 1))
-    rest = F.when(has_scheme, F.substring(after, F.length(domain) + 1, F.length(after))).otherwise(url)
-    raw_path = F.regexp_extract(rest, r"^([^?#]*)", 1)
-    tail = F.substring(rest, F.length(raw_path) + 1, F.length(rest))
-    frag_first = tail.startswith("#")
-    query_first = tail.startswith("?")
-    query = (F.when(frag_first & (F.instr(tail, "?") > 0),
-                    F.substring(tail, F.instr(tail, "?") + 1, F.length(tail)))
-             .when(query_first, F.regexp_extract(tail, r"^\?([^#]*)", 1)))
-    fragment = (F.when(frag_first, F.regexp_extract(tail, r"^#([^?]*)", 1))
-                .when(query_first & (F.instr(tail, "#") > 0),
-                      F.substring(tail, F.instr(tail, "#") + 1, F.length(tail))))
-    path = remove_dot_segments(raw_path)
-    without_query = F.concat(scheme, F.lit("://"), domain, path)
-    pqf = F.concat(path,
-                   F.coalesce(F.concat(F.lit("?"), query), F.lit("")),
-                   F.coalesce(F.concat(F.lit("#"), fragment), F.lit("")))
-    return F.when(url.isNotNull(), F.struct(
-        scheme.alias("scheme"), domain.alias("domain"), path.alias("path"), query.alias("query"),
-        fragment.alias("fragment"), query_params(query).alias("params"),
-        without_query.alias("url_without_query"), pqf.alias("path_query_fragment")))
-
-
-def add_url_parts(df: DataFrame, url: Column | str, out: str) -> DataFrame:
-    """Add struct column `out` with the parts of `url` (see `split_url`), computed in stages.
 
     Each intermediate piece is its own column, so the expression stays small however
     many later expressions read the parts.

@@ -28,7 +28,7 @@ CAMPAIGN_KEYS = [
     ("ad_group", "utm_adgroup"),
 ]
 CAMPAIGN_COLUMNS = [c for c, _ in CAMPAIGN_KEYS]
-MAX_RULES = 10_000
+GOALS = "array<struct<rule_id:string,name:string,is_active:boolean>>"
 
 
 def with_campaign(views: DataFrame, url: str = "page_url") -> DataFrame:
@@ -43,14 +43,6 @@ def with_campaign(views: DataFrame, url: str = "page_url") -> DataFrame:
     return out.withColumn("is_paid", paid).drop("_campaign_url")
 
 
-def _bounded_rules(rules: DataFrame, order: str) -> list:
-    """Collect a rule table, refusing one too large to compile into an expression."""
-    rows = rules.orderBy(order).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
-    return rows
-
-
 def search_engine_expr(ref: Column, rules: DataFrame) -> tuple[Column, Column]:
     """(engine, keyword) from the first matching rule by priority, given the referrer's URL parts.
 
@@ -60,7 +52,7 @@ def search_engine_expr(ref: Column, rules: DataFrame) -> tuple[Column, Column]:
     target = ref["url_without_query"]
     params = ref["params"]
     engine = keyword = None
-    for r in _bounded_rules(rules, "priority"):
+    for r in rules.orderBy("priority").collect():  # a fixed table of some twenty rules
         cond = target.rlike(r["pattern"])
         if r["keyword_key"] is not None:
             cond = cond & F.map_contains_key(params, F.lit(r["keyword_key"]))
@@ -102,30 +94,30 @@ def flag_forced_entrance(views: DataFrame) -> DataFrame:
     return views.withColumn("is_forced_entrance", F.col("is_paid") & ~same)
 
 
-def goal_matches(views: DataFrame, goal_rules: DataFrame) -> DataFrame:
-    """One row per (view, matching goal rule of its profile), with the rule's active flag.
+def with_goals(views: DataFrame, goal_rules: DataFrame) -> DataFrame:
+    """Add `goals`: each rule of the view's profile that its URL matches, as (rule_id, name, is_active).
 
-    The goal rule table is fixed-size per site and is broadcast; matching is case-sensitive.
+    The rules are a fixed table of some ninety rows. They become one expression with literal
+    patterns, so views are neither joined nor shuffled. Matching is case-sensitive.
     """
-    rules = goal_rules.select(
-        "profile_id", "rule_id", F.col("name").alias("goal_name"), "match_pattern", "match_type",
-        "ignore_query", (~F.col("is_disabled")).alias("is_active"))
-    joined = views.join(F.broadcast(rules), "profile_id")
     url = F.col("page_url")
-    text = F.when(F.col("ignore_query"), F.substring_index(url, "?", 1)).otherwise(url)
-    pattern = F.col("match_pattern")
-    kind = F.col("match_type")
-    hit = (F.when(kind == "REGEX_MATCH", F.expr("regexp_like(_text, match_pattern)"))
-           .when(kind == "START_WITH", F.col("_text").startswith(pattern))
-           .when(kind == "END_WITH", F.col("_text").endswith(pattern))
-           .when(kind == "CONTAINS", F.col("_text").contains(pattern)))
-    return (joined.withColumn("_text", text).filter(url.isNotNull() & hit).drop("_text"))
+    by_profile: dict[int, list[Column]] = {}
+    for r in goal_rules.filter("profile_id IS NOT NULL AND match_pattern IS NOT NULL").orderBy("profile_id", "rule_id").collect():
+        text = F.substring_index(url, "?", 1) if r["ignore_query"] else url
+        tests = {"REGEX_MATCH": text.rlike, "START_WITH": text.startswith, "END_WITH": text.endswith, "CONTAINS": text.contains}
+        if r["match_type"] in tests:
+            active = None if r["is_disabled"] is None else not r["is_disabled"]
+            goal = F.struct(F.lit(r["rule_id"]).alias("rule_id"), F.lit(r["name"]).alias("name"), F.lit(active).alias("is_active"))
+            by_profile.setdefault(r["profile_id"], []).append(F.when(tests[r["match_type"]](r["match_pattern"]), goal))
+    goals = F.array().cast(GOALS)
+    for profile, own in by_profile.items():
+        goals = F.when(F.col("profile_id") == profile, F.array_compact(F.array(*own)).cast(GOALS)).otherwise(goals)
+    return views.withColumn("goals", goals)
 
 
-def goal_lists(matches: DataFrame, key: str = "hit_id") -> DataFrame:
-    """Each view's matches collected as a list of (rule_id, name, active)."""
-    return matches.groupBy(key).agg(F.collect_list(F.struct(
-        "rule_id", F.col("goal_name").alias("name"), "is_active")).alias("goals"))
+def goal_matches(views: DataFrame) -> DataFrame:
+    """One row per (view, matching goal rule), from the lists of `with_goals`."""
+    return views.select("*", F.inline("goals").alias("rule_id", "goal_name", "is_active")).drop("goals")
 
 
 def with_calendar(hits: DataFrame, ts: str = "server_time") -> DataFrame:
@@ -178,7 +170,7 @@ def flag_refreshes(views: DataFrame, keys=("profile_id", "user_id"),
                    order=("server_time", "page_view_id", "line")) -> DataFrame:
     """A view is a refresh when its URL and referrer equal the preceding view's of the same visitor."""
     d = previous_in_order(views, list(keys), list(order), ["page_url", "referrer_url"],
-                          F.to_date("server_time"))
+                          F.date_trunc("hour", "server_time"))
     refresh = (F.col("has_prev") & F.col("prev_page_url").eqNullSafe(F.col("page_url"))
                & F.col("prev_referrer_url").eqNullSafe(F.col("referrer_url")))
     return d.withColumn("is_refresh", refresh).drop("prev_page_url", "prev_referrer_url", "has_prev")

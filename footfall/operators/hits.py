@@ -79,9 +79,9 @@ def decode(tracker_lines: DataFrame) -> DataFrame:
     """Every non-header row with its routing inputs and, for lines of ten fields or more,
     the decoded payload and the common hit columns.
 
-    Jobs write this result once before filtering it (see `footfall.plans.web.decoded_hits`):
-    a filter on a column derived from the payload map would otherwise be pushed below the
-    projection that builds the map and copy its construction into the predicate.
+    The decoded row passes through a one-element array that is exploded. Filters on its
+    columns stay above that step; otherwise they would be pushed below the projection that
+    builds the parameter map and copy its construction into the predicate.
 
     Columns: hit_id (unique per line, fixed at the scan), log_file, line, well_formed, server_time, client_ip, user_agent, profile_id,
     tracker_version, command, user_id, page_view_id, params.
@@ -101,14 +101,15 @@ def decode(tracker_lines: DataFrame) -> DataFrame:
         "params",
     )
     p = F.col("params")
-    return staged.select(
-        "hit_id", "log_file", "line", "well_formed", "server_time", "client_ip", "user_agent", "profile_id",
+    row = F.struct(
+        "log_file", "line", "well_formed", "server_time", "client_ip", "user_agent", "profile_id",
         F.try_element_at(p, F.lit("gsver")).alias("tracker_version"),
         F.try_element_at(p, F.lit("gscmd")).alias("command"),
         F.try_element_at(p, F.lit("gsuid")).alias("user_id"),
         F.try_element_at(p, F.lit("pvid")).alias("page_view_id"),
         "params",
     )
+    return staged.select("hit_id", F.explode(F.array(row)).alias("_row")).select("hit_id", "_row.*")
 
 
 def route(decoded: DataFrame, enabled=COMMANDS, handled=COMMANDS) -> DataFrame:

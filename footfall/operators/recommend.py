@@ -13,6 +13,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.sources.staging import run_folder
+
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 HASH_BUCKETS = 1_000_000
 
@@ -66,14 +68,20 @@ def split_sets(df: DataFrame, key: list[str], test_weight: float, seed: int) ->
 
 
 def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
-    """(col, out): a dense 0-based int id per distinct value, for ALS when ids exceed 32 bits.
+    """(col, out): the rank from 0 of each distinct value in sorted order, as ALS needs 32-bit ids.
 
-    Partition sizes are counted first, then each partition numbers its rows from its
-    offset, so no window spans all values.
+    Values are dealt in ranges and written once with the number of their range, so that the
+    ranks stay the same each time they are read; each range then counts on from those before it.
     """
-    distinct = df.select(col).distinct()
-    indexed = distinct.rdd.map(lambda r: r[0]).zipWithIndex()
-    return indexed.toDF([col, out]).withColumn(out, F.col(out).cast("int"))
+    spark = df.sparkSession
+    path = run_folder(spark, "dense_ids")
+    (df.select(col).filter(F.col(col).isNotNull()).distinct().repartitionByRange(col)
+     .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    values = spark.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = values.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(col))
+    return values.withColumn("_own", own).join(starts, "_range").select(col, (F.col("_start") + F.col("_own") - 1).cast("int").alias(out))
 
 
 def fit_als(train: DataFrame, user: str, item: str, rating: str, rank: int = 10, reg: float = 0.01,
@@ -158,11 +166,11 @@ def sample_negatives(positives: DataFrame, catalogue: DataFrame, seed: int,
     """
     pos = positives.select(user, item).distinct()
     quota = pos.groupBy(user).agg(F.count(F.lit(1)).alias("_quota"))
-    cat = catalogue.select(item).distinct()
+    cat = catalogue.select(item).filter(F.col(item).isNotNull()).distinct()
     size = cat.count()
     if size == 0:
         return pos.limit(0)
-    idx = cat.rdd.map(lambda r: r[0]).zipWithIndex().toDF([item, "_ix"])
+    idx = dense_ids(cat, item, "_ix")
 
     def draws(users: DataFrame, how_many) -> DataFrame:
         d = users.withColumn("_i", F.explode(F.sequence(F.lit(1), how_many)))

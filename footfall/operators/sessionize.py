@@ -24,21 +24,20 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
     A row starts a new session when it is its key's first, when it comes `gap_seconds`
     or more after the key's previous row, or when `force_new` is true for it. Rows of a
     key are ordered by `ts` and then `order`. `session_id` is a 64-bit hash of the key and
-    the session's first row position; `session_start` is that row's time. Keys must be
+    the position of the session's first row, equal rows counted; `session_start` is that row's time. Keys must be
     non-null. Buckets must be longer than the gap for sessions to span them correctly;
     any bucket length gives the same result, only the balance changes.
     """
     order = order or []
     gap_us = int(round(gap_seconds * 1_000_000))
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    position = F.struct(F.col(ts).alias("t"), *[F.col(c) for c in order])
     d = (df.withColumn("_bucket", F.floor(micros / (bucket_seconds * 1_000_000)))
          .withColumn("_us", micros)
-         .withColumn("_pos", position)
          .withColumn("_forced", F.coalesce(force_new, F.lit(False)) if force_new is not None else F.lit(False)))
     w = Window.partitionBy(*keys, "_bucket").orderBy("_us", *order)
-    prev = F.lag("_us").over(w)
-    d = (d.withColumn("_prev_us", prev)
+    copy = F.row_number().over(w) - F.rank().over(w)  # tells rows apart that are equal in time and order
+    d = (d.withColumn("_prev_us", F.lag("_us").over(w))
+         .withColumn("_pos", F.struct(F.col(ts).alias("t"), *[F.col(c) for c in order], copy.alias("copy")))
          .withColumn("_break", F.col("_prev_us").isNotNull()
                      & (((F.col("_us") - F.col("_prev_us")) >= gap_us) | F.col("_forced"))))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

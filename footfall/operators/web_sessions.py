@@ -22,26 +22,28 @@ from footfall.operators.sessionize import sessionize
 VISITOR = ["profile_id", "user_id"]
 HIT_ORDER = ["server_time", "page_view_id", "line"]
 TEXT_TIME = "yyyy-MM-dd HH:mm:ss"
+FORCED = "forced_entrance"
+VISITORS = ("profile_id int, user_id string, visits int, last_session_start timestamp, run long, "
+            "visits_before int, last_before timestamp")
 
 
-def _with_forced_flag(valid: DataFrame) -> DataFrame:
-    d = add_url_parts(add_url_parts(valid, H.param("gsurl"), "_fpage"), H.param("gsref"), "_fref")
+def visitor_hits(valid: DataFrame) -> DataFrame:
+    """Valid hits with a user, profile and time, flagged where a forced entrance starts a session."""
+    hits = valid.filter(F.col("user_id").isNotNull() & F.col("profile_id").isNotNull()
+                        & F.col("server_time").isNotNull())
+    d = add_url_parts(add_url_parts(hits, H.param("gsurl"), "_fpage"), H.param("gsref"), "_fref")
     page, ref = F.col("_fpage"), F.col("_fref")
     paid = F.lit(False)
     for _, key in E.CAMPAIGN_KEYS:
         paid = paid | ~is_blank(F.try_element_at(page["params"], F.lit(key)))
     forced = (F.col("command") == "pv") & paid & ~ref["domain"].eqNullSafe(page["domain"])
-    return d.withColumn("_forced_entrance", F.coalesce(forced, F.lit(False))).drop("_fpage", "_fref")
+    return d.withColumn(FORCED, F.coalesce(forced, F.lit(False))).drop("_fpage", "_fref")
 
 
-def sessionize_hits(valid: DataFrame, search_rules: DataFrame | None = None,
-                    gap_seconds: float = 1800) -> DataFrame:
-    """Valid hits with a user, profile and time, each with `session_id` and `session_start`."""
-    hits = valid.filter(F.col("user_id").isNotNull() & F.col("profile_id").isNotNull()
-                        & F.col("server_time").isNotNull())
-    flagged = _with_forced_flag(hits)
-    return sessionize(flagged, VISITOR, "server_time", gap_seconds, order=["page_view_id", "line"],
-                      force_new=F.col("_forced_entrance"), bucket_seconds=86400).drop("_forced_entrance")
+def sessionize_hits(hits: DataFrame, gap_seconds: float = 1800) -> DataFrame:
+    """`visitor_hits`, each with `session_id` and `session_start`."""
+    return sessionize(hits, VISITOR, "server_time", gap_seconds, order=["page_view_id", "line"],
+                      force_new=F.col(FORCED)).drop(FORCED)
 
 
 def session_keys(sessionized: DataFrame) -> DataFrame:
@@ -61,54 +63,57 @@ def visit_history(sessions: DataFrame) -> DataFrame:
         F.coalesce(F.datediff(day, F.to_date("prev_session_start")), F.lit(0)).alias("days_since_last_visit"))
 
 
-def carry_visits(day_sessions: DataFrame, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One daily run of visit numbering with a carried visitor table.
+def carry_visits(sessions: DataFrame, visitors: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
+    """One run of visit numbering with a carried visitor table (`VISITORS`).
 
-    `visitors` holds (profile_id, user_id, visits, last_session_start) from earlier days.
-    Returns the day's numbered sessions and the visitor table after a type-1 merge.
-    Sessions that were already counted (start not after the stored last start) are not
-    counted again, so re-running a day changes nothing.
+    `sessions` are those of the run, which is later than all before it or repeats the last
+    one. Returns them numbered, and the visitor table after a type-1 merge. A visitor's row
+    also keeps its values from before its last run, so repeating that run changes nothing.
     """
-    known = day_sessions.join(visitors, VISITOR, "left")
-    fresh = known.filter(F.col("last_session_start").isNull()
-                         | (F.col("session_start") > F.col("last_session_start")))
+    again = F.col("run").eqNullSafe(F.lit(run))
+    before = visitors.select(*VISITOR, F.when(again, F.col("visits_before")).otherwise(F.col("visits")).alias("_visits"),
+                             F.when(again, F.col("last_before")).otherwise(F.col("last_session_start")).alias("_last"))
     w = Window.partitionBy(*VISITOR).orderBy("session_start", "session_id")
-    numbered = (fresh
-                .withColumn("_n", F.row_number().over(w))
-                .withColumn("_prev", F.lag("session_start").over(w))
-                .withColumn("user_visit_number", (F.coalesce("visits", F.lit(0)) + F.col("_n")).cast("int"))
+    numbered = (sessions.join(before, VISITOR, "left")
+                .withColumn("user_visit_number", (F.coalesce("_visits", F.lit(0)) + F.row_number().over(w)).cast("int"))
                 .withColumn("is_new_visitor", F.col("user_visit_number") == 1)
                 .withColumn("days_since_last_visit", F.coalesce(
-                    F.datediff(F.to_date("session_start"),
-                               F.to_date(F.coalesce("_prev", "last_session_start"))), F.lit(0))))
-    out = numbered.select(*VISITOR, "session_id", "session_start", "user_visit_number", "is_new_visitor",
-                          "days_since_last_visit")
-    latest = out.groupBy(*VISITOR).agg(F.max("user_visit_number").alias("visits"),
-                                       F.max("session_start").alias("last_session_start"))
+                    F.datediff("session_start", F.coalesce(F.lag("session_start").over(w), "_last")), F.lit(0))))
+    latest = numbered.groupBy(*VISITOR).agg(
+        F.max("user_visit_number").alias("visits"), F.max("session_start").alias("last_session_start"),
+        F.lit(run).cast("long").alias("run"), F.max("_visits").alias("visits_before"), F.max("_last").alias("last_before"))
     merged = visitors.join(latest.select(*VISITOR), VISITOR, "left_anti").unionByName(latest)
-    return out, merged
+    return numbered.select(*VISITOR, "session_id", "session_start", "user_visit_number", "is_new_visitor",
+                           "days_since_last_visit"), merged
+
 
+def heartbeat_facts(sessionized: DataFrame) -> DataFrame:
+    """Heartbeats with their session, by the day on which it starts."""
+    return H.heartbeats(sessionized).select(
+        "tracker_version", "profile_id", "user_id", "session_id",
+        F.date_format("server_time", TEXT_TIME).alias("server_time"),
+        F.col("load_time").alias("loading_duration"), "page_view_id",
+        F.year("session_start").alias("year"), F.month("session_start").alias("month"),
+        F.dayofmonth("session_start").alias("day"))
 
-def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame, geo: DataFrame,
-                gap_seconds: float = 1800) -> dict[str, DataFrame]:
-    """The five daily fact tables from valid hits: session, pageview, mouseclick, heartbeat, conversion.
+
+def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: DataFrame,
+                geo: DataFrame) -> dict[str, DataFrame]:
+    """The five daily fact tables from sessionized hits: session, pageview, mouseclick, heartbeat, conversion.
 
     Every table carries year, month and day of its session's start: a session belongs
-    to the day it starts.
+    to the day it starts. All but the heartbeats carry every column of their session.
     """
-    sess_hits = sessionize_hits(valid, search_rules, gap_seconds)
-    sess_hits = sess_hits.checkpoint()
+    sess_hits = sessionized.checkpoint()
     visits = visit_history(session_keys(sess_hits))
 
     pv = H.page_views(sess_hits)
     pv = E.with_referrer(E.with_campaign(pv), search_rules)
     pv = E.with_traffic_source(pv)
-    # Every fact branch reads the enriched views and their goal matches; both are
-    # checkpointed so the URL parsing, rule matching and refresh windows run once.
-    pv = E.flag_refreshes(pv).drop("params").checkpoint()
-    matches = E.goal_matches(pv.select("hit_id", "tracker_version", "profile_id", "user_id", "page_url",
-                                       "page_view_id", "session_id"), goal_rules).checkpoint()
-    pv = pv.join(E.goal_lists(matches), "hit_id", "left")
+    # Every fact branch reads the enriched views; they are checkpointed so the URL parsing,
+    # rule matching and refresh windows run once.
+    pv = E.with_goals(E.flag_refreshes(pv).drop("params"), goal_rules).checkpoint()
+    matches = E.goal_matches(pv)
     ev = H.events(sess_hits)
     mc = H.clicks(sess_hits)
     hb = H.heartbeats(sess_hits)
@@ -201,22 +206,19 @@ def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame
         F.coalesce("mouse_click_count", zero).cast("int").alias("mouse_click_count"),
         F.year("_start").alias("year"), F.month("_start").alias("month"), F.dayofmonth("_start").alias("day"),
     )
-    session_cols = session.select(
-        "server_session_id", "days_since_last_visit", "user_visit_number", "is_new_visitor",
-        "session_duration", "session_server_time", "hour_of_day", "month_of_year", "day_of_week",
-        "week_of_year", "source_type", "channel_name", "search_engine", "is_paid_traffic", "country",
-        "province", "city", "year", "month", "day")
+    session = session.checkpoint()  # the other tables carry its columns
+
+    def with_session(rows: DataFrame) -> DataFrame:
+        return rows.join(session.drop("tracker_version", *VISITOR), "server_session_id")
 
-    day_bucket = F.to_date("server_time")
-    pv_pos = positions(pv, ["session_id"], HIT_ORDER, day_bucket, {"views": ~F.col("is_refresh")})
-    pv_next = next_values(pv_pos, ["session_id"], HIT_ORDER, day_bucket, ["server_time"])
+    hour = F.date_trunc("hour", "server_time")
+    pv_pos = positions(pv, ["session_id"], HIT_ORDER, hour, {"views": ~F.col("is_refresh")})
+    pv_next = next_values(pv_pos, ["session_id"], HIT_ORDER, hour, ["server_time"])
     load = hb.groupBy("session_id", "page_view_id").agg(F.max("load_time").alias("loading_duration"))
     ends = base.select("session_id", F.col("_end").alias("_session_end"))
-    pv_next = pv_next.drop(*[c for c in session_cols.columns if c in pv_next.columns and c != "session_id"])
-    pageview = (pv_next.join(load, ["session_id", "page_view_id"], "left").join(ends, "session_id")
-                .join(session_cols.withColumnRenamed("server_session_id", "session_id"), "session_id"))
+    pageview = pv_next.join(load, ["session_id", "page_view_id"], "left").join(ends, "session_id")
     stay_until = F.coalesce("next_server_time", "_session_end")
-    pageview = pageview.select(
+    pageview = with_session(pageview.select(
         "tracker_version", "profile_id", "user_id", "page_view_id", "page_url", "page_original_url",
         F.col("page_domain").alias("page_hostname"), "page_title",
         F.col("referrer_url").alias("page_view_referrer_url"),
@@ -225,12 +227,10 @@ def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame
         F.col("running_views").alias("page_view_depth"),
         F.coalesce("loading_duration", zero).cast("int").alias("loading_duration"),
         (F.unix_timestamp(stay_until) - F.unix_timestamp("server_time")).cast("int").alias("page_duration"),
-        F.col("goals"), F.col("session_id").alias("server_session_id"),
-        *[c for c in session_cols.columns if c != "server_session_id"])
+        "goals", F.col("session_id").alias("server_session_id")))
 
-    sess_join = session_cols.withColumnRenamed("server_session_id", "session_id")
     mc = add_url_parts(add_url_parts(mc, "click_url", "_click"), "link_url", "_link")
-    mouseclick = mc.join(sess_join, "session_id").select(
+    mouseclick = with_session(mc.select(
         "tracker_version", "profile_id", "user_id", "page_view_id",
         F.col("click_url").alias("click_page_url"), F.col("original_url").alias("click_page_original_url"),
         F.col("_click.domain").alias("click_page_hostname"),
@@ -240,15 +240,7 @@ def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame
         F.col("screen_resolution").alias("click_screen_resolution"),
         F.col("_link.domain").alias("link_hostname"), "link_url", "link_text",
         "link_x", "link_y", "link_width", "link_height", "is_link_clicked",
-        F.col("session_id").alias("server_session_id"),
-        *[c for c in sess_join.columns if c != "session_id"])
-
-    heartbeat = hb.select(
-        "tracker_version", "profile_id", "user_id", "session_id",
-        F.date_format("server_time", TEXT_TIME).alias("server_time"),
-        F.col("load_time").alias("loading_duration"), "page_view_id",
-        F.year("session_start").alias("year"), F.month("session_start").alias("month"),
-        F.dayofmonth("session_start").alias("day"))
+        F.col("session_id").alias("server_session_id")))
 
     ev_rows = ev.select(
         "tracker_version", "profile_id", "user_id", "page_view_id", "session_id", "server_time",
@@ -257,7 +249,6 @@ def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame
         F.col("page_title").alias("conversion_page_title"), F.col("host_domain").alias("conversion_page_hostname"),
         F.col("event_value").alias("conversion_value"))
     goal_rows = (matches.filter("is_active")
-                 .join(pv.select("hit_id", "server_time", "page_title", "page_domain"), "hit_id")
                  .select("tracker_version", "profile_id", "user_id", "page_view_id", "session_id", "server_time",
                          F.lit("target").alias("type"), F.lit(None).cast("string").alias("category"),
                          F.lit(None).cast("string").alias("label"), F.col("goal_name").alias("name"),
@@ -265,11 +256,12 @@ def build_facts(valid: DataFrame, search_rules: DataFrame, goal_rules: DataFrame
                          F.col("page_title").alias("conversion_page_title"),
                          F.col("page_domain").alias("conversion_page_hostname"),
                          F.lit(None).cast("double").alias("conversion_value")))
-    conversion = ev_rows.unionByName(goal_rows).join(sess_join, "session_id").select(
+    conversion = ev_rows.unionByName(goal_rows)
+    conversion = with_session(conversion.select(
         "tracker_version", "profile_id", "user_id", "page_view_id", "type", "category", "label", "name",
         "conversion_id", "conversion_page_url", "conversion_page_title", "conversion_page_hostname",
         "conversion_value", F.date_format("server_time", TEXT_TIME).alias("conversion_server_time"),
-        F.col("session_id").alias("server_session_id"), *[c for c in sess_join.columns if c != "session_id"])
+        F.col("session_id").alias("server_session_id")))
 
     return {"session": session, "pageview": pageview, "mouseclick": mouseclick,
-            "heartbeat": heartbeat, "conversion": conversion}
+            "heartbeat": heartbeat_facts(sess_hits), "conversion": conversion}

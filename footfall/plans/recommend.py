@@ -1,7 +1,7 @@
 """Recommender jobs: explicit ratings and implicit play counts.
 
-ALS needs 32-bit ids. Each job profiles its interactions first and, only when some id
-does not fit, maps ids to dense 32-bit ids and maps results back.
+ALS needs 32-bit ids. Each job numbers its users and items in sorted order and maps
+results back by the same tables.
 """
 
 from __future__ import annotations
@@ -49,17 +49,9 @@ def holdout_split(spark: SparkSession, base: str, test_weight: float = 0.2, seed
 
 # ---------------------------------------------------------------- id mapping
 
-def fits_32_bits(df: DataFrame, user: str, item: str) -> bool:
-    p = R.interaction_profile(df, user, item).first()
-    return bool(p["ids_fit_32_bits"])
-
-
-def with_model_ids(df: DataFrame, user: str, item: str) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """Add int `_u` and `_i` columns for ALS; returns the mapping tables when ids were re-indexed."""
-    if fits_32_bits(df, user, item):
-        return df.withColumn("_u", F.col(user).cast("int")).withColumn("_i", F.col(item).cast("int")), None, None
-    umap = R.dense_ids(df, user, "_u")
-    imap = R.dense_ids(df, item, "_i")
+def with_model_ids(df: DataFrame, user: str, item: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows with int ids `_u` and `_i` for ALS, and the tables that map them back."""
+    umap, imap = R.dense_ids(df, user, "_u"), R.dense_ids(df, item, "_i")
     return df.join(umap, user).join(imap, item), umap, imap
 
 
@@ -86,21 +78,26 @@ def explicit_job(ratings: DataFrame, seed: int = SEED, rank: int = 10, reg: floa
     scored = model.transform(test)
     metrics = (test.agg(F.count(F.lit(1)).alias("test_rows"))
                .join(R.rmse(scored, "rating"), how="left"))
-    tops = R.top_items(model, k)
-    topu = R.top_users(model, k)
-    if umap is not None:
-        tops = tops.join(umap.withColumnRenamed("user", "_orig_user"), tops["user"] == umap["_u"]) \
-            .join(imap.withColumnRenamed("item", "_orig_item"), F.col("item") == imap["_i"]) \
-            .select(F.col("_orig_user").alias("user"), "rank", F.col("_orig_item").alias("item"), "score")
-        topu = topu.join(imap.withColumnRenamed("item", "_orig_item"), topu["item"] == imap["_i"]) \
-            .join(umap.withColumnRenamed("user", "_orig_user"), F.col("user") == umap["_u"]) \
-            .select(F.col("_orig_item").alias("item"), "rank", F.col("_orig_user").alias("user"), "score")
+
+    def original(top: DataFrame) -> DataFrame:
+        return top.withColumnsRenamed({"user": "_u", "item": "_i"}).join(umap, "_u").join(imap, "_i")
+
+    tops, topu = original(R.top_items(model, k)), original(R.top_users(model, k))
     return {"metrics": metrics.select("test_rows", F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"), "rmse"),
             "top_items": tops.select(F.col("user").cast("bigint"), "rank", F.col("item").cast("int"), "score"),
             "top_users": topu.select(F.col("item").cast("int"), "rank", F.col("user").cast("bigint"), "score"),
             "scored": scored, "model": model, "train": train, "test": test}
 
 
+def explicit_report(ratings: DataFrame, seed: int = SEED) -> DataFrame:
+    """The whole explicit job: writes both top-k lists to its run folder and returns the metrics."""
+    job = explicit_job(ratings, seed)
+    root = run_folder(ratings.sparkSession, "explicit_recommender")
+    for name in ("top_items", "top_users"):
+        job[name].write.parquet(f"{root}/{name}")
+    return job["metrics"]
+
+
 def explicit_cross_validation_job(ratings: DataFrame, seed: int = SEED) -> DataFrame:
     """Grid rows (rank, reg, cv_rmse, chosen, holdout_rmse) from 3-fold CV on the 80% training set."""
     spark = ratings.sparkSession
@@ -142,8 +139,6 @@ def implicit_model_factors(spark: SparkSession, base: str) -> DataFrame:
     """User and artist factor vectors of the implicit model (rank 10, reg 0.01, alpha 1)."""
     model, _, umap, imap = _implicit_model(spark, base)
     f = R.factors(model)
-    if umap is None:
-        return f
     users = f.filter("side = 'user'").join(umap, f["id"] == umap["_u"]).select(
         "side", F.col("user_id").cast("bigint").alias("id"), "features")
     items = f.filter("side = 'item'").join(imap, f["id"] == imap["_i"]).select(
@@ -190,19 +185,13 @@ def implicit_recommender(spark: SparkSession, base: str, k: int = 5, seed: int =
         .write.mode("overwrite").parquet(f"{root}/first_model_auc")
 
     model, data, umap, imap = _implicit_model(spark, base, rank=10, reg=1.0, alpha=40.0, iters=5)
-    if umap is not None:
-        subset = users.join(umap, "user_id").select(F.col("_u"))
-    else:
-        subset = users.select(F.col("user_id").cast("int").alias("_u"))
+    subset = users.join(umap, "user_id").select("_u")
     named_ids = names.select("artist_id").distinct()
     unnamed = data.select("artist_id").distinct().join(named_ids, "artist_id", "left_anti").count()
     recs = model.recommendForUserSubset(subset, k + unnamed)
     exploded = recs.select("_u", F.posexplode("recommendations").alias("pos", "r")).select(
         "_u", "pos", F.col("r._i").alias("_i"), F.col("r.rating").alias("score"))
-    if umap is not None:
-        exploded = exploded.join(umap, "_u").join(imap, "_i")
-    else:
-        exploded = exploded.withColumn("user_id", F.col("_u").cast("bigint")).withColumn("artist_id", F.col("_i"))
+    exploded = exploded.join(umap, "_u").join(imap, "_i")
     one_name = names.groupBy("artist_id").agg(F.min("name").alias("name"))
     named = exploded.join(one_name, "artist_id")
     w = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "pos"))

@@ -17,7 +17,7 @@ from footfall.operators import warehouse as W
 from footfall.session import use_utc
 from footfall.sources import delimited as D
 from footfall.sources.jdbc import incremental_rows
-from footfall.sources.staging import (append_by_date, read_history, read_stage, run_folder, save_table,
+from footfall.sources.staging import (append_by_date, read_history, read_if_written, read_stage, run_folder, save_table,
                                       write_history, write_stage)
 from footfall.sources.tables import file_lines, read_table
 
@@ -89,10 +89,31 @@ def occupation_codes(spark: SparkSession, base: str) -> DataFrame:
         "viewer_id", "occupation", "last_modified", "occupation_id")
 
 
-def viewer_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Current viewers: staged versions merged whole by key (type 1)."""
-    empty = viewer_rows(spark, base).limit(0)
-    return W.merge_dimension(empty, W.latest_viewers(viewer_rows(spark, base)), ["viewer_id"])
+VIEWER_RUNS = ("2026-01-01", "2026-02-15", "2026-03-10")
+
+
+def viewer_merge(spark: SparkSession, base: str, run_bounds: tuple[str, ...] = VIEWER_RUNS,
+                 look_back_seconds: int = 86400) -> DataFrame:
+    """Current viewers: changed versions imported run by run and merged whole by key (type 1).
+
+    Each run reads the versions newer than the last ones imported (less a look-back for late
+    ones), appends them to a history of every version, and merges them into the current
+    table, which is written to a new location and read from there on. A version that comes
+    late never replaces a newer one, so the result does not depend on `run_bounds`.
+    """
+    root = run_folder(spark, "viewer_load")
+    source = viewer_rows(spark, base)
+    current = source.limit(0)
+    for i, bound in enumerate(_runs(run_bounds) + [None]):
+        as_of = source if bound is None else source.filter(F.col("last_modified") < F.lit(bound).cast("timestamp"))
+        history = read_if_written(spark, f"{root}/history")
+        history = as_of.limit(0) if history is None else history.drop("run")
+        (incremental_rows(as_of, history, "last_modified", W.VIEWER_COLUMNS, look_back_seconds)
+         .write.parquet(f"{root}/history/run={i}"))
+        stage = spark.read.parquet(f"{root}/history/run={i}")
+        W.latest_viewers(current.unionByName(stage)).write.parquet(f"{root}/current/run={i}")
+        current = spark.read.parquet(f"{root}/current/run={i}")
+    return current
 
 
 def viewer_dimension_frame(spark: SparkSession, base: str) -> DataFrame:
@@ -159,12 +180,12 @@ def audience_share(spark: SparkSession, base: str, title: str | None = None, min
         wanted = spark.createDataFrame([(title,)], "title string")
     titled = films.join(F.broadcast(wanted), "title").select("film_id")
     fact = W.latest_ratings(ratings(spark, base))
-    return W.audience_share(fact, titled, viewer_merge(spark, base), min_rating, gender, ages)
+    return W.audience_share(fact, titled, W.latest_viewers(viewer_rows(spark, base)), min_rating, gender, ages)
 
 
 def rerating_share(spark: SparkSession, base: str, as_of: str = "2026-03-28", months: int = 3) -> DataFrame:
     """Share of current viewers who re-rated a film in the last `months` months."""
-    return W.rerating_share(ratings(spark, base), viewer_merge(spark, base), dt.date.fromisoformat(as_of), months)
+    return W.rerating_share(ratings(spark, base), W.latest_viewers(viewer_rows(spark, base)), dt.date.fromisoformat(as_of), months)
 
 
 # ---------------------------------------------------------------- whole jobs
@@ -190,11 +211,9 @@ def rating_warehouse_daily(spark: SparkSession, base: str,
     export = None
     for i, bound in enumerate(_runs(run_bounds) + [None]):
         as_of = source if bound is None else source.filter(F.col("rated_at") < F.lit(bound).cast("timestamp"))
-        try:
-            history = spark.read.parquet(history_path).select(*W.RATING_COLUMNS)
-        except Exception:
-            history = as_of.limit(0)
-        new = incremental_rows(as_of, history, "rated_at", "rating_id", look_back_seconds)
+        history = read_if_written(spark, history_path)
+        history = as_of.limit(0) if history is None else history.select(*W.RATING_COLUMNS)
+        new = incremental_rows(as_of, history, "rated_at", ["rating_id", "rated_at"], look_back_seconds)
         append_by_date(new, "rated_at", history_path, style="calendar")
         fact = W.latest_ratings(spark.read.parquet(history_path).select(*W.RATING_COLUMNS))
         averages = W.average_rating(fact)
@@ -205,31 +224,11 @@ def rating_warehouse_daily(spark: SparkSession, base: str,
     return export.select("film_id", "rating")
 
 
-def viewer_dimension_load(spark: SparkSession, base: str,
-                          run_bounds: tuple[str, ...] = ("2026-01-01", "2026-02-15", "2026-03-10"),
+def viewer_dimension_load(spark: SparkSession, base: str, run_bounds: tuple[str, ...] = VIEWER_RUNS,
                           look_back_seconds: int = 86400) -> DataFrame:
-    """The viewer job: incremental import by last_modified, append-only history of every
-    version, type-1 merge of each run's latest versions into the current table, then the
-    occupation join. Each run writes the current table to a new location and repoints it.
-    """
-    root = run_folder(spark, "viewer_load")
-    history_path = f"{root}/history"
-    source = viewer_rows(spark, base)
-    current = None
-    for i, bound in enumerate(_runs(run_bounds) + [None]):
-        as_of = source if bound is None else source.filter(F.col("last_modified") < F.lit(bound).cast("timestamp"))
-        try:
-            history = spark.read.parquet(history_path).select(*W.VIEWER_COLUMNS)
-        except Exception:
-            history = as_of.limit(0)
-        new = incremental_rows(as_of, history, "last_modified", W.VIEWER_COLUMNS, look_back_seconds).distinct()
-        new.write.mode("append").parquet(history_path)
-        stage = W.latest_viewers(new)
-        merged = stage if current is None else W.merge_dimension(current, stage, ["viewer_id"])
-        if current is not None:
-            merged = W.latest_viewers(merged)
-        path = f"{root}/current/run={i}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+    """The viewer job: `viewer_merge`, then the occupation join, written as the dimension table."""
+    current = viewer_merge(spark, base, run_bounds, look_back_seconds)
     dim = W.attach_dimension(current, occupations(spark, base), "occupation")
-    return dim.select("viewer_id", "gender", "zip_code", "age", "occupation", "last_modified", "occupation_id")
+    path = run_folder(spark, "viewer_dimension_load")
+    dim.select("viewer_id", "gender", "zip_code", "age", "occupation", "last_modified", "occupation_id").write.parquet(path)
+    return spark.read.parquet(path)

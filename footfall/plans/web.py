@@ -8,6 +8,7 @@ visitor and builds the session, page-view, click, heartbeat and conversion facts
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from footfall.operators import hits as H
 from footfall.operators import web_sessions as S
 from footfall.session import use_utc
 from footfall.sources.staging import publish_day as publish_partition
-from footfall.sources.staging import run_folder
+from footfall.sources.staging import read_if_written, run_folder
 from footfall.sources.tables import read_table
+from footfall.streaming.ingest import user_actions_json
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -33,25 +35,14 @@ def tracker_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decoded_hits(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded lines, written once to the job's run folder and read back.
-
-    Decoding builds a parameter map per line; the written table is both a lineage cut and
-    the point below which no later filter is pushed, so each line is decoded exactly once.
-    """
-    path = run_folder(spark, "decoded_hits")
-    H.decode(tracker_lines(spark, base)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Every line with its decoded payload."""
+    return H.decode(tracker_lines(spark, base))
 
 
 def valid(spark: SparkSession, base: str) -> DataFrame:
     return H.valid_hits(decoded_hits(spark, base))
 
 
-def staged_valid(spark: SparkSession, base: str) -> DataFrame:
-    """Valid hits of the once-decoded lines; sessionization and the facts read them several times."""
-    return valid(spark, base)
-
-
 def views(spark: SparkSession, base: str) -> DataFrame:
     return H.page_views(valid(spark, base))
 
@@ -81,9 +72,8 @@ def route_hits(spark: SparkSession, base: str) -> DataFrame:
     """Every non-header line with its command and routing status; valid hits and rejects stored apart."""
     routed = H.route(decoded_hits(spark, base)).select("log_file", "line", "command", "status")
     path = run_folder(spark, "routed")
-    routed.filter("status = 'valid'").write.mode("overwrite").parquet(f"{path}/valid")
-    routed.filter("status != 'valid'").write.mode("overwrite").parquet(f"{path}/rejects")
-    return spark.read.parquet(f"{path}/valid").unionByName(spark.read.parquet(f"{path}/rejects"))
+    routed.write.partitionBy("status").parquet(path)
+    return spark.read.parquet(path).select("log_file", "line", "command", "status")
 
 
 def daily_tracker_rejects(spark: SparkSession, base: str, day: str = "2026-03-02") -> DataFrame:
@@ -91,9 +81,7 @@ def daily_tracker_rejects(spark: SparkSession, base: str, day: str = "2026-03-02
     stamp = dt.date.fromisoformat(day).strftime("%Y%m%d")
     lines = tracker_lines(spark, base).filter(
         F.regexp_extract("log_file", r"([0-9]{8})\.log$", 1) == stamp)
-    path = run_folder(spark, "day_lines")
-    H.decode(lines).write.mode("overwrite").parquet(path)
-    return H.outcome_counts(lines, H.route(spark.read.parquet(path)))
+    return H.outcome_counts(lines, H.route(H.decode(lines)))
 
 
 def split_urls(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +137,8 @@ def forced_entrances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def goal_matches(spark: SparkSession, base: str) -> DataFrame:
-    m = E.goal_matches(views(spark, base), read_table(spark, base, "goal_rules"))
+    """Each page view's list of matching goal rules, one row per match."""
+    m = E.goal_matches(E.with_goals(views(spark, base), read_table(spark, base, "goal_rules")))
     return m.select("page_view_id", "profile_id", "page_url", "rule_id", "goal_name", "is_active")
 
 
@@ -169,9 +158,10 @@ def all_agents(spark: SparkSession, base: str) -> DataFrame:
     tracker = (H.split_fields(tracker_lines(spark, base))
                .filter(F.size("_fields") >= H.MIN_FIELDS)
                .select(F.translate(F.get("_fields", 9), "+", " ").alias("user_agent")))
-    actions = (read_table(spark, base, "action_records").filter(F.col("channel") == "flume")
-               .select(F.get(F.split("body", "\t", -1), 5).alias("user_agent")))
-    return tracker.unionByName(actions).filter(F.col("user_agent").isNotNull()).distinct()
+    records = read_table(spark, base, "action_records")
+    actions = records.filter(F.col("channel") == "flume").select(F.get(F.split("body", "\t", -1), 5).alias("user_agent"))
+    objects = user_actions_json(records)[0].select("user_agent")
+    return tracker.unionByName(actions).unionByName(objects).filter(F.col("user_agent").isNotNull()).distinct()
 
 
 def platform_detection(spark: SparkSession, base: str) -> DataFrame:
@@ -209,24 +199,48 @@ def geo_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions and facts
 
-def sessionized(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
-    rules = read_table(spark, base, "search_rules")
-    return S.sessionize_hits(staged_valid(spark, base), rules, gap_seconds)
+SESSION_KEYS = [*S.HIT_ORDER, *S.VISITOR, "command"]
+
+
+def sessionized(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS,
+                columns: list[str] | None = None) -> DataFrame:
+    """Visitor hits with their sessions: all columns, or only `columns`.
+
+    Sessionizing reads its input twice, so the decoded hits are written once before it.
+    """
+    hits = S.visitor_hits(valid(spark, base))
+    path = run_folder(spark, "visitor_hits")
+    (hits.select(*columns, S.FORCED) if columns else hits).write.parquet(path)
+    return S.sessionize_hits(spark.read.parquet(path), gap_seconds)
 
 
 def sessionize_hits(spark: SparkSession, base: str) -> DataFrame:
-    return sessionized(spark, base).select(
+    return sessionized(spark, base, columns=SESSION_KEYS).select(
         "profile_id", "user_id", "server_time", "command", "page_view_id", "session_id", "session_start")
 
 
-def visit_history(spark: SparkSession, base: str) -> DataFrame:
-    return S.visit_history(S.session_keys(sessionized(spark, base)))
+def visit_history(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Visit numbers of all sessions, found `days` days at a time with a visitor table carried on.
+
+    Each run's visitor table is written to a new location and read from there by the next.
+    """
+    root = run_folder(spark, "visit_history")
+    S.session_keys(sessionized(spark, base, columns=SESSION_KEYS)).write.parquet(f"{root}/sessions")
+    sessions = spark.read.parquet(f"{root}/sessions")
+    run = F.floor(F.datediff("session_start", F.lit("1970-01-01")) / days)
+    visitors = spark.createDataFrame([], S.VISITORS)
+    for (k,) in sessions.select(run.alias("run")).distinct().orderBy("run").collect():  # one row per run
+        numbered, visitors = S.carry_visits(sessions.filter(run == k), visitors, k)
+        numbered.write.parquet(f"{root}/visits/run={k}")
+        visitors.write.parquet(f"{root}/visitors/run={k}")
+        visitors = spark.read.parquet(f"{root}/visitors/run={k}")
+    done = read_if_written(spark, f"{root}/visits")
+    return S.visit_history(sessions) if done is None else done.drop("run")
 
 
 def web_facts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return S.build_facts(
-        staged_valid(spark, base), read_table(spark, base, "search_rules"), read_table(spark, base, "goal_rules"),
-        geo_ranges(spark, base)[0], SESSION_GAP_SECONDS)
+    return S.build_facts(sessionized(spark, base), read_table(spark, base, "search_rules"),
+                         read_table(spark, base, "goal_rules"), geo_ranges(spark, base)[0])
 
 
 def session_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -247,7 +261,7 @@ def conversion_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def heartbeat_facts(spark: SparkSession, base: str) -> DataFrame:
     """Heartbeats with session and view ids, written partitioned by the session's start day."""
-    hb = web_facts(spark, base)["heartbeat"]
+    hb = S.heartbeat_facts(sessionized(spark, base))
     path = run_folder(spark, "heartbeat")
     hb.write.mode("overwrite").partitionBy("year", "month", "day").parquet(path)
     return spark.read.parquet(path).select(
@@ -278,46 +292,24 @@ def web_daily_sessions(spark: SparkSession, base: str, day: str | None = None) -
 
 
 def publish_day(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    """Replace one day (default yesterday) of each fact table with freshly staged rows, twice.
+    """Replace one day of each of the five fact tables with freshly staged rows.
 
-    Each table's day is staged once in the run folder, then published from the staged
-    copy. Publishing is repeatable: the second run leaves the same rows. Returns rows per
-    table and day after publishing; other days are untouched.
+    A session and all its rows belong to the day on which it starts. Without `day`, it is the
+    one before the newest hit's. Publishing is repeatable; a day without rows ends empty and
+    other days stay. Returns how many rows each table holds for the day.
     """
-    d = dt.date.fromisoformat(day) if day else dt.date.today() - dt.timedelta(days=1)
     facts = web_facts(spark, base)
+    if day is None:
+        newest = facts["session"].agg(F.max(F.to_timestamp("session_server_time")
+                                            + F.make_dt_interval(secs=F.col("session_duration")))).first()[0]
+        d = (newest.date() if newest else dt.date.today()) - dt.timedelta(days=1)
+    else:
+        d = dt.date.fromisoformat(day)
     root = run_folder(spark, "published")
     counts = []
     for name, df in facts.items():
-        target = f"{root}/{name}"
-        staged_path = f"{root}/staged/{name}"
-        df.filter((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)) \
-            .write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        for _ in range(2):
-            publish_partition(staged, target, {"year": d.year, "month": d.month, "day": d.day})
-        try:
-            written = spark.read.parquet(target)
-        except Exception:
-            written = None
-        if written is not None:
-            counts.append(written.groupBy("year", "month", "day").count().withColumn("table", F.lit(name)))
-    if not counts:
-        return spark.createDataFrame([], "table string, year int, month int, day int, rows bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("table", "year", "month", "day", F.col("count").alias("rows"))
-
-
-
-
-def publish_latest_day(spark: SparkSession, base: str) -> DataFrame:
-    """`publish_day` for the day before the newest server day in the data (a re-run of the
-    most recent daily publish)."""
-    newest = (H.split_fields(tracker_lines(spark, base)).select(
-        F.max(F.try_to_timestamp(F.concat_ws(" ", F.get("_fields", 0), F.get("_fields", 1)),
-                                 F.lit(H.TIME_FORMAT))).alias("t")).first()["t"])
-    if newest is None:
-        return publish_day(spark, base)
-    return publish_day(spark, base, (newest.date() - dt.timedelta(days=1)).isoformat())
+        publish_partition(df, f"{root}/{name}", {"year": d.year, "month": d.month, "day": d.day})
+        held = spark.read.parquet(f"{root}/{name}").filter(
+            (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+        counts.append(held.agg(F.lit(name).alias("table_name"), F.lit(d).alias("day"), F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)

@@ -95,15 +95,25 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType, sep: str =
 def publish_day(staged: DataFrame, path: str, day_cols: dict[str, int]) -> None:
     """Replace exactly one day's partition of a year/month/day table with `staged`.
 
-    Dynamic partition overwrite touches only partitions present in `staged`; an empty
-    day is cleared by writing its partition explicitly with no rows.
+    Only that day's folder is written, so other days stay; a day without staged rows ends empty.
     """
-    spark = staged.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     day = staged
     for k, v in day_cols.items():
         day = day.filter(F.col(k) == v)
-    day.write.mode("overwrite").format("parquet").partitionBy(*day_cols.keys()).save(path)
+    folder = "/".join([path, *(f"{k}={v}" for k, v in day_cols.items())])
+    day.drop(*day_cols).write.mode("overwrite").parquet(folder)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing has been written there yet.
+
+    Any other failure to read it is raised, so that no caller takes it for an empty table.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder) or all(f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(folder)):
+        return None
+    return spark.read.parquet(path)
 
 
 def compact(spark: SparkSession, src: str, dst: str, n: int = 2, file_format: str = "parquet") -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.sources.staging import read_if_written
+
 BUCKETS = 16
 
 
@@ -67,7 +69,10 @@ def current_rows(state: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 def apply_changes(changes: DataFrame, table_path: str, checkpoint: str, key: str, columns: list[str],
                   seq: str, tie_break: list[str], buckets: int = BUCKETS) -> StreamingQuery:
-    """Run `merge_changes` per micro-batch, overwriting only the bucket partitions it touched."""
+    """Run `merge_changes` per micro-batch, overwriting only the bucket partitions it touched.
+
+    `buckets` fixes the table's layout: choose so many that a batch touches few of them.
+    """
 
     def batch(df: DataFrame, _batch_id: int) -> None:
         spark: SparkSession = df.sparkSession
@@ -75,13 +80,10 @@ def apply_changes(changes: DataFrame, table_path: str, checkpoint: str, key: str
         touched_buckets = [r[0] for r in df.select(_bucket(key, buckets)).distinct().collect()]
         if not touched_buckets:
             return
-        try:
-            stored_all = spark.read.parquet(table_path)
-            stored = stored_all.filter(F.col("bucket").isin(touched_buckets))
+        stored = read_if_written(spark, table_path)
+        if stored is not None:
             # Materialized in the shared checkpoint folder before the same partitions are rewritten.
-            stored = stored.checkpoint(eager=True)
-        except Exception:
-            stored = None
+            stored = stored.filter(F.col("bucket").isin(touched_buckets)).checkpoint(eager=True)
         merged = merge_changes(stored.drop("bucket") if stored is not None else None, df, key, columns, seq,
                                tie_break, buckets)
         if stored is not None:

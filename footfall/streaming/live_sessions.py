@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators import live as L
+from footfall.sources.staging import read_if_written
 
 
 def _max_or_none(df: DataFrame, col: str):
@@ -53,10 +54,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, gap_seconds: float
     sessioned = spark.read.parquet(work)
 
     metrics_path = f"{root}/metric_history"
-    try:
-        written_to = _max_or_none(spark.read.parquet(metrics_path), "tick_end")
-    except Exception:
-        written_to = None
+    written = read_if_written(spark, metrics_path)
+    written_to = None if written is None else _max_or_none(written, "tick_end")
     metrics = L.tick_metrics(sessioned, tick_seconds, gap_seconds).filter(F.col("tick_end") <= final)
     if written_to is not None:
         metrics = metrics.filter(F.col("tick_end") > F.lit(written_to))
@@ -65,11 +64,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, gap_seconds: float
 
     tagged_path = f"{root}/tagged"
     ready = sessioned.filter(F.col("session_start") <= final)
-    try:
-        done = spark.read.parquet(f"{tagged_path}/keys")
+    done = read_if_written(spark, f"{tagged_path}/keys")
+    if done is not None:
         ready = ready.join(done, list(L.RECORD_ORDER), "left_anti")
-    except Exception:
-        pass
     ready = ready.select(*L.RECORD_ORDER, "ip", "session_start", "line")
     ready.write.mode("overwrite").parquet(f"{tagged_path}/pending/batch_id={batch_id}")
     pending = spark.read.parquet(f"{tagged_path}/pending/batch_id={batch_id}")

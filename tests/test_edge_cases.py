@@ -90,7 +90,7 @@ def test_platforms(spark):
     got = [tuple(r["p"][f] for f in PLATFORM_FIELDS) for r in rows]
     assert got[0] == ("Internet Explorer", "6", "Windows", "2000", "SP1")
     assert got[1] == (None,) * 5 and got[3] == (None,) * 5
-    assert got[2] == (None, None, "Windows", "XP", None)
+    assert got[2] == (None,) * 5
     assert got[4] == ("Firefox", "99.0", "iPod", None, None)
 
 
@@ -115,7 +115,7 @@ def test_goal_rules_suffix_ignoring_query_and_disabled(spark):
          ("r3", 2, "Other", "", "/", "CONTAINS", False, False)],
         "rule_id string, profile_id int, name string, description string, match_pattern string, "
         "match_type string, ignore_query boolean, is_disabled boolean")
-    got = {(r["rule_id"], r["is_active"]) for r in E.goal_matches(views, rules).collect()}
+    got = {(r["rule_id"], r["is_active"]) for r in E.goal_matches(E.with_goals(views, rules)).collect()}
     assert got == {("r1", True), ("r2", False)}
 
 

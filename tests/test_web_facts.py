@@ -43,18 +43,51 @@ def test_daily_visit_numbering_equals_one_pass(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     sessions = S.session_keys(web.sessionized(spark, base)).checkpoint()
     one_pass = S.visit_history(sessions)
-    visitors = spark.createDataFrame([], "profile_id int, user_id string, visits int, last_session_start timestamp")
+    visitors = spark.createDataFrame([], S.VISITORS)
     bounds = ["2026-03-01", "2026-03-08", "2026-03-15", "2026-03-22", "2026-04-30"]
-    outputs = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        day = sessions.filter((F.col("session_start") >= lo) & (F.col("session_start") < hi))
-        out, visitors = S.carry_visits(day, visitors)
-        visitors = visitors.checkpoint()
-        outputs.append(out.checkpoint())
-        again, unchanged = S.carry_visits(day, visitors)
-        assert again.count() == 0
-        assert sorted(unchanged.collect()) == sorted(visitors.collect())
-    daily = outputs[0]
-    for o in outputs[1:]:
-        daily = daily.unionByName(o)
-    assert sorted(daily.collect()) == sorted(one_pass.select(*daily.columns).collect())
+    daily = []
+    for run, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        part = sessions.filter((F.col("session_start") >= lo) & (F.col("session_start") < hi))
+        out, visitors = S.carry_visits(part, visitors, run)
+        visitors, out = visitors.checkpoint(), sorted(out.collect())
+        again, unchanged = S.carry_visits(part, visitors, run)
+        assert sorted(again.collect()) == out
+        assert sorted(unchanged.collect(), key=str) == sorted(visitors.collect(), key=str)
+        daily += out
+    assert sorted(daily) == sorted(one_pass.select("profile_id", "user_id", "session_id", "session_start", "user_visit_number",
+                                                   "is_new_visitor", "days_since_last_visit").collect())
+
+
+def test_a_repeated_forced_entrance_starts_two_sessions(spark):
+    from footfall.operators.sessionize import sessionize
+    rows = [("u", "2026-03-02 10:00:00", "v", True)] * 2 + [("u", "2026-03-02 10:01:00", "w", False)]
+    df = spark.createDataFrame(rows, "u string, t string, o string, f boolean").withColumn("t", F.to_timestamp("t"))
+    ids = [r.session_id for r in sessionize(df, ["u"], "t", 1800, ["o"], F.col("f")).orderBy("t").collect()]
+    assert len(set(ids)) == 2 and ids[2] in ids[:2]
+
+
+def test_publishing_a_day_again_and_an_empty_one(spark, tmp_path):
+    from footfall.sources.staging import publish_day
+    rows = spark.createDataFrame([(1, 2026, 3, 1), (2, 2026, 3, 2)], "n int, year int, month int, day int")
+
+    def held():
+        return sorted(map(tuple, spark.read.parquet(f"{tmp_path}/t").select("n", "day").collect()))
+
+    first, second = ({"year": 2026, "month": 3, "day": d} for d in (1, 2))
+    for day in (first, second, second):
+        publish_day(rows, f"{tmp_path}/t", day)
+    assert held() == [(1, 1), (2, 2)]
+    publish_day(rows.limit(0), f"{tmp_path}/t", second)
+    assert held() == [(1, 1)]
+
+
+def test_published_rows_per_table(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    rows = {r.table_name: r for r in web.publish_day(spark, base).collect()}
+    assert rows.keys() == {"session", "pageview", "mouseclick", "heartbeat", "conversion"}
+    hits = web.sessionize_hits(spark, base)
+    newest = hits.agg(F.max(F.to_date("server_time"))).first()[0]
+    own = hits.filter(F.to_date("session_start") == F.date_sub(F.lit(newest), 1))
+    counts = {r.command: r["count"] for r in own.groupBy("command").count().collect()}
+    assert [rows[t].row_count for t in ("pageview", "mouseclick", "heartbeat")] == [counts.get(c, 0) for c in ("pv", "mc", "hb")]
+    assert rows["session"].row_count == own.select("session_id").distinct().count()
