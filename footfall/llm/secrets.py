@@ -203,13 +203,15 @@ def long_runs(inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
 
 def texts_to_read(texts: Texts) -> list[int]:
     """The texts that may hold a pattern or a possible token; no other text has a span."""
-    data = texts.data
+    # A blank between the texts ends every name and run where its text ends.
+    data = np.insert(texts.data, texts.offsets[1:-1], 0x20)
+    offsets = texts.offsets + np.arange(len(texts.offsets))
     at = [m.start() for m in NAMES.finditer(data.tobytes())]
     at += long_runs(HEX[data], 32)[0].tolist()
     begin, end = long_runs(CODE[data], LEAST_CHARS)
     digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
     at += begin[digits[end] > digits[begin]].tolist()
-    return np.unique(np.searchsorted(texts.offsets, np.array(at, np.int64), "right") - 1).tolist()
+    return np.unique(np.searchsorted(offsets, np.array(at, np.int64), "right") - 1).tolist()
 
 
 def training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

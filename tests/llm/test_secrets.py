@@ -53,6 +53,15 @@ def test_odd_texts(spark, field):
     assert spans_of(spark, [], field) == []
 
 
+def test_neighbouring_texts_hide_no_keys(spark):
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(50)]
+    texts = [*keys, "", "a secre", "token=abcdefgh", "pass", "AKIA" + "B" * 12, "x" * 9, "", "f" * 32]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: [tuple(s) for s in r.secrets] for r in find_secrets(docs, Field()).collect()}
+    assert got == {i: by_patterns(t) for i, t in enumerate(texts)}
+    assert {r.text for r in mask_secrets(docs.filter("doc_id < 50"), Field(), "*").collect()} == {"*"}
+
+
 def test_tags_values_under_other_names_and_no_plain_text(spark, field):
     hidden = 'pwd = "e3b3ed3cc8548923d6a1" and on it goes, in plain words.'
     plain = ["Call +1 (743) 555-3824 or 4041894974608795, write to some.one.42@mail8.example.com",
