@@ -7,7 +7,7 @@ lists of one language need not share one. A text farther from its nearest centro
 texts of its length ever are is rejected as none of the known languages.
 
 Document frequencies cover all labelled texts; centroids are fitted on about
-`PER_LANGUAGE` texts of each language. Texts that are null or hold no letter are `und`, with
+`PER_LANGUAGE` different texts of each language. Texts that are null or hold no letter are `und`, with
 score 0, and rejected. A table without labels knows no language and makes all texts `und`.
 """
 
@@ -134,7 +134,9 @@ def fit_languages(docs: DataFrame, language: Column, per_language: int = PER_LAN
     spark = docs.sparkSession
     rows = docs.select(F.col(text_col).alias("text"), language.alias("language")).filter(
         F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    size = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    size = {r.language: r for r in rows.groupBy("language").agg(
+        F.count_distinct(F.xxhash64("text")).alias("texts"), F.min(draw).alias("first")).collect()}
     if not size:
         return None
     df = rows.select("text").mapInArrow(document_frequencies, "slot long, df long").groupBy("slot").agg(F.sum("df").alias("df"))
@@ -142,10 +144,12 @@ def fit_languages(docs: DataFrame, language: Column, per_language: int = PER_LAN
     idf = np.log((1 + df[0]) / (1 + df[1:])) + 0.1
 
     languages = sorted(size)
-    share = F.lit(0.0)
-    for name in languages:
-        share = F.when(F.col("language") == name, min(1.0, per_language / size[name])).otherwise(share)
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
+    bound = F.lit(0)
+    for name, own in size.items():
+        # Copies are drawn together and count once; the first text is always drawn.
+        share = min(1.0, per_language / own.texts)
+        bound = F.when(F.col("language") == name, max(int(share * (1 << 30)), own.first + 1)).otherwise(bound)
+    drawn = rows.filter(draw < bound).distinct()
     path = run_folder(spark, "language_sample")
     drawn.write.parquet(path)
     sample = spark.read.parquet(path)

@@ -24,6 +24,17 @@ def test_languages_of_odd_texts(spark):
     assert all(0 <= r.language_score <= 1 for r in got.values())
 
 
+def test_languages_of_many_copies_and_small_samples(spark):
+    copies = [(f"der Hund und die Katze gehen nicht nach Haus {'ja ' * i}", "de") for i in range(3)] * 2000
+    others = [(f"the cat and the dog went with this number {'one ' * i}", "en") for i in range(40)]
+    labelled = spark.createDataFrame(copies + others, "text string, lang string")
+    docs = spark.createDataFrame([(1, "die Katze und der Hund"), (2, "the dog and the cat")], "doc_id long, text string")
+    for per_language in (10, 1):
+        model = fit_languages(labelled, F.col("lang"), per_language)
+        assert set(model.of) == {0, 1} and (per_language == 1 or sum(model.of == 0) == 3)
+        assert {r.doc_id: r.language for r in name_languages(docs, model).collect()} == {1: "de", 2: "en"}
+
+
 def test_no_labels_name_no_language(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
     assert fit_languages(docs, F.lit(None).cast("string")) is None
