@@ -3,8 +3,11 @@
 A text is a vector over its runs of two to four bytes, with A-Z lower-cased and everything
 but letters as a blank. Runs are hashed to a fixed number of dimensions and weighted by
 TF-IDF. Each language has several centroids, clustered by cosine, so that prose, tables and
-lists of one language need not share one. A text farther from its nearest centroid than
-texts of its length ever are is rejected as none of the known languages.
+lists of one language need not share one. A text much farther from its nearest centroid than
+labelled texts of its length mostly are is rejected as none of the known languages. That
+distance is measured on labelled texts kept out of the fit, and at their median, so a few
+wrong labels do not move it. Centroids of few texts are dropped, as wrong labels make such
+ones; a foreign language behind more than `LEAST_SHARE` of a language's labels counts as part of it.
 
 Document frequencies cover all labelled texts; centroids are fitted on about
 `PER_LANGUAGE` different texts of each language. Texts that are null or hold no letter are `und`, with
@@ -29,8 +32,13 @@ PER_LANGUAGE = 2000
 CENTROIDS = 8
 TEXTS_AT_ONCE = 256
 UNKNOWN = "und"
-#: A text is rejected at less than this share of the lowest similarity among sampled texts of its length.
-REJECT_SHARE = 0.25
+#: A text is rejected at less than this share of the median similarity among labelled texts of its length.
+REJECT_SHARE = 0.3
+#: A centroid needs this share of its language's texts.
+LEAST_SHARE = 0.03
+#: One in so many labelled texts is kept out of the centroids' fit, but none of a language with few texts.
+KEPT_OUT = 5
+FEW_TEXTS = 50
 
 
 def _letters() -> np.ndarray:
@@ -110,13 +118,14 @@ def length_class(counts: np.ndarray) -> np.ndarray:
 
 
 def clustered(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
-    """Spherical k-means from evenly spaced rows."""
+    """Spherical k-means from evenly spaced rows, without the centres of few rows."""
     centres = x[np.linspace(0, len(x) - 1, min(k, len(x))).astype(int)]
     for _ in range(rounds):
         nearest = (x @ centres.T).argmax(1)
         centres = np.stack([x[nearest == j].sum(0) if (nearest == j).any() else centres[j] for j in range(len(centres))])
         centres = unit_rows(centres)
-    return centres
+    size = np.bincount((x @ centres.T).argmax(1), minlength=len(centres))
+    return centres[size >= min(LEAST_SHARE * len(x), size.max())]
 
 
 def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,32 +160,40 @@ def fit_languages(docs: DataFrame, language: Column, per_language: int = PER_LAN
         bound = F.when(F.col("language") == name, max(int(share * (1 << 30)), own.first + 1)).otherwise(bound)
     drawn = rows.filter(draw < bound).distinct()
     path = run_folder(spark, "language_sample")
-    drawn.write.parquet(path)
+    many = F.col("language").isin([name for name, own in size.items() if min(own.texts, per_language) >= FEW_TEXTS])
+    drawn.withColumn("kept_out", many & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(KEPT_OUT)) == 0)).write.parquet(path)
     sample = spark.read.parquet(path)
 
     model = LanguageModel(languages, idf.astype(np.float32), np.zeros((0, 1 << BITS), np.float32), np.zeros(0, int), np.zeros(32))
     for k, name in enumerate(languages):
-        texts = sample.filter(F.col("language") == name).select("text").orderBy(F.xxhash64("text")).toArrow()
-        vectors = [model.vectors(counts) for counts in counts_of(texts.to_batches())]
-        if vectors:
-            own = clustered(np.concatenate(vectors), centroids)
-            model.centroids = np.concatenate([model.centroids, own])
-            model.of = np.concatenate([model.of, np.full(len(own), k)])
+        texts = (sample.filter((F.col("language") == name) & ~F.col("kept_out")).select("text")
+                 .orderBy(F.xxhash64("text")).toArrow())
+        own = clustered(np.concatenate([model.vectors(counts) for counts in counts_of(texts.to_batches())]), centroids)
+        model.centroids = np.concatenate([model.centroids, own])
+        model.of = np.concatenate([model.of, np.full(len(own), k)])
     model.lowest = lowest_similarity(sample, model)
     return model
 
 
 def lowest_similarity(sample: DataFrame, model: LanguageModel) -> np.ndarray:
-    """What a text of each length class must reach; classes without texts take that of the next shorter one."""
+    """What a text of each length class must reach; classes without texts take that of the next shorter one.
+
+    Where no text of a class was kept out of the fit, the fitted ones count.
+    """
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in counts_of(batches):
-            top = (shared.value.vectors(counts) @ shared.value.centroids.T).max(1)
-            yield pa.RecordBatch.from_pydict({"length": length_class(counts), "similarity": top.astype(float)})
-
-    found = (sample.select("text").mapInArrow(measure, "length long, similarity double")
-             .groupBy("length").agg(F.min("similarity").alias("similarity")).collect())  # at most 32 rows
+        for batch in batches:
+            at = 0
+            for counts in counts_of([batch]):
+                top = (shared.value.vectors(counts) @ shared.value.centroids.T).max(1)
+                yield pa.RecordBatch.from_pydict({"length": length_class(counts), "similarity": top.astype(float),
+                                                  "kept_out": batch.column("kept_out").slice(at, len(counts))})
+                at += len(counts)
+
+    found = (sample.select("text", "kept_out").mapInArrow(measure, "length long, similarity double, kept_out boolean")
+             .groupBy("length").agg(F.coalesce(F.median(F.when(F.col("kept_out"), F.col("similarity"))),
+                                               F.median("similarity")).alias("similarity")).collect())  # at most 32 rows
     lowest, known = {r.length: r.similarity for r in found}, 0.0
     out = np.zeros(32)
     for i in range(32):

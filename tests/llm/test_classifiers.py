@@ -1,6 +1,7 @@
 """Language and toxicity on small made-up rows and on held-out documents."""
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,22 @@ def test_languages_of_many_copies_and_small_samples(spark):
         assert {r.doc_id: r.language for r in name_languages(docs, model).collect()} == {1: "de", 2: "en"}
 
 
+def test_unknown_language_among_some_wrong_labels(spark):
+    """The languages are made up: each has words of its own letters."""
+    r = np.random.default_rng(5)
+    words = {name: ["".join(r.choice(list(letters), 5)) for _ in range(150)]
+             for name, letters in (("aa", "abcdefgh"), ("ii", "ijklmnop"), ("unknown", "qrstuvwxyz"))}
+
+    def texts(name, n):
+        return [" ".join(r.choice(words[name], 60)) for _ in range(n)]
+
+    labelled = [(t, name) for name in ("aa", "ii") for t in texts(name, 400)] + [(t, "aa") for t in texts("unknown", 8)]
+    model = fit_languages(spark.createDataFrame(labelled, "text string, lang string"), F.col("lang"))
+    docs = spark.createDataFrame([(t, name) for name in words for t in texts(name, 100)], "text string, truth string")
+    got = name_languages(docs, model).groupBy("truth").agg(F.sum(F.col("rejected").cast("int")).alias("n")).collect()
+    assert {g.truth: g.n for g in got} == {"aa": 0, "ii": 0, "unknown": 100}
+
+
 def test_no_labels_name_no_language(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
     assert fit_languages(docs, F.lit(None).cast("string")) is None
