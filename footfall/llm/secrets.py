@@ -6,8 +6,12 @@ the tokens around it and what kind of file the text looks like. It is fitted on
 patterns find in about `SAMPLE` texts, but without the names that they look for in half of
 the cases, so it also finds values that stand in such places under other names.
 
-Only tokens with a digit, `LEAST_CHARS` long or longer, can be secrets. All
-others are outside for certain, so tags are decoded (by Viterbi) in each run of possible
+Secrets often hold no digit, so it is also fitted on made-up values of letters and words in the
+places of those found.
+
+Tokens of `LEAST_CHARS` or more with a digit, mixed case or many different characters can be
+secrets, and so can all tokens of a value that is assigned to a secret-like name. All others
+are outside for certain, so tags are decoded (by Viterbi) in each run of possible
 tokens alone, and the result is that of decoding the whole text.
 
 Pattern matches stay as they are; tagged spans are added where they overlap none. Positions
@@ -17,7 +21,9 @@ count characters. A null or empty text has no spans.
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -41,8 +47,14 @@ KINDS = [*PATTERNS, TAGGED]
 NAMES = re.compile(rb"password|passwd|secret|token|api_?key|akia", re.IGNORECASE)
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]+(?:[.@]+[A-Za-z0-9+/_-]+)*|[^\sA-Za-z0-9+/_-]")
+MIXED = re.compile("[0-9]|[a-z][A-Z]")
 SECRET_NAME = re.compile(r"pass|pwd|secret|token|key|auth|cred|private", re.IGNORECASE | re.ASCII)
+ASSIGNED_TO = r"""(?:pass|pwd|secret|token|key|auth|cred|private)[A-Za-z0-9_.-]{0,40}["'\]]{0,2}[\x20\t]{0,9}(?::=|=>|[:=])"""
+ASSIGNED = re.compile(ASSIGNED_TO + r"""[\x20\t]{0,9}(?:"([^"\n]{8,200})"|'([^'\n]{8,200})'|["']?([A-Za-z0-9+/_.@-]{7,}[A-Za-z0-9+/_-]))""",
+                      re.IGNORECASE | re.ASCII)
+ASSIGNED_BYTES = re.compile(ASSIGNED_TO.encode(), re.IGNORECASE)
 LEAST_CHARS = 8
+MANY_DIFFERENT = 12
 FEATURES = 1 << 12
 SAMPLE = 20_000
 OUT, BEGIN, INSIDE = range(3)
@@ -62,7 +74,12 @@ def value_spans(text: str) -> list[tuple[int, int]]:
 
 
 def is_possible(token: str) -> bool:
-    return len(token) >= LEAST_CHARS and any("0" <= c <= "9" for c in token)
+    return len(token) >= LEAST_CHARS and (MIXED.search(token) is not None or len(set(token)) >= MANY_DIFFERENT)
+
+
+def assigned_spans(text: str) -> list[tuple[int, int]]:
+    """The values assigned to secret-like names, without quotes."""
+    return [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
 
 
 def shape(token: str) -> list[str]:
@@ -92,13 +109,17 @@ def possible_runs(text: str, hide_names: bool = False) -> Iterator[tuple[list[tu
     """Each run of neighbouring possible tokens: their spans and features."""
     tokens = [(m.start(), m.end(), m[0]) for m in TOKEN.finditer(text)]
     of_file, run, features = [f"file {f}" for f in file_features(text)], [], []
+    values, k = assigned_spans(text), 0
     for i, (start, end, token) in enumerate(tokens):
-        if is_possible(token):
+        while k < len(values) and values[k][1] <= start:
+            k += 1
+        assigned = k < len(values) and values[k][0] <= start and end <= values[k][1]
+        if assigned or is_possible(token):
             around = {d: kind_of(tokens[i + d][2]) if 0 <= i + d < len(tokens) else "end" for d in (-4, -3, -2, -1, 1, 2)}
             if hide_names:
                 around = {d: "word" if k == "name" else k for d, k in around.items()}
             named = "name" in [around[d] for d in (-4, -3, -2, -1)] and not {"=", ":"}.isdisjoint(around.values())
-            own = ["all", f"named {named}", *shape(token), *of_file, *(f"{d} {k}" for d, k in around.items())]
+            own = ["all", f"named {named}", f"assigned {assigned and not hide_names}", *shape(token), *of_file, *(f"{d} {k}" for d, k in around.items())]
             run.append((start, end))
             features.append([zlib.crc32(f.encode()) % FEATURES for f in own])
         elif run:
@@ -187,10 +208,14 @@ class Field:
         return own, moved
 
 
-CODE, DIGIT, HEX = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
+CODE, DIGIT, HEX, LOWER, UPPER = np.zeros((5, 256), bool)
 CODE[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.@-"]] = True
 DIGIT[0x30:0x3A] = True
 HEX[[*b"0123456789abcdef"]] = True
+LOWER[0x61:0x7B] = UPPER[0x41:0x5B] = True
+#: A bit for each character of a token but digits, as a run with a digit is read anyway.
+BIT = np.zeros(256, np.uint64)
+BIT[CODE & ~DIGIT] = np.uint64(1) << np.arange((CODE & ~DIGIT).sum(), dtype=np.uint64)
 
 
 def long_runs(inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,12 +233,39 @@ def texts_to_read(texts: Texts) -> list[int]:
     offsets = texts.offsets + np.arange(len(texts.offsets))
     at = [m.start() for m in NAMES.finditer(data.tobytes())]
     at += long_runs(HEX[data], 32)[0].tolist()
+    at += [m.start() for m in ASSIGNED_BYTES.finditer(data.tobytes())]
     begin, end = long_runs(CODE[data], LEAST_CHARS)
-    digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
-    at += begin[digits[end] > digits[begin]].tolist()
+    mixed = DIGIT[data]
+    mixed[1:] |= LOWER[data[:-1]] & UPPER[data[1:]]
+    count = np.concatenate([[0], np.cumsum(mixed)])
+    at += begin[count[end] > count[begin]].tolist()
+    begin, end = long_runs(CODE[data], MANY_DIFFERENT)
+    if len(begin):
+        bits = np.bitwise_or.reduceat(np.append(BIT[data], np.uint64(0)), np.stack([begin, end], 1).ravel())[::2]
+        at += begin[np.bitwise_count(bits) >= MANY_DIFFERENT].tolist()
     return np.unique(np.searchsorted(offsets, np.array(at, np.int64), "right") - 1).tolist()
 
 
+def made_up(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """The text with its first assigned secret replaced by values without digits: where they are, and whether they are secret."""
+    found = next((m for m in PATTERNS["assign"][0].finditer(text) if len(m[2]) >= LEAST_CHARS), None)
+    if found is None:
+        return
+    r = random.Random(zlib.crc32(found[2].encode()))
+    letters = string.ascii_lowercase
+    words = ["".join(r.choices(letters, k=r.randint(3, 9))) for _ in range(r.randint(3, 6))]
+    (first, last), start, name = found.span(2), found.start(), found[1]
+    after = text[last:].lstrip("\"'")
+    for sign in ("=", ":"):
+        for value in ("".join(r.choices(string.ascii_letters, k=r.randint(8, 24))), "".join(r.choices(letters, k=r.randint(8, 24))),
+                      "-".join(words), " ".join(words)):
+            before = f'{text[:start]}{name} {sign} "'
+            yield f'{before}{value}" {after}', len(before), len(before) + len(value), True
+    # Prose goes on after a colon with a plain word and no quotes.
+    before, value = f"{text[:start]}{name}: ", "".join(r.choices(letters, k=r.randint(8, 14)))
+    yield f"{before}{value} {after}", len(before), len(before) + len(value), False
+
+
 def training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(features, tags) of each run of possible tokens, tagged by the patterns; with names, and without."""
     for texts in text_slices(batches, "text"):
@@ -226,6 +278,11 @@ def training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     inside = [next((k for k, (a, b) in enumerate(secrets) if start < b and a < end), None) for start, end in spans]
                     features.append(own)
                     tags.append([OUT if k is None else INSIDE if j and inside[j - 1] == k else BEGIN for j, k in enumerate(inside)])
+            for changed, first, last, secret in made_up(text):
+                for spans, own in possible_runs(changed):
+                    if first <= spans[0][0] and spans[-1][1] <= last:
+                        features.append(own)
+                        tags.append([BEGIN, *[INSIDE] * (len(own) - 1)] if secret else [OUT] * len(own))
         yield pa.RecordBatch.from_pydict({"features": pa.array(features, pa.list_(pa.list_(pa.int32()))),
                                           "tags": pa.array(tags, pa.list_(pa.int32()))})
 

@@ -71,6 +71,16 @@ def test_tags_values_under_other_names_and_no_plain_text(spark, field):
     assert others == [[], [], []]
 
 
+def test_tags_values_without_digits(spark, field):
+    values = ["kXbTqRwZ", "correct-horse-battery-staple", "correct horse battery staple", "QmZrTbWkPsLd", "qzkvjwpthgmbnrax"]
+    texts = [f'{name} {sign} "{value}" and on it goes, in plain words.'
+             for name in ("pwd", "auth", "private_key") for sign in "=:" for value in values]
+    plain = ["The key: understanding what the authors wrote", "node.appendChild(documentFragment) calls getElementById",
+             "Donaudampfschifffahrtsgesellschaft and uncopyrightable words"]
+    found = spans_of(spark, [*texts, *plain], field)
+    assert found == [[("tagged", t.index('"') + 1, t.rindex('"'))] for t in texts] + [[]] * len(plain)
+
+
 def test_masking(spark, field):
     texts = ["token = \"0123456789abcdef0123456789abcdef01234567\" stays", None, "", "AKIA" + "B" * 16 + ", é",
              'pwd = "e3b3ed3cc8548923d6a1" too', "plain"]
