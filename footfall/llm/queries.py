@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, language, licenses, line_dedup, near_copies, near_vectors, packing, secrets, top_scores, toxicity
+from footfall.llm import (
+    bpe, language, licenses, line_dedup, near_copies, near_vectors, packing, pieces, resampling, secrets, top_scores,
+    toxicity, whitening)
 from footfall.sources.tables import read_table
 
 
@@ -25,6 +27,15 @@ def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return pieces.round_trip(docs).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens: one row per piece of a document."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
@@ -98,3 +109,16 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *(count(kind) for kind in secrets.PATTERNS),
                         F.sha2(secrets.span_list(fixed), 256).alias("base_sha256"),
                         secrets.span_list(F.col("secrets")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector along the 16 strongest components of all different vectors, in units of their deviations."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the quarter drawn by it."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return resampling.resample(docs, read_table(spark, base, "benchmark").select("text")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
