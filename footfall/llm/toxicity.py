@@ -1,11 +1,13 @@
 """Find toxic passages and score documents by them.
 
 A word scores by its log-odds in toxic against clean documents, with a Dirichlet prior from
-all documents. Inflected and joined forms share their beginnings, so beginnings of words
-count like words, and a word takes the score of the longest one known. All other words have
-one slightly negative score. The k-th time in a text a word is worth 1 / k**2 of its score,
-as repeating a word says little new. A linear scan then finds every passage whose score no longer or
-shorter one around it beats (Ruzzo and Tompa).
+all documents. Words that are not several times as frequent in toxic texts stay unknown, so
+that chance ones don't enter when many rows are labelled. Inflected and joined forms share
+their beginnings, so beginnings of words count like words, and a word takes the score of the
+longest one known. All other words have one slightly negative score. The k-th time in a text
+a word is worth 1 / k**2 of its score, as repeating a word says little new. A linear scan
+then finds every passage whose score no longer or shorter one around it beats (Ruzzo and
+Tompa).
 
 Chance alone makes such passages in clean text; how high they get follows an extreme-value
 law in the length of the text. Passages above it add up to the document's evidence, which a
@@ -34,6 +36,7 @@ SAMPLE = 24_000
 BEGINNINGS = (4, 5, 6, 7, 8)
 LEAST_DOCS = 4
 LEAST_Z = 3.0
+LEAST_RATIO = 4.0
 PRIOR = 500.0
 SLOTS = 1 << 20
 
@@ -62,7 +65,7 @@ class Passage:
 
 def best_passages(at: list[int], scores: list[float], rest: float) -> list[Passage]:
     """All maximal scoring passages, given the positions and scores of known words and the score of the rest."""
-    found: list[tuple[float, float, int, int]] = []  # sum before, sum behind, first, last
+    found: list[tuple[float, float, int, int, int]] = []  # sum before, sum behind, first, last, nearest one with a lower sum before
     total, last = 0.0, 0
     for i, score in zip(at, scores):
         total += rest * (i - last)
@@ -70,17 +73,17 @@ def best_passages(at: list[int], scores: list[float], rest: float) -> list[Passa
         before, total = total, total + score
         if score <= 0:
             continue
-        new = (before, total, i, i + 1)
+        low, first, j = before, i, len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][0] >= new[0]:
-                j -= 1
-            if j < 0 or found[j][1] >= new[1]:
+            while j >= 0 and found[j][0] >= low:
+                j = found[j][4]
+            if j < 0 or found[j][1] >= total:
                 break
-            new = (found[j][0], new[1], found[j][2], new[3])
+            low, _, first, _, lower = found[j]
             del found[j:]
-        found.append(new)
-    return [Passage(a, b, high - low) for low, high, a, b in found]
+            j = lower
+        found.append((low, total, first, i + 1, j))
+    return [Passage(a, b, high - low) for low, high, a, b, _ in found]
 
 
 def occurrence(units: np.ndarray) -> np.ndarray:
@@ -193,7 +196,8 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col:
     score = log_odds(F.col("t"), n_toxic) - log_odds(F.col("c"), n_clean)
     spread = F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("c") + prior))
     known = (counted.withColumn("score", score).withColumn("z", F.col("score") / spread)
-             .filter(f"unit = 0 OR z >= {LEAST_Z}").select("unit", "t", "c", "score").toPandas())
+             .filter(f"unit = 0 OR z >= {LEAST_Z} AND t * {n_clean} >= {LEAST_RATIO} * c * {n_toxic}")
+             .select("unit", "t", "c", "score").toPandas())
     total, known = known[known.unit == 0], known[known.unit != 0]
     words_toxic, words_clean = (max(int(total[x].sum()), 1) for x in ("t", "c"))
     rest = np.log((1 - min(0.5, known.t.sum() / words_toxic)) / (1 - min(0.4, known.c.sum() / words_clean)))

@@ -1,5 +1,6 @@
 """Language and toxicity on small made-up rows and on held-out documents."""
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -86,6 +87,21 @@ def test_passages_equal_their_definition(pattern):
     assert all(p.score == sum(scores[p.first:p.last]) for p in found)
 
 
+def test_many_passages_take_linear_time():
+    began = time.process_time()
+    assert len(best_passages(list(range(0, 900_000, 3)), [1.0] * 300_000, -5.0)) == 300_000
+    assert time.process_time() - began < 10
+
+
+def test_chance_words_stay_unknown_with_many_labels(spark):
+    r = np.random.default_rng(3)
+    words = ["".join(r.choice(list("abcdefghijklmnop"), 7)) for _ in range(3000)]
+    texts = [" ".join(r.choice(words, 60)) + (" nastyword" if i % 4 == 0 else "") for i in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scorer = fit_scorer(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    assert len(scorer.units) == 6  # the word and its five beginnings
+
+
 def test_toxicity_of_odd_texts(spark):
     clean = [f"a quiet text about place {i} and its weather today" for i in range(300)]
     toxic = [f"a quiet text about you nastyword{i % 9} and place {i} nastyword today" for i in range(100)]
