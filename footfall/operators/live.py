@@ -35,27 +35,32 @@ def access_events(records: DataFrame) -> DataFrame:
             .withColumn("line", F.col("value")))
 
 
-def drop_late(events: DataFrame, lateness_seconds: int = 1200, arrival: str = "arrived_at") -> DataFrame:
+def drop_late(events: DataFrame, lateness_seconds: int = 1200, arrival: str = "arrived_at",
+              newest_before: int | None = None) -> DataFrame:
     """Drop events over `lateness_seconds` older than the newest event of earlier-arriving records.
 
-    The running maximum over arrival order is split in two: within each second of
-    arrival a window finds the maximum of strictly earlier arrivals, and a small table
-    of per-second maxima gives the maximum of all earlier seconds. No window spans the
-    whole stream.
+    The running maximum over arrival order is split up: within each second of arrival, over
+    the seconds of each day, and over days. No window spans the whole stream. A stream's later
+    batches pass the newest event of all records before them as `newest_before` (epoch microseconds).
     """
     us = F.unix_micros(F.col(arrival).cast("timestamp"))
     e = events.withColumn("_arr_us", us).withColumn("_arr_s", F.floor(us / 1_000_000))
     w = Window.partitionBy("_arr_s").orderBy("_arr_us").rangeBetween(Window.unboundedPreceding, -1)
     e = e.withColumn("_within", F.max("event_time").over(w))
-    per_second = e.groupBy("_arr_s").agg(F.max("event_time").alias("_sec_max"))
-    prefix = per_second.select(
-        "_arr_s", F.max("_sec_max").over(Window.orderBy("_arr_s").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"))
+    per_second = (e.groupBy("_arr_s").agg(F.max("event_time").alias("_newest"))
+                  .withColumn("_arr_day", F.floor(F.col("_arr_s") / 86_400)))
+
+    def before(*keys: str, order: str):
+        return F.max("_newest").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    days = per_second.groupBy("_arr_day").agg(F.max("_newest").alias("_newest"))
+    prefix = (per_second.select("_arr_s", "_arr_day", before("_arr_day", order="_arr_s").alias("_same_day"))
+              .join(days.select("_arr_day", before(order="_arr_day").alias("_days")), "_arr_day").drop("_arr_day"))
     e = e.join(prefix, "_arr_s", "left")
-    mark = F.greatest("_within", "_before")
+    mark = F.greatest("_within", "_same_day", "_days", F.timestamp_micros(F.lit(newest_before).cast("bigint")))
     late = mark.isNotNull() & ((F.unix_micros("event_time") + lateness_seconds * 1_000_000)
                                < F.unix_micros(mark))
-    return e.filter(~late).drop("_arr_us", "_arr_s", "_within", "_before")
+    return e.filter(~late).drop("_arr_us", "_arr_s", "_within", "_same_day", "_days")
 
 
 def sessionized_events(events: DataFrame, gap_seconds: float = 30) -> DataFrame:
@@ -70,7 +75,8 @@ def closed_sessions(sessioned: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("event_count")))
 
 
-def _tick_end(ts, tick_seconds: int):
+def tick_end(ts, tick_seconds: int):
+    """The end of the tick that holds a time."""
     step = tick_seconds * 1_000_000
     return F.timestamp_micros((F.floor(F.unix_micros(ts) / step) + 1) * step)
 
@@ -85,28 +91,31 @@ def activity_per_tick(events: DataFrame, tick_seconds: int = 10) -> DataFrame:
 
 
 def session_ticks(sessioned: DataFrame, tick_seconds: int = 10) -> DataFrame:
-    """Per session and tick with events: the tick end, the session's first event, its last
-    event before the tick end and its events so far.
+    """Per session and tick with events: the tick end, its `n` events, the session's first
+    event, its last event before the tick end and its events so far.
 
     Events are aggregated per (session, tick) first, so the running window runs over at
     most one row per tick of a session, however many events it has.
     """
-    per_tick = (sessioned.groupBy("ip", "session_id", _tick_end(F.col("event_time"), tick_seconds).alias("tick_end"))
+    per_tick = (sessioned.groupBy("ip", "session_id", tick_end(F.col("event_time"), tick_seconds).alias("tick_end"))
                 .agg(F.min("session_start").alias("session_start"), F.max("event_time").alias("session_end"),
                      F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("session_id").orderBy("tick_end")
     return (per_tick
             .withColumn("event_count", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("next_tick", F.lead("tick_end").over(w))
-            .drop("n"))
+            .withColumn("next_tick", F.lead("tick_end").over(w)))
 
 
 def session_state_by_tick(sessioned: DataFrame, tick_seconds: int = 10) -> DataFrame:
     """Per address and tick with events: its latest session's start, end, count so far and newness."""
-    t = session_ticks(sessioned, tick_seconds)
+    return session_states(session_ticks(sessioned, tick_seconds), tick_seconds)
+
+
+def session_states(ticks: DataFrame, tick_seconds: int = 10) -> DataFrame:
+    """The rows of `session_state_by_tick` from those of `session_ticks`."""
     tick = F.expr(f"INTERVAL {tick_seconds} SECONDS")
-    return t.select("ip", "tick_end", "session_start", "session_end", "event_count",
-                    (F.col("session_start") >= F.col("tick_end") - tick).alias("is_new"))
+    return ticks.select("ip", "tick_end", "session_start", "session_end", "event_count",
+                        (F.col("session_start") >= F.col("tick_end") - tick).alias("is_new"))
 
 
 def active_by_tick(ticks: DataFrame, tick_seconds: int = 10, gap_seconds: float = 30) -> DataFrame:
@@ -127,13 +136,19 @@ def active_by_tick(ticks: DataFrame, tick_seconds: int = 10, gap_seconds: float
             .withColumn("tick_end", F.timestamp_micros("_t")).drop("_t", "next_tick"))
 
 
-def tick_metrics(sessioned: DataFrame, tick_seconds: int = 10, gap_seconds: float = 30,
-                 ten_minutes_ms: int = 600_000) -> DataFrame:
+def tick_metrics(sessioned: DataFrame, tick_seconds: int = 10, gap_seconds: float = 30) -> DataFrame:
     """The nine session metrics per tick, from the first tick with an event to the tick at
     which the last session stops being active. Missing sums are 0.
     """
+    return metrics_of_ticks(session_ticks(sessioned, tick_seconds), tick_seconds, gap_seconds)
+
+
+def metrics_of_ticks(ticks: DataFrame, tick_seconds: int = 10, gap_seconds: float = 30,
+                     after: int | None = None, until: int | None = None,
+                     ten_minutes_ms: int = 600_000) -> DataFrame:
+    """The metrics of `tick_metrics` from rows of `session_ticks`, for ticks after `after` up to `until` (epoch microseconds)."""
     tick = F.expr(f"INTERVAL {tick_seconds} SECONDS")
-    active = active_by_tick(session_ticks(sessioned, tick_seconds), tick_seconds, gap_seconds)
+    active = active_by_tick(ticks, tick_seconds, gap_seconds)
     dur = ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1000).cast("bigint")
     zero = F.lit(0).cast("bigint")
     per_tick_active = active.groupBy("tick_end").agg(
@@ -146,18 +161,23 @@ def tick_metrics(sessioned: DataFrame, tick_seconds: int = 10, gap_seconds: floa
         F.sum("event_count").alias("total_session_event_counts"))
     dead = (active.groupBy("session_id").agg((F.max("tick_end") + tick).alias("tick_end"))
             .groupBy("tick_end").agg(F.count(F.lit(1)).alias("dead_session_counts")))
-    events = (sessioned.groupBy(_tick_end(F.col("event_time"), tick_seconds).alias("tick_end"))
-              .agg(F.count(F.lit(1)).alias("event_counts")))
+    events = ticks.groupBy("tick_end").agg(F.sum("n").alias("event_counts"))
 
     def widen(df: DataFrame) -> DataFrame:
         return df.select("tick_end", *[F.col(c).cast("bigint").alias(c) if c in df.columns else zero.alias(c)
                                        for c in METRIC_COLUMNS])
 
     parts = widen(per_tick_active).unionByName(widen(dead)).unionByName(widen(events))
+    low, high = F.min("tick_end"), F.max("tick_end")
+    if after is not None:
+        after_time = F.timestamp_micros(F.lit(after))
+        parts, low = parts.filter(F.col("tick_end") > after_time), after_time + tick
+    if until is not None:
+        high = F.timestamp_micros(F.lit(until))
+        parts = parts.filter(F.col("tick_end") <= high)
     summed = parts.groupBy("tick_end").agg(*[F.sum(c).alias(c) for c in METRIC_COLUMNS])
-    step = F.expr(f"INTERVAL {tick_seconds} SECONDS")
-    bounds = parts.agg(F.min("tick_end").alias("lo"), F.max("tick_end").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", step)).alias("tick_end"))
+    bounds = parts.agg(low.alias("lo"), high.alias("hi")).filter("lo <= hi")
+    spine = bounds.select(F.explode(F.sequence("lo", "hi", tick)).alias("tick_end"))
     return (spine.join(summed, "tick_end", "left")
             .select("tick_end", *[F.coalesce(F.col(c), zero).alias(c) for c in METRIC_COLUMNS]))
 

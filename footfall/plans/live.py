@@ -1,8 +1,6 @@
-"""Live-session jobs over the access-log topics, answered on event time.
+"""Live-session jobs over a finished access log, answered on event time.
 
-The streaming job (`footfall.streaming.live_sessions`) runs the same operators per
-micro-batch over everything it has read; these batch entry points give the answers
-the stream converges to.
+The streaming job (`footfall.streaming.live_sessions`) comes to the same answers batch by batch.
 """
 
 from __future__ import annotations
@@ -83,7 +81,7 @@ def metric_history(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def tagged_session_events(spark: SparkSession, base: str) -> DataFrame:
-    """Every kept event with its address and session start; the text lines are written out too."""
+    """Every kept event with its address and session start. The log has ended, so every start is final."""
     tagged = L.tagged_lines(sessioned(spark, base))
     path = run_folder(spark, "tagged_events")
     tagged.select("text").write.mode("overwrite").text(path)

@@ -104,16 +104,20 @@ def publish_day(staged: DataFrame, path: str, day_cols: dict[str, int]) -> None:
     day.drop(*day_cols).write.mode("overwrite").parquet(folder)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at `path`, without hidden ones; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return [name for name in found if not name.startswith(("_", "."))]
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at `path`, or None if nothing has been written there yet.
 
     Any other failure to read it is raised, so that no caller takes it for an empty table.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder) or all(f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(folder)):
-        return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if names_in(spark, path) else None
 
 
 def compact(spark: SparkSession, src: str, dst: str, n: int = 2, file_format: str = "parquet") -> DataFrame:
