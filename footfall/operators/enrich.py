@@ -9,7 +9,9 @@ join on a 65,536-address bucket so the range lookup is a hash join, not a nested
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import sunday_week, weekday_name
@@ -223,8 +225,8 @@ def geo_dimension(geo_files: DataFrame) -> tuple[DataFrame, DataFrame]:
         blank_empty(F.get("_f", 2)).alias("region_name"),
     ).filter(F.col("country").isNotNull() & F.col("region_code").isNotNull())
     regions = regions.groupBy("country", "region_code").agg(F.min_by("region_name", "line_no").alias("region_name"))
-    dim = (ranges.join(F.broadcast(locs), "location_id", "left")
-           .join(F.broadcast(regions), ["country", "region_code"], "left")
+    dim = (ranges.join(locs, "location_id", "left")
+           .join(regions, ["country", "region_code"], "left")
            .select("start_ip", "end_ip", "location_id", "country", "region_code", "region_name",
                    "city", "postal_code", "latitude", "longitude"))
     return dim, rejects
@@ -242,8 +244,7 @@ def with_geo(hits: DataFrame, ranges: DataFrame, ip: str = "client_ip") -> DataF
 
     Each range is listed under every 65,536-address bucket it spans, at most the number
     of ranges plus 65,536 rows for disjoint ranges, so the lookup is an equi-join on the
-    bucket plus a BETWEEN filter. The bucketed range table is broadcast: its size is
-    bounded by the address space, not by the data.
+    bucket plus a BETWEEN filter.
     """
     bucketed = ranges.select(
         F.explode(F.sequence(F.shiftright("start_ip", BUCKET_BITS), F.shiftright("end_ip", BUCKET_BITS))).alias("_b"),
@@ -251,40 +252,31 @@ def with_geo(hits: DataFrame, ranges: DataFrame, ip: str = "client_ip") -> DataF
     h = hits.withColumn("ip_number", ipv4_number(F.col(ip))).withColumn("_b", F.shiftright("ip_number", BUCKET_BITS))
     cond = ((h["_b"] == bucketed["_b"]) & (h["ip_number"] >= bucketed["start_ip"])
             & (h["ip_number"] <= bucketed["end_ip"]))
-    return (h.join(F.broadcast(bucketed), cond, "left")
+    return (h.join(bucketed, cond, "left")
             .drop(bucketed["_b"]).drop(h["_b"]).drop("start_ip", "end_ip"))
 
 
 # ---------------------------------------------------------------- devices
 
-# Device rules: (pattern on the agent, browser family, device brand, is mobile), first match wins.
-DEVICE_RULES = [
-    (r"iPhone|iPod", "Mobile Safari", "Apple", True),
-    (r"iPad", "Mobile Safari", "Apple", True),
-    (r"Android.*Pixel", "Chrome Mobile", "Google", True),
-    (r"Android.*SM-|Samsung", "Samsung Internet", "Samsung", True),
-    (r"Android", "Android Browser", "Generic Android", True),
-    (r"Edg/", "Edge", None, False),
-    (r"Chrome/", "Chrome", None, False),
-    (r"Firefox/", "Firefox", None, False),
-    (r"MSIE |Trident/", "IE", None, False),
-    (r"Macintosh.*Safari/", "Safari", "Apple", False),
-    (r"bot|crawler|spider", "Robot", None, False),
-]
-
+def with_device(hits: DataFrame, rules: DataFrame, agent: str = "user_agent") -> DataFrame:
+    """Browser family and detail (with its version), device brand and mobile flag of each agent.
 
-def with_device(hits: DataFrame, agent: str = "user_agent", rules=DEVICE_RULES) -> DataFrame:
-    """Browser family and detail, device brand and mobile flag from an ordered rule list."""
-    a = F.col(agent)
-    family = brand = mobile = None
-    for pattern, fam, br, mob in rules:
-        cond = a.rlike(pattern)
-        family = F.when(cond, F.lit(fam)) if family is None else family.when(cond, F.lit(fam))
-        brand = F.when(cond, F.lit(br).cast("string")) if brand is None else brand.when(cond, F.lit(br).cast("string"))
-        mobile = F.when(cond, F.lit(mob)) if mobile is None else mobile.when(cond, F.lit(mob))
-    detail = F.regexp_extract(a, r"(Edg|Chrome|Firefox|Version|MSIE)[/ ]([0-9.]+)", 2)
-    return (hits.withColumn("browser_brief", F.when(~is_blank(a), family))
-            .withColumn("browser_detail", F.when(~is_blank(a) & (detail != ""),
-                                                 F.concat_ws(" ", family, detail)))
-            .withColumn("device_brand", F.when(~is_blank(a), brand))
-            .withColumn("is_mobile", F.coalesce(F.when(~is_blank(a), mobile), F.lit(False))))
+    Each comes from the matching rule of the lowest priority that says something about it; a
+    rule's first group, if any, is the browser's version. Agents without a match are not mobile.
+    """
+    a = F.when(~is_blank(F.col(agent)), F.col(agent))
+    own = rules.orderBy("priority").collect()  # a fixed table of some fifteen rules
+
+    def first(column: str, value: Callable[[Row], Column]) -> Column:
+        said = [F.when(a.rlike(r["pattern"]), value(r)) for r in own if r[column] is not None]
+        return F.coalesce(*said) if said else F.lit(None)
+
+    def detail(r: Row) -> Column:
+        # The added empty group is the first one of a pattern that has none.
+        version = F.regexp_extract(a, r["pattern"] + "()", 1)
+        return F.concat(F.lit(r["browser"]), F.when(version != "", F.concat(F.lit(" "), version)).otherwise(""))
+
+    return (hits.withColumn("browser_brief", first("browser", lambda r: F.lit(r["browser"])).cast("string"))
+            .withColumn("browser_detail", first("browser", detail).cast("string"))
+            .withColumn("device_brand", first("brand", lambda r: F.lit(r["brand"])).cast("string"))
+            .withColumn("is_mobile", F.coalesce(first("is_mobile", lambda r: F.lit(r["is_mobile"])), F.lit(False))))

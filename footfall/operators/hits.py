@@ -196,11 +196,15 @@ def events(valid: DataFrame) -> DataFrame:
     )
 
 
+def clamped(number: Column, low: int, high: int) -> Column:
+    """The number, or the bound that it is beyond; null stays null."""
+    return F.when(number.isNotNull(), F.least(F.greatest(number, F.lit(low)), F.lit(high)))
+
+
 def clicks(valid: DataFrame) -> DataFrame:
     """Mouse-click hits: click position as given and link geometry clamped to its box."""
     mc = valid.filter(F.col("command") == "mc")
-    link_x = F.least(F.greatest(int_param("lx", 0), F.lit(-10000)), F.lit(10000))
-    link_y = F.least(F.greatest(int_param("ly", 0), F.lit(0)), F.lit(100000))
+    link_x, link_y = clamped(int_param("lx", 0), -10000, 10000), clamped(int_param("ly", 0), 0, 100000)
     return mc.select(
         *HIT_KEYS, *carried(mc), "log_file", "line",
         param("gsmcurl").alias("click_url"), param("gsorurl").alias("original_url"),

@@ -98,7 +98,7 @@ def heartbeat_facts(sessionized: DataFrame) -> DataFrame:
 
 
 def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: DataFrame,
-                geo: DataFrame) -> dict[str, DataFrame]:
+                geo: DataFrame, device_rules: DataFrame) -> dict[str, DataFrame]:
     """The five daily fact tables from sessionized hits: session, pageview, mouseclick, heartbeat, conversion.
 
     Every table carries year, month and day of its session's start: a session belongs
@@ -155,7 +155,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
                 .join(visits.select("session_id", "user_visit_number", "is_new_visitor", "days_since_last_visit"),
                       "session_id", "left"))
     sessions = E.with_calendar(sessions, "_start")
-    sessions = E.with_device(sessions.withColumn("user_agent", F.col("_first.user_agent")))
+    sessions = E.with_device(sessions.withColumn("user_agent", F.col("_first.user_agent")), device_rules)
     zero = F.lit(0)
     session = sessions.select(
         F.col("_first.tracker_version").alias("tracker_version"),
@@ -225,7 +225,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
         F.col("position").alias("access_order"), F.col("next_server_time").isNull().alias("is_exit_page"),
         "is_refresh", F.date_format("server_time", TEXT_TIME).alias("page_view_server_time"),
         F.col("running_views").alias("page_view_depth"),
-        F.coalesce("loading_duration", zero).cast("int").alias("loading_duration"),
+        F.col("loading_duration").cast("int").alias("loading_duration"),  # null: no heartbeat told it
         (F.unix_timestamp(stay_until) - F.unix_timestamp("server_time")).cast("int").alias("page_duration"),
         "goals", F.col("session_id").alias("server_session_id")))
 

@@ -72,8 +72,8 @@ SELECT page_view_id, user_id,
   CASE WHEN regexp_full_match(cx, '[+-]?[0-9]+') THEN TRY_CAST(cx AS INTEGER) END AS click_x,
   CASE WHEN regexp_full_match(cy, '[+-]?[0-9]+') THEN TRY_CAST(cy AS INTEGER) END AS click_y,
   CASE WHEN re IS NULL THEN 0 WHEN regexp_full_match(re, '[+-]?[0-9]+') THEN TRY_CAST(re AS INTEGER) END AS region,
-  least(greatest(CASE WHEN lx IS NULL THEN 0 WHEN regexp_full_match(lx, '[+-]?[0-9]+') THEN TRY_CAST(lx AS INTEGER) END, -10000), 10000) AS link_x,
-  least(greatest(CASE WHEN ly IS NULL THEN 0 WHEN regexp_full_match(ly, '[+-]?[0-9]+') THEN TRY_CAST(ly AS INTEGER) END, 0), 100000) AS link_y,
+  CASE WHEN CASE WHEN lx IS NULL THEN 0 WHEN regexp_full_match(lx, '[+-]?[0-9]+') THEN TRY_CAST(lx AS INTEGER) END IS NOT NULL THEN least(greatest(CASE WHEN lx IS NULL THEN 0 WHEN regexp_full_match(lx, '[+-]?[0-9]+') THEN TRY_CAST(lx AS INTEGER) END, -10000), 10000) END AS link_x,
+  CASE WHEN CASE WHEN ly IS NULL THEN 0 WHEN regexp_full_match(ly, '[+-]?[0-9]+') THEN TRY_CAST(ly AS INTEGER) END IS NOT NULL THEN least(greatest(CASE WHEN ly IS NULL THEN 0 WHEN regexp_full_match(ly, '[+-]?[0-9]+') THEN TRY_CAST(ly AS INTEGER) END, 0), 100000) END AS link_y,
   CASE WHEN lw IS NULL THEN 0 WHEN regexp_full_match(lw, '[+-]?[0-9]+') THEN TRY_CAST(lw AS INTEGER) END AS link_width,
   CASE WHEN lh IS NULL THEN 0 WHEN regexp_full_match(lh, '[+-]?[0-9]+') THEN TRY_CAST(lh AS INTEGER) END AS link_height,
   (link_url IS NOT NULL OR link_text IS NOT NULL) AS is_link_clicked

@@ -8,19 +8,22 @@ visitor and builds the session, page-view, click, heartbeat and conversion facts
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.agents import PLATFORM_FIELDS, platform_struct
 from footfall.functions.urls import URL_FIELDS, add_url_parts
 from footfall.operators import enrich as E
 from footfall.operators import hits as H
+from footfall.operators import reports as R
+from footfall.operators import visitors as V
 from footfall.operators import web_sessions as S
 from footfall.session import use_utc
 from footfall.sources.staging import publish_day as publish_partition
-from footfall.sources.staging import read_if_written, run_folder
+from footfall.sources.staging import names_in, read_if_written, run_folder
 from footfall.sources.tables import read_table
 from footfall.streaming.ingest import user_actions_json
 
@@ -172,7 +175,7 @@ def platform_detection(spark: SparkSession, base: str) -> DataFrame:
 
 def device_detection(spark: SparkSession, base: str) -> DataFrame:
     """Browser family and detail, device brand and mobile flag for each distinct agent."""
-    return E.with_device(all_agents(spark, base)).select(
+    return E.with_device(all_agents(spark, base), read_table(spark, base, "device_rules")).select(
         "user_agent", "browser_brief", "browser_detail", "device_brand", "is_mobile")
 
 
@@ -240,7 +243,8 @@ def visit_history(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
 
 def web_facts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return S.build_facts(sessionized(spark, base), read_table(spark, base, "search_rules"),
-                         read_table(spark, base, "goal_rules"), geo_ranges(spark, base)[0])
+                         read_table(spark, base, "goal_rules"), geo_ranges(spark, base)[0],
+                         read_table(spark, base, "device_rules"))
 
 
 def session_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -313,3 +317,60 @@ def publish_day(spark: SparkSession, base: str, day: str | None = None) -> DataF
             (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
         counts.append(held.agg(F.lit(name).alias("table_name"), F.lit(d).alias("day"), F.count("*").alias("row_count")))
     return reduce(DataFrame.unionByName, counts)
+
+
+# ---------------------------------------------------------------- reports
+
+def site_traffic_report(spark: SparkSession, base: str) -> DataFrame:
+    """From raw logs to daily figures per site."""
+    return R.site_traffic(session_facts(spark, base))
+
+
+def acquisition_report(spark: SparkSession, base: str) -> DataFrame:
+    """From raw logs to visits, bounces and conversions by traffic source, channel and campaign."""
+    return R.acquisition(session_facts(spark, base))
+
+
+def page_report(spark: SparkSession, base: str) -> DataFrame:
+    return R.pages(pageview_facts(spark, base))
+
+
+def page_flow(spark: SparkSession, base: str) -> DataFrame:
+    return R.page_moves(pageview_facts(spark, base))
+
+
+def goal_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every goal rule with the views, visits and visitors that reached it."""
+    path, rules = run_folder(spark, "sessionized"), read_table(spark, base, "goal_rules")
+    sessionized(spark, base).write.parquet(path)
+    hits = spark.read.parquet(path)
+    return R.goals(E.goal_matches(E.with_goals(H.page_views(hits), rules)), hits, rules)
+
+
+def link_click_report(spark: SparkSession, base: str) -> DataFrame:
+    return R.link_clicks(click_hits(spark, base))
+
+
+# ---------------------------------------------------------------- visitors
+
+def _by_run(spark: SparkSession, base: str, run: Column, job: str, register: Callable[[DataFrame, str, int], None]) -> DataFrame | None:
+    """Hand the sessions of each run, in order, to `register`; the table that the last one leaves."""
+    root = run_folder(spark, job)
+    (S.session_keys(sessionized(spark, base, columns=SESSION_KEYS)).withColumn("run", run)
+     .write.partitionBy("run").parquet(f"{root}/sessions"))
+    for k in sorted(int(name.split("=")[1]) for name in names_in(spark, f"{root}/sessions")):
+        register(spark.read.parquet(f"{root}/sessions/run={k}"), f"{root}/visitors", k)
+    return V.stored_table(spark, f"{root}/visitors")
+
+
+def visitor_registry(spark: SparkSession, base: str, days: int = 1) -> DataFrame:
+    """First and latest visit and number of visits of every visitor, from runs over `days` days each."""
+    run = F.floor(F.datediff("session_start", F.lit("1970-01-01")) / days)
+    table = _by_run(spark, base, run, "visitor_registry", V.register_visits)
+    return spark.createDataFrame([], V.REGISTRY_SCHEMA) if table is None else table
+
+
+def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Which share of each week's new visitors comes back later, from runs over one week each."""
+    table = _by_run(spark, base, V.week_number(F.col("session_start")), "visitor_weeks", V.register_weeks)
+    return V.retention(spark.createDataFrame([], V.WEEKS_SCHEMA) if table is None else table)

@@ -329,8 +329,22 @@ def test_rerating_window_is_inclusive(spark):
     assert (r["rerating_viewers"], r["all_viewers"], r["share"]) == (1, 3, 0.33)
 
 
-def test_device_rules_first_match_wins(spark):
-    df = one_col(spark, ["Mozilla/5.0 (iPhone; CPU iPhone OS 17_0) Version/17.0 Mobile Safari", "-",
-                         "Mozilla/5.0 (Windows NT 10.0) Chrome/124.0 Edg/124.0"], "user_agent")
-    got = [(r["browser_brief"], r["device_brand"], r["is_mobile"]) for r in E.with_device(df).collect()]
-    assert got == [("Mobile Safari", "Apple", True), (None, None, False), ("Edge", None, False)]
+def test_first_device_rule_that_says_something_wins(spark):
+    """Rules made up for the test; each says something about some of the attributes."""
+    rules = spark.createDataFrame([(3, "Chrome/([0-9]+)", "Chrome", None, None), (1, "Edg/([0-9]+)", "Edge", None, None),
+                                   (2, "Pixel|iPhone", None, "Phones", True), (4, "iPhone|Windows", "Other", "Later", False)],
+                                  "priority long, pattern string, browser string, brand string, is_mobile boolean")
+    df = one_col(spark, ["Windows Chrome/124.0 Edg/123.0", "Pixel Chrome/9.1", "iPhone", "", "unknown"], "user_agent")
+    got = [tuple(r)[1:] for r in E.with_device(df, rules).collect()]
+    assert got == [("Edge", "Edge 123", "Later", False), ("Chrome", "Chrome 9", "Phones", True),
+                   ("Other", "Other", "Phones", True), (None, None, None, False), (None, None, None, False)]
+    assert [r.is_mobile for r in E.with_device(df, rules.limit(0)).collect()] == [False] * 5
+
+
+def test_clicks_beside_integers_have_no_place(spark):
+    from footfall.operators import hits as H
+    lines = [f"2026-03-02 01:02:03 192.0.2.1 GET /t.gif gsver=1&gscmd=mc&site=P-7&gsuid=u&pvid=v&{p} 80 - 192.0.2.2 agent"
+             for p in ("lx=abc&ly=12.5", "lx=-99999&ly=-5", "lx=20000&ly=7", "re=1")]
+    df = spark.createDataFrame([("a/20260302.log", x) for x in lines], "log_file string, line string")
+    got = H.clicks(H.valid_hits(H.decode(df))).select("link_x", "link_y").collect()
+    assert [tuple(r) for r in got] == [(None, None), (-10000, 0), (10000, 7), (0, 0)]
