@@ -18,6 +18,7 @@ from footfall.operators import enrich as E
 from footfall.operators import hits as H
 from footfall.operators.ordering import next_values, positions
 from footfall.operators.sessionize import sessionize
+from footfall.sources.staging import stored
 
 VISITOR = ["profile_id", "user_id"]
 HIT_ORDER = ["server_time", "page_view_id", "line"]
@@ -104,18 +105,17 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
     Every table carries year, month and day of its session's start: a session belongs
     to the day it starts. All but the heartbeats carry every column of their session.
     """
-    sess_hits = sessionized.checkpoint()
+    sess_hits = stored(sessionized, "sessionized_hits")
     visits = visit_history(session_keys(sess_hits))
 
     pv = H.page_views(sess_hits)
     pv = E.with_referrer(E.with_campaign(pv), search_rules)
     pv = E.with_traffic_source(pv)
-    # Every fact branch reads the enriched views; they are checkpointed so the URL parsing,
-    # rule matching and refresh windows run once.
-    pv = E.with_goals(E.flag_refreshes(pv).drop("params"), goal_rules).checkpoint()
+    # Every fact branch reads the enriched views; they are stored so the URL parsing, rule
+    # matching and refresh windows run once.
+    pv = stored(E.with_goals(E.flag_refreshes(pv).drop("params"), goal_rules), "enriched_views")
     matches = E.goal_matches(pv)
     ev = H.events(sess_hits)
-    mc = H.clicks(sess_hits)
     hb = H.heartbeats(sess_hits)
 
     pos = F.struct(*[F.col(c) for c in HIT_ORDER])
@@ -140,20 +140,16 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
     ev_stats = ev.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_distinct(F.struct("category", "action", "label")).alias("event_distinct_count"))
-    mc_stats = mc.groupBy("session_id").agg(F.count(F.lit(1)).alias("mouse_click_count"))
     base = sess_hits.groupBy("session_id").agg(
         F.min_by(F.struct("tracker_version", *VISITOR, "client_ip", "user_agent"), pos).alias("_first"),
-        F.min("server_time").alias("_start"), F.max("server_time").alias("_end"))
-
-    geo_first = E.with_geo(base.select("session_id", F.col("_first.client_ip").alias("client_ip")), geo)
+        F.min("server_time").alias("_start"), F.max("server_time").alias("_end"),
+        F.count_if(F.col("command") == "mc").alias("mouse_click_count"))
 
     sessions = (base.join(landing, "session_id", "left").join(second, "session_id", "left")
                 .join(goal_stats, "session_id", "left").join(ev_stats, "session_id", "left")
-                .join(mc_stats, "session_id", "left")
-                .join(geo_first.select("session_id", "country", "region_name", "city", "latitude", "longitude"),
-                      "session_id", "left")
                 .join(visits.select("session_id", "user_visit_number", "is_new_visitor", "days_since_last_visit"),
                       "session_id", "left"))
+    sessions = E.with_geo(sessions.withColumn("client_ip", F.col("_first.client_ip")), geo)
     sessions = E.with_calendar(sessions, "_start")
     sessions = E.with_device(sessions.withColumn("user_agent", F.col("_first.user_agent")), device_rules)
     zero = F.lit(0)
@@ -206,7 +202,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
         F.coalesce("mouse_click_count", zero).cast("int").alias("mouse_click_count"),
         F.year("_start").alias("year"), F.month("_start").alias("month"), F.dayofmonth("_start").alias("day"),
     )
-    session = session.checkpoint()  # the other tables carry its columns
+    session = stored(session, "session_facts")  # the other tables carry its columns
 
     def with_session(rows: DataFrame) -> DataFrame:
         return rows.join(session.drop("tracker_version", *VISITOR), "server_session_id")
@@ -229,7 +225,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
         (F.unix_timestamp(stay_until) - F.unix_timestamp("server_time")).cast("int").alias("page_duration"),
         "goals", F.col("session_id").alias("server_session_id")))
 
-    mc = add_url_parts(add_url_parts(mc, "click_url", "_click"), "link_url", "_link")
+    mc = add_url_parts(add_url_parts(H.clicks(sess_hits), "click_url", "_click"), "link_url", "_link")
     mouseclick = with_session(mc.select(
         "tracker_version", "profile_id", "user_id", "page_view_id",
         F.col("click_url").alias("click_page_url"), F.col("original_url").alias("click_page_original_url"),

@@ -23,6 +23,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/footfall/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """`df` written once as Parquet in a folder of its own; each use then reads only its columns."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite",
                partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as a Parquet catalog table stored at `path`, replacing or appending.
