@@ -24,7 +24,7 @@ from footfall.operators import web_sessions as S
 from footfall.session import use_utc
 from footfall.sources.staging import publish_day as publish_partition
 from footfall.sources.staging import names_in, read_if_written, run_folder
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, spread_if_small
 from footfall.streaming.ingest import user_actions_json
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -33,8 +33,8 @@ SESSION_GAP_SECONDS = 30 * 60
 # ---------------------------------------------------------------- shared steps
 
 def tracker_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Raw tracker lines."""
-    return read_table(use_utc(spark), base, "tracker_lines").select("log_file", "line")
+    """Raw tracker lines. Splitting and decoding them is most of the work of many jobs."""
+    return spread_if_small(read_table(use_utc(spark), base, "tracker_lines").select("log_file", "line"))
 
 
 def decoded_hits(spark: SparkSession, base: str) -> DataFrame:
