@@ -146,3 +146,13 @@ def rerating_share(history: DataFrame, viewers: DataFrame, as_of: dt.date | str,
     return counts.select(
         "rerating_viewers", "all_viewers",
         ratio_half_up(F.col("rerating_viewers"), F.col("all_viewers"), 2).alias("share"))
+
+
+def genre_audience(fact: DataFrame, films: DataFrame, viewers: DataFrame) -> DataFrame:
+    """How viewers of each gender and occupation rate each genre; a film counts once for each of its genres."""
+    rated = (fact.select("film_id", "viewer_id", "rating")
+             .join(films.select("film_id", F.array_distinct("genres").alias("genres")), "film_id")
+             .join(viewers.select("viewer_id", "gender", "occupation"), "viewer_id"))
+    return rated.withColumn("genre", F.explode("genres")).groupBy("genre", "gender", "occupation").agg(
+        F.count(F.lit(1)).alias("rating_count"), F.count_distinct("viewer_id").alias("viewer_count"),
+        F.avg("rating").alias("average_rating"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators import recommend as R
+from footfall.operators.similar import most_similar
 from footfall.session import checkpoint_root, use_utc
-from footfall.sources.staging import run_folder
+from footfall.sources.staging import run_folder, stored
 from footfall.sources import delimited as D
 from footfall.sources.tables import file_lines, read_table
 
@@ -146,6 +147,16 @@ def implicit_model_factors(spark: SparkSession, base: str) -> DataFrame:
     return users.unionByName(items)
 
 
+def similar_artists(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k artists most similar to each named artist, by the implicit model's factors."""
+    names = artist_names_load(spark, base).groupBy(F.col("artist_id").cast("bigint").alias("artist_id")).agg(F.min("name").alias("name"))
+    artists = (implicit_model_factors(spark, base).filter("side = 'item'")
+               .join(names.select(F.col("artist_id").alias("id")), "id", "left_semi"))
+    found = most_similar(stored(artists, "artist_factors"), k)
+    return found.join(names, F.col("similar_id") == F.col("artist_id")).select(
+        F.col("id").alias("artist_id"), "rank", "similar_id", F.col("name").alias("similar_name"), "similarity")
+
+
 def chosen_users(plays: DataFrame, n: int = 3) -> DataFrame:
     """The n users with the most play lines, ties to the smaller id (a top-n report)."""
     return (plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("_lines"))

@@ -162,6 +162,12 @@ def film_average_rating(spark: SparkSession, base: str) -> DataFrame:
     return W.average_rating(W.latest_ratings(ratings(spark, base)))
 
 
+def genre_audience_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings of each genre by the gender and occupation of those who rate it."""
+    return W.genre_audience(W.latest_ratings(ratings(spark, base)), film_dimension_frame(spark, base),
+                            viewer_dimension_frame(spark, base))
+
+
 def rising_films(spark: SparkSession, base: str, as_of: str = "2026-03-25", baseline: str = "all") -> DataFrame:
     """Films whose best rating this ISO week beats their best before it."""
     return W.rising_films(ratings(spark, base), as_of, baseline)
