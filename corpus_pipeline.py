@@ -8,6 +8,8 @@ storage and read again, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,26 @@ from footfall.llm import language, line_dedup, near_copies, packing, secrets
 from footfall.sources.staging import run_folder
 from footfall.sources.tables import read_table
 
+USED = ("doc_id", "text", "lang", "n_chars")
+
+
+def changed(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` after a change to columns in `USED`; the others can't clash with those that the change adds."""
+    names = {c: c if c in USED else f"_{i}_of_documents" for i, c in enumerate(docs.columns)}
+    return change(docs.withColumnsRenamed(names)).select(*(F.col(new).alias(old) for old, new in names.items()))
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; a missing `lang` is filled in."""
-    named = language.name_languages(docs, language.fit_languages(docs, F.col("lang")))
-    return named.filter("NOT rejected").withColumn("lang", F.coalesce("lang", "language")).select(docs.columns)
+    model = language.fit_languages(docs, F.col("lang"))
+    return changed(docs, lambda d: language.name_languages(d, model).filter("NOT rejected")
+                   .withColumn("lang", F.coalesce("lang", "language")))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines of earlier ones; those with no word left go."""
-    deduped = line_dedup.dedup_lines(docs)
-    return (deduped.filter(r"n_dropped = 0 OR text RLIKE '[\\p{L}\\p{N}]'")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    return changed(docs, lambda d: line_dedup.dedup_lines(d).filter(r"n_dropped = 0 OR text RLIKE '[\\p{L}\\p{N}]'")
+                   .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +46,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the secrets in them masked."""
-    masked = secrets.mask_secrets(docs, secrets.fit_field(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    field = secrets.fit_field(docs)
+    return changed(docs, lambda d: secrets.mask_secrets(d, field)
+                   .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
