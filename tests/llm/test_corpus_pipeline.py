@@ -33,6 +33,15 @@ def test_what_each_stage_does(spark, tmp_path):
     assert {r.doc_id for r in found[4].collect()} == kept[3].keys()
 
 
+def test_own_columns_survive_all_stages(spark, tmp_path):
+    own = ["language", "language_score", "rejected", "n_lines", "n_dropped", "secrets", "links", "kept"]
+    rows = [(i, " ".join(f"w{i}x{j}a" for j in range(60)), "en", None, 0, *(f"{c}{i}" for c in own)) for i in range(20)]
+    docs = spark.createDataFrame(rows, COLUMNS + "".join(f", {c} string" for c in own))
+    for df in stages(spark, docs, tmp_path)[:4]:
+        assert df.columns == docs.columns and df.count() == 20
+        assert all(r[c] == f"{c}{r.doc_id}" for r in df.collect() for c in own)
+
+
 def test_no_documents(spark, tmp_path):
     assert all(df.count() == 0 for df in stages(spark, spark.createDataFrame([], COLUMNS), tmp_path))
 
