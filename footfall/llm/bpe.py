@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding that encodes text shared by documents once.
 
 Each text is cut into chunks where a rolling hash of its last bytes hits a fixed value, so
-that equal passages give equal chunks wherever they stand. A chunk's encoding is kept and
-used again by every document of the task. At a join of two chunks the tokens may differ
-from those of the whole text, so the stretch around it is encoded anew, as far as the
-nearest places on both sides where the tokenizer always splits (a blank after a visible
-character). There both encodings agree exactly, and so does the whole.
+that equal passages give equal chunks wherever they stand. The cuts are moved to the nearest
+places where the tokenizer always splits (a blank after a visible character), and the stretch
+between two such places around a cut is a piece of its own. So pieces are encoded apart, and
+their tokens are those of the whole text. A piece's encoding is kept and used again by the
+documents that follow in the same task.
 
 The result equals that of the `tokenizers` library for the same file, without truncation
 and padding and with no special tokens added; strings of special tokens in a text become

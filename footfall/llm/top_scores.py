@@ -9,8 +9,9 @@ row's score is the sum over its parts.
    gives those rows, and no others can be in the result.
 3. Their whole scores are resolved exactly, and the k best stay.
 
-Queries and rows are dealt in blocks of bounded size, and each pair of blocks is one task's
-tile, so nothing is sent whole to any task. Scores are integers throughout.
+Every tile works out whole scores in both passes; the cutoff bounds what tiles send on, not what
+they compute. Queries and rows are dealt in blocks of bounded size, and each pair of blocks is one
+task's tile, so nothing is sent whole to any task. Scores are integers throughout.
 
 Defined results: vectors that are null, empty or hold null or non-finite components, or
 whose length is not the most common one, take no part, as query or as candidate; neither do
