@@ -1,10 +1,11 @@
 """Find licence statements in texts by templates with optional and replaceable parts.
 
-A template is lower-case words. `[...]` holds words that may be missing, and may be nested;
-`<n>` stands for up to n words of any kind, such as a name. Each template is compiled into
-an automaton over word hashes; a place matches if all its mandatory words stand there
-exactly and in order. Automata run only near their longest mandatory word, which keeps the
-scan of other texts to one look-up per word.
+A template is words in order. `[...]` holds words that may be missing, and may be nested; `<n>`
+stands for up to n words of any kind, such as a name; `a|b` stands for either word. Each template
+is compiled into an automaton over word hashes; a place matches if all its mandatory words stand
+there exactly and in order. A licence is known by its whole text, so that one with a changed or
+added term is not taken for it, or by a short notice that names it. Automata run only near a long
+word from the template's beginning, which keeps the scan of other texts to one look-up per word.
 
 Every place counts, except those inside a longer match of the same template. A null or
 empty text has no words and no matches.
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from footfall.llm.license_texts import WHOLE_TEXTS
 from footfall.llm.text_batches import extended_schema, text_slices, with_column, word_hashes, words_of
 
 #: Fixed phrases that name a licence.
@@ -29,10 +31,9 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Wordings of common licences and notices.
-TEMPLATES = {
+#: Notices that name a licence.
+NOTICES = {
     "[released] [licensed] [distributed] under the [terms of the] mit [x11] license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "[licensed under] [the] apache [software] license [version] 2 [0]": "apache-2",
     "gnu lesser general public license <8> version 3": "lgpl-3",
     "gnu lesser general public license <8> version 2": "lgpl-2",
@@ -40,7 +41,6 @@ TEMPLATES = {
     "[licensed under] [the] gnu general public license <8> version 2": "gpl-2",
     "gnu affero general public license <8> version 3": "agpl-3",
     "mozilla public license [version] [v] 2 [0]": "mpl-2",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "[licensed under] [the] [2] [3] [clause] bsd license": "bsd",
     "cc by nc sa [4] [0]": "cc-by-nc-sa",
     "cc by nc nd [4] [0]": "cc-by-nc-nd",
@@ -50,23 +50,29 @@ TEMPLATES = {
     "creative commons attribution sharealike [4] [0]": "cc-by-sa",
     "creative commons attribution [4] [0] international": "cc-by",
     "[creative commons] cc0 [1] [0] [universal]": "cc0",
-    "this is free and unencumbered software released into the public domain": "unlicense",
     "[copyright] <6> all rights reserved": "all-rights-reserved",
 }
 
+TEMPLATES = NOTICES | WHOLE_TEXTS
+
 MATCHES = "array<struct<template:string,label:string,first:int,last:int,share:double>>"
 SLOTS = 1 << 16
+WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+MARKUP = re.compile(rf"\[|\]|<\d+>|{WORD}(?:\|{WORD})*")
+#: The word that calls for a template is the longest of this many mandatory ones from its beginning.
+OPENING = 10
 
 
 @dataclass
 class Automaton:
-    """States 0 to `size`; state i is left by `words[i]` (None: any word) for i + 1, or free of charge by `skips[i]`."""
+    """State i is left for i + 1 by one of `words[i]` (None: any word); `reach[i]` are the states reached from it without a word."""
 
     template: str
     label: str
-    words: list[int | None] = field(default_factory=list)
-    skips: list[set[int]] = field(default_factory=list)
+    words: list[frozenset[int] | None] = field(default_factory=list)
     anchor: int = 0
+    before: tuple[int, int] = (0, 0)  # the fewest and the most words that stand before the anchor
     reach: list[frozenset[int]] = field(default_factory=list)
 
     def longest(self, text: list[int], at: int, end: int) -> int:
@@ -74,7 +80,7 @@ class Automaton:
         states, last = self.reach[0], -1
         while states and at < end:
             states = frozenset().union(*(self.reach[i + 1] for i in states
-                                         if i < len(self.words) and self.words[i] in (None, text[at])))
+                                         if i < len(self.words) and (self.words[i] is None or text[at] in self.words[i])))
             at += 1
             if len(self.words) in states:
                 last = at
@@ -85,8 +91,8 @@ def compiled(template: str, label: str) -> Automaton:
     out = Automaton(template, label)
     opened: list[int] = []
     skips: list[tuple[int, int]] = []
-    plain: list[str] = []
-    for part in re.findall(r"\[|\]|<\d+>|[^\s\[\]<>]+", template):
+    plain: list[tuple[str, int]] = []
+    for part in MARKUP.findall(template.translate(LOWER)):
         if part == "[":
             opened.append(len(out.words))
         elif part == "]":
@@ -96,18 +102,23 @@ def compiled(template: str, label: str) -> Automaton:
                 skips.append((len(out.words), len(out.words) + 1))
                 out.words.append(None)
         else:
-            out.words.append(int(word_hashes([part])[0]))
-            if not opened:
-                plain.append(part)
+            out.words.append(frozenset(word_hashes(part.split("|")).tolist()))
+            if not opened and "|" not in part:
+                plain.append((part, len(out.words) - 1))
     if opened or not plain:
         raise ValueError(f"open bracket or no mandatory word: {template}")
-    out.anchor = int(word_hashes([max(plain, key=len)])[0])
+    word, place = max(plain[:OPENING], key=lambda p: len(p[0]))
+    out.anchor = int(word_hashes([word])[0])
     for i in range(len(out.words) + 1):
         seen, new = {i}, [i]
         while new:
             new = [b for a, b in skips if a in new and b not in seen]
             seen.update(new)
         out.reach.append(frozenset(seen))
+    states, fewest = out.reach[0], 0
+    while place not in states:
+        states, fewest = frozenset().union(*(out.reach[i + 1] for i in states if i < place)), fewest + 1
+    out.before = fewest, place
     return out
 
 
@@ -128,7 +139,7 @@ class Finder:
         for at in anchors:
             for automaton in self.by_anchor.get(text[at], ()):
                 own = starts.setdefault(automaton.template, (automaton, set()))[1]
-                own.update(range(max(0, at - len(automaton.words)), at + 1))
+                own.update(range(max(0, at - automaton.before[1]), at - automaton.before[0] + 1))
         found = []
         for automaton, own in starts.values():
             longest = -1

@@ -1,5 +1,8 @@
 import re
 
+import pytest
+
+from footfall.llm import license_texts as L
 from footfall.llm.licenses import PHRASES, TEMPLATES, compiled, find_licenses
 from footfall.llm.queries import license_statements
 
@@ -59,3 +62,38 @@ def test_automata_accept_what_a_pattern_accepts():
 def test_empty_table_and_clashing_columns(spark):
     assert labels_of(spark, []) == {}
     assert labels_of(spark, [(1, "a b", "x")], "doc_id long, text string, licenses string") == {1: (2, [])}
+
+
+def whole_text(template):
+    """A licence as its template has it: first alternatives, optional words kept, a made-up name for each gap."""
+    return re.sub(r"<\d+>", "Example Authors", re.sub(r"\|[^\s,.;:()]+", "", template)).replace("[", "").replace("]", "")
+
+
+def whole_labels(spark, texts):
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), L.WHOLE_TEXTS)
+    return [[m.label for m in r.licenses] for r in found.orderBy("doc_id").collect()]
+
+
+def test_whole_licences_are_told_apart(spark):
+    texts = [f"Copyright 2020\n{whole_text(t)}\nEnd" for t in L.WHOLE_TEXTS]
+    assert whole_labels(spark, texts) == [[label] for label in L.WHOLE_TEXTS.values()]
+    assert sorted(whole_labels(spark, ["\n".join(texts)])[0]) == sorted(L.WHOLE_TEXTS.values())
+
+
+def test_any_changed_missing_or_added_term_is_refused(spark):
+    for template, label in L.WHOLE_TEXTS.items():
+        words = whole_text(template.replace("[", " ").replace("]", " ")).split()
+        fixed = [i for i, w in enumerate(words) if w.isalpha() and len(w) > 6 and w not in ("Example", "Authors", "including")]
+        some = fixed[::max(1, len(fixed) // 10)]
+        changed = [" ".join(words[:i] + new + words[i + 1:]) for i in some for new in ([], ["research"])]
+        assert whole_labels(spark, changed) == [[]] * len(changed), label
+
+
+@pytest.mark.parametrize("licence, before, term", [
+    (L.MIT, "THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil."),
+    (L.BSD_CONDITIONS + L.BSD_DISCLAIMER, "are permitted provided", "for research purposes only"),
+])
+def test_restricted_licence_is_not_the_free_one(spark, licence, before, term):
+    text = whole_text(licence)
+    assert before in text
+    assert whole_labels(spark, [text, text.replace(before, f"{term} {before}")])[1] == []
