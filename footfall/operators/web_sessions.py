@@ -9,7 +9,7 @@ skew-balanced helpers of `footfall.operators.ordering`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import is_blank
@@ -72,20 +72,31 @@ def carry_visits(sessions: DataFrame, visitors: DataFrame, run: int) -> tuple[Da
     also keeps its values from before its last run, so repeating that run changes nothing.
     """
     again = F.col("run").eqNullSafe(F.lit(run))
-    before = visitors.select(*VISITOR, F.when(again, F.col("visits_before")).otherwise(F.col("visits")).alias("_visits"),
-                             F.when(again, F.col("last_before")).otherwise(F.col("last_session_start")).alias("_last"))
-    w = Window.partitionBy(*VISITOR).orderBy("session_start", "session_id")
-    numbered = (sessions.join(before, VISITOR, "left")
-                .withColumn("user_visit_number", (F.coalesce("_visits", F.lit(0)) + F.row_number().over(w)).cast("int"))
-                .withColumn("is_new_visitor", F.col("user_visit_number") == 1)
-                .withColumn("days_since_last_visit", F.coalesce(
-                    F.datediff("session_start", F.coalesce(F.lag("session_start").over(w), "_last")), F.lit(0))))
-    latest = numbered.groupBy(*VISITOR).agg(
-        F.max("user_visit_number").alias("visits"), F.max("session_start").alias("last_session_start"),
-        F.lit(run).cast("long").alias("run"), F.max("_visits").alias("visits_before"), F.max("_last").alias("last_before"))
+    before = visitors.select(*VISITOR, F.when(again, F.col("visits_before")).otherwise(F.col("visits")).alias("visit_count"),
+                             F.when(again, F.col("last_before")).otherwise(F.col("last_session_start")).alias("last_session_start"))
+    numbered = later_visits(sessions, before)
+    latest = (numbered.groupBy(*VISITOR).agg(F.max("user_visit_number").alias("visits"), F.max("session_start").alias("latest"))
+              .join(before, VISITOR, "left")
+              .select(*VISITOR, "visits", F.col("latest").alias("last_session_start"), F.lit(run).cast("long").alias("run"),
+                      F.col("visit_count").alias("visits_before"), F.col("last_session_start").alias("last_before")))
     merged = visitors.join(latest.select(*VISITOR), VISITOR, "left_anti").unionByName(latest)
-    return numbered.select(*VISITOR, "session_id", "session_start", "user_visit_number", "is_new_visitor",
-                           "days_since_last_visit"), merged
+    return numbered, merged
+
+
+def later_visits(sessions: DataFrame, visitors: DataFrame | None) -> DataFrame:
+    """`visit_history` of sessions that are later than all those counted in `visitors`.
+
+    `visitors` holds `visit_count` and `last_session_start` of earlier visitors; None: there were none.
+    """
+    new = visit_history(sessions)
+    if visitors is None:
+        return new
+    first = F.col("user_visit_number") == 1
+    number = (F.col("user_visit_number") + F.coalesce("visit_count", F.lit(0))).cast("int")
+    return new.join(visitors.select(*VISITOR, "visit_count", "last_session_start"), VISITOR, "left").select(
+        *VISITOR, "session_id", "session_start", number.alias("user_visit_number"), (number == 1).alias("is_new_visitor"),
+        F.when(first, F.coalesce(F.datediff("session_start", "last_session_start"), F.lit(0)))
+        .otherwise(F.col("days_since_last_visit")).alias("days_since_last_visit"))
 
 
 def heartbeat_facts(sessionized: DataFrame) -> DataFrame:
@@ -99,21 +110,27 @@ def heartbeat_facts(sessionized: DataFrame) -> DataFrame:
 
 
 def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: DataFrame,
-                geo: DataFrame, device_rules: DataFrame) -> dict[str, DataFrame]:
+                geo: DataFrame, device_rules: DataFrame, visitors: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five daily fact tables from sessionized hits: session, pageview, mouseclick, heartbeat, conversion.
 
     Every table carries year, month and day of its session's start: a session belongs
     to the day it starts. All but the heartbeats carry every column of their session.
+    `visitors` tells what came before these hits (`footfall.operators.visitors.DAILY`): visits
+    are numbered from there, and a first view may refresh the visitor's last one.
     """
     sess_hits = stored(sessionized, "sessionized_hits")
-    visits = visit_history(session_keys(sess_hits))
+    visits = later_visits(session_keys(sess_hits), visitors)
 
     pv = H.page_views(sess_hits)
     pv = E.with_referrer(E.with_campaign(pv), search_rules)
     pv = E.with_traffic_source(pv)
     # Every fact branch reads the enriched views; they are stored so the URL parsing, rule
     # matching and refresh windows run once.
-    pv = stored(E.with_goals(E.flag_refreshes(pv).drop("params"), goal_rules), "enriched_views")
+    if visitors is not None:
+        before = visitors.filter("last_view IS NOT NULL").select(*VISITOR, "last_view.*")
+        pv = pv.unionByName(before.join(pv.select(*VISITOR).distinct(), VISITOR, "left_semi"), allowMissingColumns=True)
+    pv = E.flag_refreshes(pv).filter("session_id IS NOT NULL").drop("params")
+    pv = stored(E.with_goals(pv, goal_rules), "enriched_views")
     matches = E.goal_matches(pv)
     ev = H.events(sess_hits)
     hb = H.heartbeats(sess_hits)

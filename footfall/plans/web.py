@@ -23,7 +23,7 @@ from footfall.operators import visitors as V
 from footfall.operators import web_sessions as S
 from footfall.session import use_utc
 from footfall.sources.staging import publish_day as publish_partition
-from footfall.sources.staging import names_in, read_if_written, run_folder
+from footfall.sources.staging import names_in, read_if_written, run_folder, stored
 from footfall.sources.tables import read_table, spread_if_small
 from footfall.streaming.ingest import user_actions_json
 
@@ -273,20 +273,86 @@ def heartbeat_facts(spark: SparkSession, base: str) -> DataFrame:
         "page_view_id", "year", "month", "day")
 
 
-def web_daily_sessions(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+def hits_between(spark: SparkSession, base: str, start: dt.datetime | None, end: dt.datetime) -> DataFrame:
+    """Visitor hits of a span of time. Lines begin with their time, so the scan skips files and row groups of other days."""
+    lines = tracker_lines(spark, base).filter(F.col("line") < str(end))
+    if start is not None:
+        lines = lines.filter(F.col("line") >= str(start))
+    return S.visitor_hits(H.valid_hits(H.decode(lines)))
+
+
+def sessions_starting(spark: SparkSession, base: str, start: dt.datetime | None, end: dt.datetime,
+                      gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
+    """All hits of the sessions that start from `start` (None: the first hit) to before `end`.
+
+    Reads the logs of that time and of one gap before it, which shows what goes on from earlier
+    sessions. Then it follows the visitors whose session is still open, over ever longer spans,
+    until all have ended.
+    """
+    gap, span = dt.timedelta(seconds=gap_seconds), dt.timedelta(hours=2)
+    root = run_folder(spark, "sessions_starting")
+    parts = [f"{root}/hits-0"]
+    hits_between(spark, base, start and start - gap, end).write.parquet(parts[0])
+    read_to = end
+    while True:
+        found = S.sessionize_hits(spark.read.parquet(*parts), gap_seconds).filter(F.col("session_start") < F.lit(end))
+        if start is not None:
+            found = found.filter(F.col("session_start") >= F.lit(start))
+        still_open = found.filter(F.col("server_time") > F.lit(read_to - gap)).select(*S.VISITOR).distinct()
+        still_open.write.parquet(f"{root}/open-{len(parts)}")
+        still_open = spark.read.parquet(f"{root}/open-{len(parts)}")
+        if still_open.isEmpty():
+            return found
+        parts.append(f"{root}/hits-{len(parts)}")
+        hits_between(spark, base, read_to, read_to + span).join(still_open, S.VISITOR, "left_semi").write.parquet(parts[-1])
+        read_to, span = read_to + span, span * 2
+
+
+def midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time())
+
+
+def register_visitors(hits: DataFrame, visitors: str, day: dt.date) -> None:
+    V.register_day(S.session_keys(hits), H.page_views(hits), visitors, day.toordinal())
+
+
+def day_facts(spark: SparkSession, base: str, day: dt.date, visitors: str | None = None) -> dict[str, DataFrame]:
+    """The five fact tables of the sessions that start on `day`, from that day's log.
+
+    `visitors` is the folder of the visitor table that the runs of earlier days have left; this run
+    adds its own day, and may be repeated. Without it, the table is first built from all earlier logs.
+    """
+    start, end = midnight(day), midnight(day + dt.timedelta(days=1))
+    if visitors is None:
+        visitors = f"{run_folder(spark, 'daily_visitors')}/visitors"
+        register_visitors(sessions_starting(spark, base, None, start), visitors, day - dt.timedelta(days=1))
+    hits = stored(sessions_starting(spark, base, start, end), "day_hits")
+    facts = S.build_facts(hits, read_table(spark, base, "search_rules"), read_table(spark, base, "goal_rules"),
+                          geo_ranges(spark, base)[0], read_table(spark, base, "device_rules"),
+                          V.stored_table(spark, visitors, before=day.toordinal()))
+    register_visitors(hits, visitors, day)
+    return facts
+
+
+def newest_day(spark: SparkSession, base: str) -> dt.date | None:
+    """The day of the newest visitor hit."""
+    days = tracker_lines(spark, base).select(F.try_to_timestamp(F.substring("line", 1, 10), F.lit("yyyy-MM-dd")).alias("day"))
+    for (day,) in days.filter("day IS NOT NULL").distinct().orderBy(F.desc("day")).collect():  # one row per day
+        if not hits_between(spark, base, day, day + dt.timedelta(days=1)).isEmpty():
+            return day.date()
+    return None
+
+
+def web_daily_sessions(spark: SparkSession, base: str, day: str | None = None, visitors: str | None = None) -> DataFrame:
     """Whole daily job: publish the five fact tables for one day and report rows per table.
 
-    Without `day`, every day present in the data is published.
+    Without `day`, every day present in the data is published in one pass. `visitors`: see `day_facts`.
     """
-    facts = web_facts(spark, base)
+    facts = day_facts(spark, base, dt.date.fromisoformat(day), visitors) if day else web_facts(spark, base)
     root = run_folder(spark, "web")
     counts = []
     for name, df in facts.items():
-        staged = df
-        if day:
-            d = dt.date.fromisoformat(day)
-            staged = df.filter((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-        staged.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{root}/{name}")
+        df.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{root}/{name}")
         counts.append(spark.read.parquet(f"{root}/{name}").groupBy("year", "month", "day")
                       .count().withColumn("table", F.lit(name)))
     out = counts[0]
@@ -295,20 +361,15 @@ def web_daily_sessions(spark: SparkSession, base: str, day: str | None = None) -
     return out.select("table", "year", "month", "day", F.col("count").alias("rows"))
 
 
-def publish_day(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+def publish_day(spark: SparkSession, base: str, day: str | None = None, visitors: str | None = None) -> DataFrame:
     """Replace one day of each of the five fact tables with freshly staged rows.
 
     A session and all its rows belong to the day on which it starts. Without `day`, it is the
     one before the newest hit's. Publishing is repeatable; a day without rows ends empty and
-    other days stay. Returns how many rows each table holds for the day.
+    other days stay. Returns how many rows each table holds for the day. `visitors`: see `day_facts`.
     """
-    facts = web_facts(spark, base)
-    if day is None:
-        newest = facts["session"].agg(F.max(F.to_timestamp("session_server_time")
-                                            + F.make_dt_interval(secs=F.col("session_duration")))).first()[0]
-        d = (newest.date() if newest else dt.date.today()) - dt.timedelta(days=1)
-    else:
-        d = dt.date.fromisoformat(day)
+    d = dt.date.fromisoformat(day) if day else (newest_day(spark, base) or dt.date.today()) - dt.timedelta(days=1)
+    facts = day_facts(spark, base, d, visitors)
     root = run_folder(spark, "published")
     counts = []
     for name, df in facts.items():
