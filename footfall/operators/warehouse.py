@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.text import ratio_half_up
@@ -48,6 +48,22 @@ def latest_viewers(viewer_rows: DataFrame) -> DataFrame:
                           ["last_modified", "zip_code", "occupation", "age", "gender"])
 
 
+def viewer_at_rating(ratings: DataFrame, viewer_rows: DataFrame) -> DataFrame:
+    """Every rating with its viewer's columns as they stood at `rated_at`.
+
+    Each version holds from its `last_modified` to the next one's, the first also before it, so a
+    rating meets one version. Without any version its viewer columns are null.
+    """
+    versions = latest_per_key(viewer_rows.select(*VIEWER_COLUMNS), ["viewer_id", "last_modified"],
+                              ["zip_code", "occupation", "age", "gender"])
+    w = Window.partitionBy("viewer_id").orderBy("last_modified")
+    spans = (versions.withColumn("_from", F.when(F.row_number().over(w) > 1, F.col("last_modified")))
+             .withColumn("_until", F.lead("last_modified").over(w)).withColumnRenamed("viewer_id", "_viewer"))
+    held = (F.col("viewer_id") == F.col("_viewer")) & (F.col("_from").isNull() | (F.col("rated_at") >= F.col("_from"))) \
+        & (F.col("_until").isNull() | (F.col("rated_at") < F.col("_until")))
+    return ratings.join(spans, held, "left").select(*RATING_COLUMNS, "gender", "zip_code", "age", "occupation", "last_modified")
+
+
 def merge_dimension(current: DataFrame, stage: DataFrame, keys: list[str]) -> DataFrame:
     """Type-1 merge: current rows whose key is not staged, plus every staged row whole.
 

@@ -17,10 +17,12 @@ from footfall.operators import warehouse as W
 from footfall.session import use_utc
 from footfall.sources import delimited as D
 from footfall.sources.jdbc import incremental_rows
+from footfall.operators.film_totals import film_trend, import_ratings
 from footfall.sources.staging import (append_by_date, read_history, read_if_written, read_stage, run_folder, save_table,
                                       write_history, write_stage)
 from footfall.sources.tables import file_lines, read_table
 
+TREND_SCHEMA = "film_id int, day date, new_rating_count long, viewer_count long, average_rating double"
 FILM_DIMENSION_SCHEMA = T.StructType([
     T.StructField("film_id", T.IntegerType()),
     T.StructField("title", T.StringType()),
@@ -162,6 +164,24 @@ def film_average_rating(spark: SparkSession, base: str) -> DataFrame:
     return W.average_rating(W.latest_ratings(ratings(spark, base)))
 
 
+def film_rating_trend(spark: SparkSession, base: str, run_bounds: tuple[str, ...] = ("2026-02-01",)) -> DataFrame:
+    """Each film's average rating from day to day, from totals that imports split at `run_bounds` keep up to date."""
+    root = run_folder(spark, "film_totals")
+    edges = [None, *run_bounds, None]
+    for run, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        new = ratings(spark, base)
+        new = new if lo is None else new.filter(F.col("rated_at") >= F.lit(lo).cast("timestamp"))
+        new = new if hi is None else new.filter(F.col("rated_at") < F.lit(hi).cast("timestamp"))
+        import_ratings(new, root, run)
+    trend = film_trend(spark, root)
+    return spark.createDataFrame([], TREND_SCHEMA) if trend is None else trend
+
+
+def rating_viewer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every rating with the viewer's age, occupation and zip code as they stood when it was made."""
+    return W.viewer_at_rating(ratings(spark, base), viewer_rows(spark, base))
+
+
 def genre_audience_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Ratings of each genre by the gender and occupation of those who rate it."""
     return W.genre_audience(W.latest_ratings(ratings(spark, base)), film_dimension_frame(spark, base),
