@@ -392,6 +392,11 @@ def acquisition_report(spark: SparkSession, base: str) -> DataFrame:
     return R.acquisition(session_facts(spark, base))
 
 
+def visit_location_report(spark: SparkSession, base: str) -> DataFrame:
+    """From raw logs to visits, visitors and conversions by place, with subtotals."""
+    return R.locations(session_facts(spark, base))
+
+
 def page_report(spark: SparkSession, base: str) -> DataFrame:
     return R.pages(pageview_facts(spark, base))
 
