@@ -9,13 +9,15 @@ pairs are found more surely still. No pair below the threshold links.
 
 Equal vectors are one class from the start, whatever their number.
 
-Defined results: vectors that are null, empty, zero or hold null or non-finite components,
-or whose length is not the most common one, have no links; so do rows without an id.
+Defined results: vectors that are null, empty, zero or hold null or non-finite components
+have no links; neither do rows without an id. Vectors of different lengths don't link; each
+length has an index of its own, and the indexes are built one after another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,6 @@ SAMPLE = 20_000
 RECALL = 0.999
 PER_CELL = 512
 MOST_CENTROIDS = 2048
-VISITS = (1, 2, 4, 8, 16, 32, 64, 128)
 
 
 def usable(vector: Column) -> Column:
@@ -68,11 +69,12 @@ class MultiIndex:
         away -= (away * some).sum(1, keepdims=True) * some
         away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
         partners = threshold * some + (1 - threshold ** 2) ** 0.5 * away
-        for self.visits in (v for v in VISITS if v < k * k):
+        self.visits = 1
+        while self.visits < k * k:
             a, b = self.cells(some), self.cells(partners)
             if (a[:, :, None] == b[:, None, :]).any((1, 2)).mean() >= recall:
                 return
-        self.visits = min(k * k, VISITS[-1])
+            self.visits = min(2 * self.visits, k * k)
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """The nearest cells of each row in order of distance.
@@ -106,19 +108,28 @@ def near_vector_links(vectors: DataFrame, threshold: float = 0.9, recall: float
     smallest id reachable by such links, and `kept` marks the vector that has it. The index
     is fitted on at most `sample` vectors and holds them all.
     """
-    spark = vectors.sparkSession
     vectors = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     valid = vectors.filter(F.col("id").isNotNull() & usable(F.col("vector")))
-    common = valid.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = common["width"] if common else 0
+    members = [links_of_length(valid, r["width"], r["count"], threshold, recall, sample)
+               for r in valid.groupBy(F.size("vector").alias("width")).count().orderBy("width").collect()]  # one row per length
+    found = reduce(DataFrame.unionByName, members) if members else valid.select("id", F.lit(0).alias("n_links"), F.col("id").alias("component"))
+    found = found.groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
+    return (vectors.select("id").join(found, "id", "left")
+            .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component", "id").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
+
+
+def links_of_length(valid: DataFrame, width: int, total: int, threshold: float, recall: float, sample: int) -> DataFrame:
+    """(id, n_links, component) of the usable vectors that have `width` components; there are `total`."""
+    spark = valid.sparkSession
     path = run_folder(spark, "near_vectors")
-    (valid.filter(F.size("vector") == width).groupBy("vector")
+    valid = valid.filter(F.size("vector") == width)
+    (valid.groupBy("vector")
      .agg(F.min("id").alias("id"), F.count_distinct("id").alias("weight")).write.parquet(f"{path}/classes"))
     classes = spark.read.parquet(f"{path}/classes")
     drawn = classes.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"].combine_chunks()
-    if len(drawn):
-        index = spark.sparkContext.broadcast(
-            MultiIndex(unit(np.asarray(drawn.flatten()), width), common["count"], threshold, recall))
+    index = spark.sparkContext.broadcast(MultiIndex(unit(np.asarray(drawn.flatten()), width), total, threshold, recall))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -134,9 +145,4 @@ def near_vector_links(vectors: DataFrame, threshold: float = 0.9, recall: float
     placed = spark.read.parquet(f"{path}/placed")
     tiles = bucket_tiles(placed).join(placed, "id")
     linked = link_items(classes, tiles, lambda t: compare_vectors(t, threshold, width))
-    members = (valid.join(linked.drop("id", "weight"), "vector")
-               .groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component")))
-    return (vectors.select("id").join(members, "id", "left")
-            .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
+    return valid.join(linked.drop("id", "weight"), "vector").select("id", "n_links", "component")

@@ -13,9 +13,9 @@ Every tile works out whole scores in both passes; the cutoff bounds what tiles s
 they compute. Queries and rows are dealt in blocks of bounded size, and each pair of blocks is one
 task's tile, so nothing is sent whole to any task. Scores are integers throughout.
 
-Defined results: vectors that are null, empty or hold null or non-finite components, or
-whose length is not the most common one, take no part, as query or as candidate; neither do
-rows without an id. Equal scores are ranked by the smaller id. Scores must fit in 64 bits.
+Defined results: vectors that are null, empty or hold null or non-finite components take no
+part, as query or as candidate; neither do rows without an id. A query meets the vectors of its own
+length only. Equal scores are ranked by the smaller id. Scores must fit in 64 bits.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def best_of(found: DataFrame, k: int) -> DataFrame:
 class Tile:
     """Whole scores of a block of rows for a block of queries, and partial ones by part."""
 
-    def __init__(self, rows: pa.Table, queries: pa.Table, width: int) -> None:
+    def __init__(self, rows: pa.Table, queries: pa.Table) -> None:
+        width = len(rows["vector"][0])
         self.ids, self.query_ids = np.asarray(rows["id"]), np.asarray(queries["id"])
         x, q = (np.asarray(t["vector"].combine_chunks().flatten()).reshape(-1, width) for t in (rows, queries))
         # Doubles hold every sum exactly up to 2**53; larger ones are added as integers.
@@ -94,28 +95,25 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 25
                     quantized(F.col(vector_col), scale).alias("vector"))
      .filter("id IS NOT NULL AND vector IS NOT NULL").write.parquet(f"{path}/rows"))
     rows = spark.read.parquet(f"{path}/rows")
-    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.count_if("query").alias("q"))
-    common = widths.orderBy(F.desc("n"), "width").first()
-    width, n, n_queries = (common["width"], common["n"], common["q"]) if common else (1, 0, 0)
-    rows = rows.filter(F.size("vector") == width)
+    n, n_queries = rows.agg(F.count("*"), F.count_if("query")).first()
     row_blocks, query_blocks = -(-n // ROWS_PER_BLOCK) or 1, -(-n_queries // QUERIES_PER_BLOCK) or 1
 
     def dealt(df: DataFrame, blocks: int, others: int, own: str, other: str) -> DataFrame:
         """Each row in a block of its own side, once for each block of the other side."""
-        return (df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+        return (df.withColumn("width", F.size("vector")).withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
-    candidates = dealt(rows.select("id", "vector"), row_blocks, query_blocks, "r", "q").groupBy("r", "q")
+    candidates = dealt(rows.select("id", "vector"), row_blocks, query_blocks, "r", "q").groupBy("width", "r", "q")
 
     def tiles(queries: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        return candidates.cogroup(dealt(queries, query_blocks, row_blocks, "q", "r").groupBy("r", "q")).applyInArrow(
+        return candidates.cogroup(dealt(queries, query_blocks, row_blocks, "q", "r").groupBy("width", "r", "q")).applyInArrow(
             lambda a, b: step(a, b) if len(a) and len(b) else NONE, FOUND)
 
     queries = rows.filter("query").select(F.col("id").alias("id"), F.col("vector").alias("vector"))  # columns of its own
-    first = tiles(queries, lambda a, b: local_best(Tile(a, b, width), k))
+    first = tiles(queries, lambda a, b: local_best(Tile(a, b), k))
     cutoffs = best_of(first.distinct(), k).groupBy("query_id").agg(
         F.when(F.count("*") == k, F.min("score")).otherwise(F.lit(-2 ** 62)).alias("cutoff"))
     cutoffs.write.parquet(f"{path}/cutoffs")
     bounded = queries.join(spark.read.parquet(f"{path}/cutoffs"), F.col("id") == F.col("query_id")).drop("query_id")
-    enough = tiles(bounded, lambda a, b: above_cutoff(Tile(a, b, width), np.asarray(b["cutoff"])))
+    enough = tiles(bounded, lambda a, b: above_cutoff(Tile(a, b), np.asarray(b["cutoff"])))
     return best_of(enough, k).select("query_id", "rank", "vec_id", "score")

@@ -93,13 +93,16 @@ def test_banding_reaches_its_recall():
 
 
 def cosine_links(vectors, threshold=0.9):
-    ids = sorted(i for i, v in vectors.items()
-                 if v and None not in v and np.isfinite(v).all() and np.any(v) and len(v) == 16)
-    x = np.array([vectors[i] for i in ids], float)
-    x /= np.abs(x).max(1, keepdims=True)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    near = np.triu(x @ x.T >= threshold, 1)
-    return [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near))]
+    usable = {i: v for i, v in vectors.items() if v and None not in v and np.isfinite(v).all() and np.any(v)}
+    links = []
+    for length in {len(v) for v in usable.values()}:
+        ids = sorted(i for i, v in usable.items() if len(v) == length)
+        x = np.array([vectors[i] for i in ids], float)
+        x /= np.abs(x).max(1, keepdims=True)
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        near = np.triu(x @ x.T >= threshold, 1)
+        links += [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near))]
+    return links
 
 
 @pytest.mark.parametrize("kind", ["float", "double"])
@@ -112,13 +115,15 @@ def test_vectors(spark, kind):
             vectors[500 - len(vectors)] = (base + noise * r.normal(size=16)).astype(np.float32).tolist()
     nan, inf = float("nan"), float("inf")
     vectors |= {-1: None, -2: [], -3: [0.0] * 16, -4: [None] + [1.0] * 15, -5: [nan] * 16, -6: [inf] + [1.0] * 15,
-                -7: [1.0] * 16, -8: [3.0] * 16, -9: [1.0] * 8, -10: [1.0] * 16, -11: [1e-30] * 16}
+                -7: [1.0] * 16, -8: [3.0] * 16, -9: [1.0] * 8, -10: [1.0] * 16, -11: [1e-30] * 16,
+                -12: [2.0] * 8, -13: [-1.0], -14: [5.0], -15: [0.5]}
     df = spark.createDataFrame(list(vectors.items()), f"vec_id long, embedding array<{kind}>")
     got, want = by_id(near_vector_links(df).collect()), expected(vectors, cosine_links(vectors))
     found = sum(v[0] for v in got.values())
     assert found >= 0.99 * sum(v[0] for v in want.values())
-    assert all(got[i][0] <= want[i][0] for i in want) and got[-9] == (0, -9, True)
+    assert all(got[i][0] <= want[i][0] for i in want) and got[-9] == (1, -12, False)
     assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want)
+    assert [got[i] for i in (-13, -14, -15)] == [(0, -13, True), (1, -15, False), (1, -15, True)]
 
 
 def test_recall_on_a_table(spark, data_dir):
