@@ -35,6 +35,16 @@ def bulk_delete(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return table.join(keys.select(key), key, "left_anti")
 
 
+def store_by_key(table: DataFrame, key: str, path: str, n_files: int | None = None) -> DataFrame:
+    """Write a table in key order, so that file statistics let a range scan skip all other files.
+
+    Without `n_files`, Spark chooses their number by size.
+    """
+    ranged = table.repartitionByRange(n_files, key) if n_files else table.repartitionByRange(key)
+    ranged.sortWithinPartitions(key).write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def range_scan(table: DataFrame, key: str, start, stop, columns: list[str]) -> DataFrame:
     """Rows with start <= key < stop, projected; the filter and projection reach the scan."""
     return table.filter((F.col(key) >= start) & (F.col(key) < stop)).select(key, *columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import keyed as K
 from footfall.operators import warehouse as W
 from footfall.session import use_utc
+from footfall.sources.staging import run_folder
 from footfall.sources.tables import read_table
 
 TIE_BREAK = ["zip_code", "occupation", "age"]
@@ -19,5 +20,6 @@ def keyed_viewers(spark: SparkSession, base: str) -> DataFrame:
 
 def key_range_scan(spark: SparkSession, base: str, start: int = 1, stop: int = 1001,
                    columns: tuple[str, ...] = ("gender", "age")) -> DataFrame:
-    """Viewers with start <= viewer_id < stop, projected to `columns`."""
-    return K.range_scan(keyed_viewers(spark, base), "viewer_id", start, stop, list(columns))
+    """Viewers with start <= viewer_id < stop, projected to `columns`, from a table stored in key order."""
+    table = K.store_by_key(keyed_viewers(spark, base), "viewer_id", run_folder(spark, "keyed_viewers"))
+    return K.range_scan(table, "viewer_id", start, stop, list(columns))
