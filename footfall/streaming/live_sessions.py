@@ -200,6 +200,7 @@ TRACK_STATE = "start_us long, last_us long, count long, ticks array<long>, first
 
 
 def _track(gap_us: int, tick_us: int) -> Callable:
+    import numpy as np
     import pandas as pd
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -208,9 +209,10 @@ def _track(gap_us: int, tick_us: int) -> Callable:
             start, last, count, *sums = state.get
             ticks = {t: own for t, *own in zip(*sums)}
         for events in batches:
-            us = events["event_us"]
-            sums = us.groupby((us // tick_us + 1) * tick_us).agg(["min", "max", "count"])
-            for tick, low, high, n in sums.itertuples():
+            us = np.sort(events["event_us"].to_numpy())
+            _, starts, sizes = np.unique(us // tick_us, return_index=True, return_counts=True)
+            for low, high, n in zip(us[starts].tolist(), us[starts + sizes - 1].tolist(), sizes.tolist()):
+                tick = (low // tick_us + 1) * tick_us
                 a, b, c = ticks.get(tick, (low, high, 0))
                 ticks[tick] = min(a, low), max(b, high), c + n
         watermark = state.getCurrentWatermarkMs() * 1000
@@ -220,7 +222,7 @@ def _track(gap_us: int, tick_us: int) -> Callable:
             if last is None or low - last >= gap_us:
                 start, count = low, 0
             last, count = high, count + n
-            rows.append((key[0], *(pd.Timestamp(t, unit="us") for t in (tick, start, last)), count, start >= tick - tick_us))
+            rows.append((key[0], tick, start, last, count, start >= tick - tick_us))
         if not ticks and (last is None or watermark - last >= gap_us):
             state.remove()
         else:
@@ -229,7 +231,10 @@ def _track(gap_us: int, tick_us: int) -> Callable:
             due = held[0][0] if held else last + gap_us
             state.setTimeoutTimestamp(max(due // 1000 - 1, state.getCurrentWatermarkMs() + 1))
         if rows:
-            yield pd.DataFrame(rows, columns=["ip", "tick_end", "session_start", "session_end", "event_count", "is_new"])
+            ip, *times, counts, new = zip(*rows)
+            tick_end, session_start, session_end = (np.array(t, "datetime64[us]") for t in times)
+            yield pd.DataFrame({"ip": ip, "tick_end": tick_end, "session_start": session_start, "session_end": session_end,
+                                "event_count": counts, "is_new": new})
 
     return step
 
