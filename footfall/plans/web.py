@@ -21,7 +21,7 @@ from footfall.operators import hits as H
 from footfall.operators import reports as R
 from footfall.operators import visitors as V
 from footfall.operators import web_sessions as S
-from footfall.session import use_utc
+from footfall.session import compile_in_parts, use_utc
 from footfall.sources.staging import publish_day as publish_partition
 from footfall.sources.staging import names_in, read_if_written, run_folder, stored
 from footfall.sources.tables import read_table, spread_if_small
@@ -34,7 +34,7 @@ SESSION_GAP_SECONDS = 30 * 60
 
 def tracker_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw tracker lines. Splitting and decoding them is most of the work of many jobs."""
-    return spread_if_small(read_table(use_utc(spark), base, "tracker_lines").select("log_file", "line"))
+    return spread_if_small(read_table(compile_in_parts(use_utc(spark)), base, "tracker_lines").select("log_file", "line"))
 
 
 def decoded_hits(spark: SparkSession, base: str) -> DataFrame:

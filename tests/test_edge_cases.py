@@ -34,6 +34,19 @@ def test_payload_dialect(spark):
     assert m == {"a": "2", "d": "YQ"}
 
 
+def test_long_expressions_are_compiled_in_parts(spark, data_dir):
+    from footfall.plans import web
+    web.tracker_lines(spark, f"{data_dir}/sf0.001")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_url_parameters_keep_bare_keys(spark):
+    queries = ["a&b=&c==", "a=1&&b=2&", "=&==&a=1=2&b==2&=v", "x=1&x=2&x=3=4", ""]
+    df = one_col(spark, ["http://h/p?" + q for q in queries])
+    got = [r["u"]["params"] for r in add_url_parts(df, "v", "u").select("u").collect()]
+    assert got == [{"a": "", "b": "", "c": ""}, {"a": "1", "": "", "b": "2"}, {"": "v"}, {"x": "2"}, {"": ""}]
+
+
 def test_url_parts(spark):
     df = one_col(spark, ["https://a.example:81/p#f?q=1", "http://h.example/x/./y/../z?w=&n#frag",
                          "no-scheme/path?k=v"])
