@@ -9,6 +9,8 @@ then per-command keys. Lines are split and decoded once; each hit kind is a proj
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,11 @@ def preparse(tracker_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def decode(tracker_lines: DataFrame) -> DataFrame:
+#: What the common hit columns are read from.
+HIT_PARAMS = ("gsver", "gscmd", "gsuid", "pvid")
+
+
+def decode(tracker_lines: DataFrame, params: Iterable[str] | None = None) -> DataFrame:
     """Every non-header row with its routing inputs and, for lines of ten fields or more,
     the decoded payload and the common hit columns.
 
@@ -84,13 +90,14 @@ def decode(tracker_lines: DataFrame) -> DataFrame:
     builds the parameter map and copy its construction into the predicate.
 
     Columns: hit_id (unique per line, fixed at the scan), log_file, line, well_formed, server_time, client_ip, user_agent, profile_id,
-    tracker_version, command, user_id, page_view_id, params.
+    tracker_version, command, user_id, page_view_id, params. Decoding is most of the work on a line:
+    a job that needs few parameters names them in `params`, and the map holds these and the common ones only.
     """
     f = split_fields(tracker_lines)
     ok = F.size("_fields") >= MIN_FIELDS
     _command, profile = _raw_pieces()
     payload = F.when(ok, field(F.col("_fields"), 6))
-    staged = add_payload_params(f.drop("hit_id"), payload, "params").select(
+    staged = add_payload_params(f.drop("hit_id"), payload, "params", None if params is None else [*HIT_PARAMS, *params]).select(
         F.monotonically_increasing_id().alias("hit_id"),
         "log_file", "line", ok.alias("well_formed"),
         F.when(ok, F.try_to_timestamp(F.concat_ws(" ", field(F.col("_fields"), 1), field(F.col("_fields"), 2)),
@@ -224,6 +231,9 @@ def _rounded_number(name: str) -> Column:
     return F.when(v.isNull(), F.lit(0)).otherwise(round_half_up_int(strict_double(v)))
 
 
+HEARTBEAT_PARAMS = ("plt", "psd")
+
+
 def heartbeats(valid: DataFrame) -> DataFrame:
     """Heartbeat hits: load time and time on page rounded half up to integers, 0 when missing."""
     hb = valid.filter(F.col("command") == "hb")

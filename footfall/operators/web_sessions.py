@@ -9,6 +9,9 @@ skew-balanced helpers of `footfall.operators.ordering`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +27,21 @@ VISITOR = ["profile_id", "user_id"]
 HIT_ORDER = ["server_time", "page_view_id", "line"]
 TEXT_TIME = "yyyy-MM-dd HH:mm:ss"
 FORCED = "forced_entrance"
+FORCED_PARAMS = ("gsurl", "gsref")
 VISITORS = ("profile_id int, user_id string, visits int, last_session_start timestamp, run long, "
             "visits_before int, last_before timestamp")
 
 
 def visitor_hits(valid: DataFrame) -> DataFrame:
-    """Valid hits with a user, profile and time, flagged where a forced entrance starts a session."""
+    """Valid hits with a user, profile and time, flagged where a forced entrance starts a session.
+
+    Only page views with a campaign key somewhere in their URL can be one, so no other URL is split.
+    """
     hits = valid.filter(F.col("user_id").isNotNull() & F.col("profile_id").isNotNull()
                         & F.col("server_time").isNotNull())
-    d = add_url_parts(add_url_parts(hits, H.param("gsurl"), "_fpage"), H.param("gsref"), "_fref")
+    url = H.param("gsurl")
+    may_be = (F.col("command") == "pv") & reduce(or_, [url.contains(key) for _, key in E.CAMPAIGN_KEYS])
+    d = add_url_parts(add_url_parts(hits, F.when(may_be, url), "_fpage"), F.when(may_be, H.param("gsref")), "_fref")
     page, ref = F.col("_fpage"), F.col("_fref")
     paid = F.lit(False)
     for _, key in E.CAMPAIGN_KEYS:

@@ -8,7 +8,7 @@ visitor and builds the session, page-view, click, heartbeat and conversion facts
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,13 +37,13 @@ def tracker_lines(spark: SparkSession, base: str) -> DataFrame:
     return spread_if_small(read_table(compile_in_parts(use_utc(spark)), base, "tracker_lines").select("log_file", "line"))
 
 
-def decoded_hits(spark: SparkSession, base: str) -> DataFrame:
-    """Every line with its decoded payload."""
-    return H.decode(tracker_lines(spark, base))
+def decoded_hits(spark: SparkSession, base: str, params: Iterable[str] | None = None) -> DataFrame:
+    """Every line with its decoded payload: all parameters, or those named in `params` and the common ones."""
+    return H.decode(tracker_lines(spark, base), params)
 
 
-def valid(spark: SparkSession, base: str) -> DataFrame:
-    return H.valid_hits(decoded_hits(spark, base))
+def valid(spark: SparkSession, base: str, params: Iterable[str] | None = None) -> DataFrame:
+    return H.valid_hits(decoded_hits(spark, base, params))
 
 
 def views(spark: SparkSession, base: str) -> DataFrame:
@@ -206,12 +206,13 @@ SESSION_KEYS = [*S.HIT_ORDER, *S.VISITOR, "command"]
 
 
 def sessionized(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP_SECONDS,
-                columns: list[str] | None = None) -> DataFrame:
-    """Visitor hits with their sessions: all columns, or only `columns`.
+                columns: list[str] | None = None, params: Iterable[str] | None = None) -> DataFrame:
+    """Visitor hits with their sessions: all columns, or only `columns`; all parameters, or only `params`.
 
     Sessionizing reads its input twice, so the decoded hits are written once before it.
     """
-    hits = S.visitor_hits(valid(spark, base))
+    params = () if params is None and columns and "params" not in columns else params
+    hits = S.visitor_hits(valid(spark, base, None if params is None else [*S.FORCED_PARAMS, *params]))
     path = run_folder(spark, "visitor_hits")
     (hits.select(*columns, S.FORCED) if columns else hits).write.parquet(path)
     return S.sessionize_hits(spark.read.parquet(path), gap_seconds)

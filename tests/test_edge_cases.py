@@ -34,6 +34,20 @@ def test_payload_dialect(spark):
     assert m == {"a": "2", "d": "YQ"}
 
 
+def test_only_named_payload_parameters(spark):
+    df = one_col(spark, ["a=1&a=%32&ab=3&a.b=4&b=5=6&b=&c=7", "ab=1&xa=2", None])
+    got = [r[0] for r in add_payload_params(df, F.col("v"), "p", ["a", "a.b", "b"]).select("p").collect()]
+    assert got == [{"a": "2", "a.b": "4"}, {}, None]
+
+
+def test_few_parameters_give_the_same_hits(spark):
+    lines = _hit(spark, "gsver=1&gscmd=hb&site=P-1&gsuid=u%2520x&pvid=v&gstl=title&plt=2.5&psd=7")
+    whole, few = H.decode(lines).first(), H.decode(lines, H.HEARTBEAT_PARAMS).first()
+    assert whole.asDict() | {"params": None} == few.asDict() | {"params": None}
+    assert set(whole["params"]) - set(few["params"]) == {"gstl", "site"}
+    assert H.heartbeats(H.decode(lines, H.HEARTBEAT_PARAMS)).collect() == H.heartbeats(H.decode(lines)).collect()
+
+
 def test_long_expressions_are_compiled_in_parts(spark, data_dir):
     from footfall.plans import web
     web.tracker_lines(spark, f"{data_dir}/sf0.001")
