@@ -266,7 +266,8 @@ def conversion_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def heartbeat_facts(spark: SparkSession, base: str) -> DataFrame:
     """Heartbeats with session and view ids, written partitioned by the session's start day."""
-    hb = S.heartbeat_facts(sessionized(spark, base))
+    hb = S.heartbeat_facts(sessionized(spark, base, columns=[*SESSION_KEYS, "log_file", "tracker_version", "params"],
+                                       params=H.HEARTBEAT_PARAMS))
     path = run_folder(spark, "heartbeat")
     hb.write.mode("overwrite").partitionBy("year", "month", "day").parquet(path)
     return spark.read.parquet(path).select(
