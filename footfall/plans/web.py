@@ -410,7 +410,7 @@ def page_flow(spark: SparkSession, base: str) -> DataFrame:
 def goal_report(spark: SparkSession, base: str) -> DataFrame:
     """Every goal rule with the views, visits and visitors that reached it."""
     path, rules = run_folder(spark, "sessionized"), read_table(spark, base, "goal_rules")
-    sessionized(spark, base).write.parquet(path)
+    sessionized(spark, base, params=()).write.parquet(path)  # goals look at page URLs, which sessions need too
     hits = spark.read.parquet(path)
     return R.goals(E.goal_matches(E.with_goals(H.page_views(hits), rules)), hits, rules)
 
