@@ -95,7 +95,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, gap_seconds: float
 
     events = L.access_events(batch).select(*L.RECORD_ORDER, "arrived_at", "ip", "event_time", "line")
     waiting = _state(spark, root, batch_id - 1, "waiting")
-    events = events if waiting is None else events.unionByName(waiting)
+    events = (events if waiting is None else events.unionByName(waiting)).persist()
     events.filter(~complete).write.mode("overwrite").parquet(f"{out}/waiting")
     kept = (L.drop_late(events.filter(complete), lateness_seconds, newest_before=newest)
             .withColumn("tick_end", L.tick_end(F.col("event_time"), tick_seconds)).persist())
@@ -115,6 +115,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, gap_seconds: float
                  .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n").alias("n")))
     ticks.select(TICK_COLUMNS).write.mode("overwrite").parquet(f"{out}/merged")
     kept.unpersist()
+    events.unpersist()
     ticks = spark.read.parquet(f"{out}/merged")
     final = F.lit(True) if ended else F.unix_micros("tick_end") <= F.lit(until)
     states_by_tick(ticks.filter(final), gap_seconds).write.mode("overwrite").parquet(f"{out}/states")
@@ -154,6 +155,11 @@ def tagged_events(spark: SparkSession, root: str, first: int, last: int) -> Data
         lines.join(states.select("ip", "tick_end", "session_start"), ["ip", "tick_end"]))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Records dealt over all cores: a trigger's few files would otherwise be parsed by as many tasks."""
+    return records.repartition(records.sparkSession.sparkContext.defaultParallelism)
+
+
 def run_live_metrics(records: DataFrame, root: str, checkpoint: str, gap_seconds: float = 30,
                      tick_seconds: int = 10, lateness_seconds: int = 1200,
                      available_now: bool = True) -> StreamingQuery:
@@ -163,7 +169,7 @@ def run_live_metrics(records: DataFrame, root: str, checkpoint: str, gap_seconds
     `session_state` (per address and tick) and `tagged` (text lines).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = spread(df).persist()
         process_batch(df, batch_id, root, gap_seconds, tick_seconds, lateness_seconds)
         df.unpersist()
 
