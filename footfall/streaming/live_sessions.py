@@ -21,6 +21,7 @@ so restarts neither lose nor repeat anything. `finish_live_metrics` closes a str
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -160,6 +161,22 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(records.sparkSession.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Shuffles, and the state of streaming queries started inside, have as many partitions as there are cores, at most.
+
+    A trigger's records are limited in number. Opening and committing each partition of a state takes longer than
+    its rows do, and so does starting a task for each. A query keeps the number of its first start.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_live_metrics(records: DataFrame, root: str, checkpoint: str, gap_seconds: float = 30,
                      tick_seconds: int = 10, lateness_seconds: int = 1200,
                      available_now: bool = True) -> StreamingQuery:
