@@ -186,9 +186,10 @@ def run_live_metrics(records: DataFrame, root: str, checkpoint: str, gap_seconds
     `session_state` (per address and tick) and `tagged` (text lines).
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = spread(df).persist()
-        process_batch(df, batch_id, root, gap_seconds, tick_seconds, lateness_seconds)
-        df.unpersist()
+        with one_partition_per_core(df.sparkSession):
+            df = spread(df).persist()
+            process_batch(df, batch_id, root, gap_seconds, tick_seconds, lateness_seconds)
+            df.unpersist()
 
     w = records.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{tick_seconds} seconds")
