@@ -81,7 +81,7 @@ def preparse(tracker_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 HIT_PARAMS = ("gsver", "gscmd", "gsuid", "pvid")
 
 
-def decode(tracker_lines: DataFrame, params: Iterable[str] | None = None) -> DataFrame:
+def decode(tracker_lines: DataFrame, params: Iterable[str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """Every non-header row with its routing inputs and, for lines of ten fields or more,
     the decoded payload and the common hit columns.
 
@@ -92,6 +92,7 @@ def decode(tracker_lines: DataFrame, params: Iterable[str] | None = None) -> Dat
     Columns: hit_id (unique per line, fixed at the scan), log_file, line, well_formed, server_time, client_ip, user_agent, profile_id,
     tracker_version, command, user_id, page_view_id, params. Decoding is most of the work on a line:
     a job that needs few parameters names them in `params`, and the map holds these and the common ones only.
+    `keep` names further columns of the lines to keep.
     """
     f = split_fields(tracker_lines)
     ok = F.size("_fields") >= MIN_FIELDS
@@ -99,7 +100,7 @@ def decode(tracker_lines: DataFrame, params: Iterable[str] | None = None) -> Dat
     payload = F.when(ok, field(F.col("_fields"), 6))
     staged = add_payload_params(f.drop("hit_id"), payload, "params", None if params is None else [*HIT_PARAMS, *params]).select(
         F.monotonically_increasing_id().alias("hit_id"),
-        "log_file", "line", ok.alias("well_formed"),
+        *keep, "log_file", "line", ok.alias("well_formed"),
         F.when(ok, F.try_to_timestamp(F.concat_ws(" ", field(F.col("_fields"), 1), field(F.col("_fields"), 2)),
                                       F.lit(TIME_FORMAT))).alias("server_time"),
         F.when(ok, field(F.col("_fields"), 9)).alias("client_ip"),
@@ -116,7 +117,7 @@ def decode(tracker_lines: DataFrame, params: Iterable[str] | None = None) -> Dat
         F.try_element_at(p, F.lit("pvid")).alias("page_view_id"),
         "params",
     )
-    return staged.select("hit_id", F.explode(F.array(row)).alias("_row")).select("hit_id", "_row.*")
+    return staged.select("hit_id", *keep, F.explode(F.array(row)).alias("_row")).select("hit_id", *keep, "_row.*")
 
 
 def route(decoded: DataFrame, enabled=COMMANDS, handled=COMMANDS) -> DataFrame:

@@ -16,9 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def time_bucket(ts: str, seconds: int = 3600) -> Column:
+    return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / (seconds * 1_000_000))
+
+
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
                order: list[str] | None = None, force_new: Column | None = None,
-               bucket_seconds: int = 3600) -> DataFrame:
+               bucket_seconds: int = 3600, bucket: str | None = None, rank: str | None = None) -> DataFrame:
     """Add `session_start` and `session_id` to every row.
 
     A row starts a new session when it is its key's first, when it comes `gap_seconds`
@@ -26,12 +30,15 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
     key are ordered by `ts` and then `order`. `session_id` is a 64-bit hash of the key and
     the position of the session's first row, equal rows counted; `session_start` is that row's time. Keys must be
     non-null. Buckets must be longer than the gap for sessions to span them correctly;
-    any bucket length gives the same result, only the balance changes.
+    any bucket length gives the same result, only the balance changes. `bucket` names a column
+    that already holds each row's bucket: a table stored by it and the keys is then not shuffled.
+    `rank` names a column to add: the row's rank in its bucket, equal for equal rows, which later
+    steps can order by in place of long `order` columns.
     """
     order = order or []
     gap_us = int(round(gap_seconds * 1_000_000))
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    d = (df.withColumn("_bucket", F.floor(micros / (bucket_seconds * 1_000_000)))
+    d = (df.withColumn("_bucket", time_bucket(ts, bucket_seconds) if bucket is None else F.col(bucket))
          .withColumn("_us", micros)
          .withColumn("_forced", F.coalesce(force_new, F.lit(False)) if force_new is not None else F.lit(False)))
     w = Window.partitionBy(*keys, "_bucket").orderBy("_us", *order)
@@ -40,6 +47,8 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
          .withColumn("_pos", F.struct(F.col(ts).alias("t"), *[F.col(c) for c in order], copy.alias("copy")))
          .withColumn("_break", F.col("_prev_us").isNotNull()
                      & (((F.col("_us") - F.col("_prev_us")) >= gap_us) | F.col("_forced"))))
+    if rank is not None:
+        d = d.withColumn(rank, F.dense_rank().over(w))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = (d.withColumn("_local_no", F.sum(F.col("_break").cast("int")).over(running))
          .withColumn("_local_anchor",

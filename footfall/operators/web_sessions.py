@@ -50,10 +50,10 @@ def visitor_hits(valid: DataFrame) -> DataFrame:
     return d.withColumn(FORCED, F.coalesce(forced, F.lit(False))).drop("_fpage", "_fref")
 
 
-def sessionize_hits(hits: DataFrame, gap_seconds: float = 1800) -> DataFrame:
-    """`visitor_hits`, each with `session_id` and `session_start`."""
+def sessionize_hits(hits: DataFrame, gap_seconds: float = 1800, bucket: str | None = None, rank: str | None = None) -> DataFrame:
+    """`visitor_hits`, each with `session_id` and `session_start`; `bucket` and `rank` as in `sessionize`."""
     return sessionize(hits, VISITOR, "server_time", gap_seconds, order=["page_view_id", "line"],
-                      force_new=F.col(FORCED)).drop(FORCED)
+                      force_new=F.col(FORCED), bucket=bucket, rank=rank).drop(FORCED)
 
 
 def session_keys(sessionized: DataFrame) -> DataFrame:

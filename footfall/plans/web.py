@@ -21,10 +21,11 @@ from footfall.operators import hits as H
 from footfall.operators import reports as R
 from footfall.operators import visitors as V
 from footfall.operators import web_sessions as S
+from footfall.operators.sessionize import time_bucket
 from footfall.session import compile_in_parts, use_utc
 from footfall.sources.staging import publish_day as publish_partition
-from footfall.sources.staging import names_in, read_if_written, run_folder, stored
-from footfall.sources.tables import read_table, spread_if_small
+from footfall.sources.staging import names_in, read_if_written, run_folder, stored, stored_by
+from footfall.sources.tables import read_table, size_in_bytes, spread_if_small
 from footfall.streaming.ingest import user_actions_json
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -202,6 +203,8 @@ def geo_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions and facts
 
+#: Size of the table's files that make one bucket of hits: some 250,000 lines.
+BUCKET_BYTES = 16 << 20
 SESSION_KEYS = [*S.HIT_ORDER, *S.VISITOR, "command"]
 
 
@@ -209,13 +212,21 @@ def sessionized(spark: SparkSession, base: str, gap_seconds: float = SESSION_GAP
                 columns: list[str] | None = None, params: Iterable[str] | None = None) -> DataFrame:
     """Visitor hits with their sessions: all columns, or only `columns`; all parameters, or only `params`.
 
-    Sessionizing reads its input twice, so the decoded hits are written once before it.
+    Sessionizing reads its input twice and windows it by visitor and hour, so lines are stored that way
+    first, with only what sessions need decoded: a line takes less room than its parameters. The others are
+    decoded afterwards. `line` then holds the line's rank among the visitor's hits of its hour: it
+    orders hits of the same time as the text does.
     """
-    params = () if params is None and columns and "params" not in columns else params
-    hits = S.visitor_hits(valid(spark, base, None if params is None else [*S.FORCED_PARAMS, *params]))
-    path = run_folder(spark, "visitor_hits")
-    (hits.select(*columns, S.FORCED) if columns else hits).write.parquet(path)
-    return S.sessionize_hits(spark.read.parquet(path), gap_seconds)
+    lines = tracker_lines(spark, base)
+    hits = S.visitor_hits(H.valid_hits(H.decode(lines, S.FORCED_PARAMS))).withColumn("hour", time_bucket("server_time"))
+    n_buckets = max(spark.sparkContext.defaultParallelism, size_in_bytes(lines) // BUCKET_BYTES)
+    hits = stored_by(hits.select(*SESSION_KEYS, S.FORCED, "hour"), "visitor_hits", [*S.VISITOR, "hour"], n_buckets)
+    hits = S.sessionize_hits(hits, gap_seconds, bucket="hour", rank="line_rank").drop("hour")
+    if columns is None or set(columns) - set(SESSION_KEYS):
+        params = None if params is None else [*S.FORCED_PARAMS, *params]
+        hits = H.decode(hits.withColumn("log_file", F.lit(None).cast("string")), params, ["session_id", "session_start", "line_rank"])
+    hits = hits.withColumn("line", F.col("line_rank")).drop("line_rank")
+    return hits.select(*columns, "session_id", "session_start") if columns else hits
 
 
 def sessionize_hits(spark: SparkSession, base: str) -> DataFrame:
