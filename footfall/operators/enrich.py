@@ -132,12 +132,13 @@ def with_calendar(hits: DataFrame, ts: str = "server_time") -> DataFrame:
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                      bucket: Column) -> DataFrame:
+                      bucket: Column, null_keys: bool = True) -> DataFrame:
     """Add `prev_<v>` for each value column: its value on the preceding row of the key in `order`.
 
     Rows are windowed per (key, bucket) so one hot key is spread over its buckets; the
     first row of a bucket takes the last row of the key's previous non-empty bucket from
-    a small per-bucket summary. Adds `has_prev`.
+    a small per-bucket summary. Adds `has_prev`. Say so if keys and bucket are never null:
+    the rows are then shuffled only once.
     """
     d = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
@@ -148,7 +149,8 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], values:
                .agg(F.max_by(packed, order_struct).alias("_last")))
     ws = Window.partitionBy(*keys).orderBy("_bucket")
     summary = summary.withColumn("_carry", F.lag("_last").over(ws)).drop("_last")
-    joined = _null_safe_join(d, summary, [*keys, "_bucket"])
+    on = [*keys, "_bucket"]
+    joined = _null_safe_join(d, summary, on) if null_keys else d.join(summary, on)
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     out = joined.withColumn("_p", prev)
     for v in values:
@@ -169,10 +171,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFra
 
 
 def flag_refreshes(views: DataFrame, keys=("profile_id", "user_id"),
-                   order=("server_time", "page_view_id", "line")) -> DataFrame:
+                   order=("server_time", "page_view_id", "line"), null_keys: bool = True) -> DataFrame:
     """A view is a refresh when its URL and referrer equal the preceding view's of the same visitor."""
     d = previous_in_order(views, list(keys), list(order), ["page_url", "referrer_url"],
-                          F.date_trunc("hour", "server_time"))
+                          F.date_trunc("hour", "server_time"), null_keys)
     refresh = (F.col("has_prev") & F.col("prev_page_url").eqNullSafe(F.col("page_url"))
                & F.col("prev_referrer_url").eqNullSafe(F.col("referrer_url")))
     return d.withColumn("is_refresh", refresh).drop("prev_page_url", "prev_referrer_url", "has_prev")

@@ -65,7 +65,7 @@ def visit_history(sessions: DataFrame) -> DataFrame:
     day = F.to_date("session_start")
     numbered = positions(sessions, VISITOR, ["session_start", "session_id"], F.date_trunc("month", "session_start"))
     prev = E.previous_in_order(numbered, VISITOR, ["session_start", "session_id"], ["session_start"],
-                               F.date_trunc("month", "session_start"))
+                               F.date_trunc("month", "session_start"), null_keys=False)
     return prev.select(
         *VISITOR, "session_id", "session_start",
         F.col("position").alias("user_visit_number"),
@@ -130,15 +130,15 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
     sess_hits = stored(sessionized, "sessionized_hits")
     visits = later_visits(session_keys(sess_hits), visitors)
 
-    pv = H.page_views(sess_hits)
-    pv = E.with_referrer(E.with_campaign(pv), search_rules)
-    pv = E.with_traffic_source(pv)
-    # Every fact branch reads the enriched views; they are stored so the URL parsing, rule
-    # matching and refresh windows run once.
+    pv = H.page_views(sess_hits).drop("params")
     if visitors is not None:
         before = visitors.filter("last_view IS NOT NULL").select(*VISITOR, "last_view.*")
         pv = pv.unionByName(before.join(pv.select(*VISITOR).distinct(), VISITOR, "left_semi"), allowMissingColumns=True)
-    pv = E.flag_refreshes(pv).filter("session_id IS NOT NULL").drop("params")
+    # Refreshes are found first, while there are few columns to shuffle.
+    pv = E.flag_refreshes(pv, null_keys=False).filter("session_id IS NOT NULL")
+    pv = E.with_traffic_source(E.with_referrer(E.with_campaign(pv), search_rules))
+    # Every fact branch reads the enriched views; they are stored so the URL parsing, rule
+    # matching and refresh windows run once.
     pv = stored(E.with_goals(pv, goal_rules), "enriched_views")
     matches = E.goal_matches(pv)
     ev = H.events(sess_hits)
@@ -155,8 +155,9 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
         F.min(pos).alias("_land_pos"),
         F.max_by(F.struct(*view_cols), pos).alias("_exit"),
         F.count(F.lit(1)).alias("pv_count"),
-        F.count_distinct("page_url").alias("pv_distinct_count"),
         F.sum(F.size(F.coalesce("goals", F.array()))).alias("target_count"))
+    # Counted apart: distinct values are shuffled by page first, together with all else that is aggregated.
+    pages = pv.groupBy("session_id").agg(F.count_distinct("page_url").alias("pv_distinct_count"))
     second = (pv.join(landing.select("session_id", "_land_pos"), "session_id")
               .filter(pos > F.col("_land_pos"))
               .groupBy("session_id").agg(F.min_by(F.struct(*view_cols), pos).alias("_second")))
@@ -171,7 +172,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
         F.min("server_time").alias("_start"), F.max("server_time").alias("_end"),
         F.count_if(F.col("command") == "mc").alias("mouse_click_count"))
 
-    sessions = (base.join(landing, "session_id", "left").join(second, "session_id", "left")
+    sessions = (base.join(landing, "session_id", "left").join(pages, "session_id", "left").join(second, "session_id", "left")
                 .join(goal_stats, "session_id", "left").join(ev_stats, "session_id", "left")
                 .join(visits.select("session_id", "user_visit_number", "is_new_visitor", "days_since_last_visit"),
                       "session_id", "left"))
@@ -234,8 +235,9 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
         return rows.join(session.drop("tracker_version", *VISITOR), "server_session_id")
 
     hour = F.date_trunc("hour", "server_time")
-    pv_pos = positions(pv, ["session_id"], HIT_ORDER, hour, {"views": ~F.col("is_refresh")})
-    pv_next = next_values(pv_pos, ["session_id"], HIT_ORDER, hour, ["server_time"])
+    order = [*HIT_ORDER, "is_refresh"]  # of equal lines, the first is the one that is no refresh
+    pv_pos = positions(pv, ["session_id"], order, hour, {"views": ~F.col("is_refresh")})
+    pv_next = next_values(pv_pos, ["session_id"], order, hour, ["server_time"])
     load = hb.groupBy("session_id", "page_view_id").agg(F.max("load_time").alias("loading_duration"))
     ends = base.select("session_id", F.col("_end").alias("_session_end"))
     pageview = pv_next.join(load, ["session_id", "page_view_id"], "left").join(ends, "session_id")
