@@ -10,6 +10,8 @@ join on a 65,536-address bucket so the range lookup is a hash join, not a nested
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,8 @@ GOALS = "array<struct<rule_id:string,name:string,is_active:boolean>>"
 
 def with_campaign(views: DataFrame, url: str = "page_url") -> DataFrame:
     """utm campaign fields of the page URL (blank -> null) and `is_paid` when any is present."""
-    out = add_url_parts(views, url, "_campaign_url")
+    may_be = reduce(or_, [F.col(url).contains(key) for _, key in CAMPAIGN_KEYS])  # few URLs name a campaign
+    out = add_url_parts(views, F.when(may_be, F.col(url)), "_campaign_url", ["params"])
     params = F.col("_campaign_url.params")
     for name, key in CAMPAIGN_KEYS:
         out = out.withColumn(name, blank_to_null(F.try_element_at(params, F.lit(key))))
@@ -45,15 +48,15 @@ def with_campaign(views: DataFrame, url: str = "page_url") -> DataFrame:
     return out.withColumn("is_paid", paid).drop("_campaign_url")
 
 
-def search_engine_expr(ref: Column, rules: DataFrame) -> tuple[Column, Column]:
-    """(engine, keyword) from the first matching rule by priority, given the referrer's URL parts.
+def search_engine_expr(ref: Column, rules: DataFrame) -> Column:
+    """`engine` and `keyword` as one struct, from the first matching rule by priority, given the referrer's URL parts.
 
     A rule matches when its pattern is found in the referrer without its query and,
     if it names a keyword key, that key is present in the referrer's query (even blank).
     """
     target = ref["url_without_query"]
     params = ref["params"]
-    engine = keyword = None
+    found = None
     for r in rules.orderBy("priority").collect():  # a fixed table of some twenty rules
         cond = target.rlike(r["pattern"])
         if r["keyword_key"] is not None:
@@ -61,22 +64,20 @@ def search_engine_expr(ref: Column, rules: DataFrame) -> tuple[Column, Column]:
             kw = blank_to_null(F.try_element_at(params, F.lit(r["keyword_key"])))
         else:
             kw = F.lit(None).cast("string")
-        engine = F.when(cond, F.lit(r["engine"])) if engine is None else engine.when(cond, F.lit(r["engine"]))
-        keyword = F.when(cond, kw) if keyword is None else keyword.when(cond, kw)
-    if engine is None:
-        return F.lit(None).cast("string"), F.lit(None).cast("string")
-    return engine, keyword
+        hit = F.struct(F.lit(r["engine"]).alias("engine"), kw.alias("keyword"))
+        found = F.when(cond, hit) if found is None else found.when(cond, hit)
+    return F.lit(None).cast("struct<engine:string,keyword:string>") if found is None else found
 
 
 def with_referrer(views: DataFrame, search_rules: DataFrame, referrer: str = "referrer_url") -> DataFrame:
     """Referrer domain and query, and the search engine and keyword of the first matching rule."""
-    d = add_url_parts(views, referrer, "_ref")
-    engine, keyword = search_engine_expr(F.col("_ref"), search_rules)
+    d = add_url_parts(views, referrer, "_ref", ["domain", "query", "url_without_query", "params"])
     return (d.withColumn("referrer_domain", F.col("_ref.domain"))
             .withColumn("referrer_query", F.col("_ref.query"))
-            .withColumn("search_engine", engine)
-            .withColumn("keyword", keyword)
-            .drop("_ref"))
+            .withColumn("_found", search_engine_expr(F.col("_ref"), search_rules))
+            .withColumn("search_engine", F.col("_found.engine"))
+            .withColumn("keyword", F.col("_found.keyword"))
+            .drop("_ref", "_found"))
 
 
 def with_traffic_source(views: DataFrame) -> DataFrame:

@@ -35,10 +35,10 @@ def split_fields(df: DataFrame) -> DataFrame:
     """Non-header rows with their space-separated fields (trailing empty fields dropped)
     and the raw command and site pieces of the payload."""
     d = (df.filter(~header_flag(F.col("line")))
-         .withColumn("_fields", F.split(F.regexp_replace("line", " +$", ""), " ", -1)))
-    pieces = F.split(field(F.col("_fields"), 6), "&", -1)
-    return (d.withColumn("_cmd_raw", _after_first(F.get(pieces, 1), "="))
-            .withColumn("_site", _after_first(F.get(pieces, 2), "=")))
+         .withColumn("_fields", F.split(F.rtrim("line"), " ", -1))
+         .withColumn("_pieces", F.split(field(F.col("_fields"), 6), "&", 4)))  # the second and third are read
+    return (d.withColumn("_cmd_raw", _after_first(F.get("_pieces", 1), "="))
+            .withColumn("_site", _after_first(F.get("_pieces", 2), "=")).drop("_pieces"))
 
 
 def _raw_pieces() -> tuple[Column, Column]:
@@ -104,7 +104,7 @@ def decode(tracker_lines: DataFrame, params: Iterable[str] | None = None, keep:
         F.when(ok, F.try_to_timestamp(F.concat_ws(" ", field(F.col("_fields"), 1), field(F.col("_fields"), 2)),
                                       F.lit(TIME_FORMAT))).alias("server_time"),
         F.when(ok, field(F.col("_fields"), 9)).alias("client_ip"),
-        F.when(ok, F.translate(field(F.col("_fields"), 10), "+", " ")).alias("user_agent"),
+        F.when(ok, F.replace(field(F.col("_fields"), 10), F.lit("+"), F.lit(" "))).alias("user_agent"),
         F.when(ok, profile).alias("profile_id"),
         "params",
     )
@@ -166,7 +166,7 @@ def carried(df: DataFrame) -> list[str]:
 
 def page_views(valid: DataFrame) -> DataFrame:
     """Page-view hits with page and client-feature columns (keeps log_file and line)."""
-    pv = add_url_parts(valid.filter(F.col("command") == "pv"), param("gsurl"), "_page")
+    pv = add_url_parts(valid.filter(F.col("command") == "pv"), param("gsurl"), "_page", ["domain", "query"])
     return pv.select(
         *HIT_KEYS, *carried(pv), "client_ip", "user_agent", "log_file", "line", "params",
         param("gsurl").alias("page_url"),
@@ -191,7 +191,7 @@ def page_views(valid: DataFrame) -> DataFrame:
 
 def events(valid: DataFrame) -> DataFrame:
     """Event hits: category, action, label, value (0 when missing), page and host."""
-    ev = add_url_parts(valid.filter(F.col("command") == "ev"), param("gsurl"), "_page")
+    ev = add_url_parts(valid.filter(F.col("command") == "ev"), param("gsurl"), "_page", ["domain"])
     value = F.when(param("eva").isNull(), F.lit(0.0)).otherwise(strict_double(param("eva")))
     return ev.select(
         *HIT_KEYS, *carried(ev), "log_file", "line",

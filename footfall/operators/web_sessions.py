@@ -41,7 +41,8 @@ def visitor_hits(valid: DataFrame) -> DataFrame:
                         & F.col("server_time").isNotNull())
     url = H.param("gsurl")
     may_be = (F.col("command") == "pv") & reduce(or_, [url.contains(key) for _, key in E.CAMPAIGN_KEYS])
-    d = add_url_parts(add_url_parts(hits, F.when(may_be, url), "_fpage"), F.when(may_be, H.param("gsref")), "_fref")
+    d = add_url_parts(hits, F.when(may_be, url), "_fpage", ["domain", "params"])
+    d = add_url_parts(d, F.when(may_be, H.param("gsref")), "_fref", ["domain"])
     page, ref = F.col("_fpage"), F.col("_fref")
     paid = F.lit(False)
     for _, key in E.CAMPAIGN_KEYS:
@@ -130,7 +131,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
     sess_hits = stored(sessionized, "sessionized_hits")
     visits = later_visits(session_keys(sess_hits), visitors)
 
-    pv = H.page_views(sess_hits).drop("params")
+    pv = H.page_views(sess_hits).drop("params", "log_file", "hit_id", "session_start", "page_query")  # no fact needs them
     if visitors is not None:
         before = visitors.filter("last_view IS NOT NULL").select(*VISITOR, "last_view.*")
         pv = pv.unionByName(before.join(pv.select(*VISITOR).distinct(), VISITOR, "left_semi"), allowMissingColumns=True)
@@ -139,7 +140,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
     pv = E.with_traffic_source(E.with_referrer(E.with_campaign(pv), search_rules))
     # Every fact branch reads the enriched views; they are stored so the URL parsing, rule
     # matching and refresh windows run once.
-    pv = stored(E.with_goals(pv, goal_rules), "enriched_views")
+    pv = stored(E.with_goals(pv.drop("referrer_query"), goal_rules), "enriched_views")
     matches = E.goal_matches(pv)
     ev = H.events(sess_hits)
     hb = H.heartbeats(sess_hits)
@@ -253,7 +254,7 @@ def build_facts(sessionized: DataFrame, search_rules: DataFrame, goal_rules: Dat
         (F.unix_timestamp(stay_until) - F.unix_timestamp("server_time")).cast("int").alias("page_duration"),
         "goals", F.col("session_id").alias("server_session_id")))
 
-    mc = add_url_parts(add_url_parts(H.clicks(sess_hits), "click_url", "_click"), "link_url", "_link")
+    mc = add_url_parts(add_url_parts(H.clicks(sess_hits), "click_url", "_click", ["domain"]), "link_url", "_link", ["domain"])
     mouseclick = with_session(mc.select(
         "tracker_version", "profile_id", "user_id", "page_view_id",
         F.col("click_url").alias("click_page_url"), F.col("original_url").alias("click_page_original_url"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.agents import PLATFORM_FIELDS, platform_struct
 from footfall.functions.calendar import sunday_week
 from footfall.functions.ip import ipv4_number
-from footfall.functions.urls import add_payload_params, add_url_parts, form_decode
+from footfall.functions.urls import ANY_PIECE, add_payload_params, add_url_parts, form_decode
 from footfall.operators import enrich as E
 from footfall.operators import hits as H
 from footfall.operators import keyed as K
@@ -375,3 +375,18 @@ def test_clicks_beside_integers_have_no_place(spark):
     df = spark.createDataFrame([("a/20260302.log", x) for x in lines], "log_file string, line string")
     got = H.clicks(H.valid_hits(H.decode(df))).select("link_x", "link_y").collect()
     assert [tuple(r) for r in got] == [(None, None), (-10000, 0), (10000, 7), (0, 0)]
+
+
+def test_page_views_split_no_url_parameters(spark):
+    """Page views hold domain and query of their page; its parameters, the costly part, are not split for that."""
+    line = "2026-03-02 09:30:00 10.0.0.1 GET /t.gif gsver=1&gscmd=pv&site=P-000007&gsuid=u1&pvid=v1&gsurl=http%3A%2F%2Fa.test%2Fp%3Fq%3D1&gsref=&& 80 - 192.0.2.9 A+B  "
+    views = H.page_views(H.valid_hits(H.decode(spark.createDataFrame([("a.log", line)], "log_file string, line string"))))
+    assert ANY_PIECE not in views._jdf.queryExecution().optimizedPlan().toString()
+    row = views.first()
+    assert (row["page_domain"], row["page_query"], row["referrer_url"], row["user_agent"]) == ("a.test", "q=1", None, "A B")
+
+
+def test_payload_pieces_with_and_without_values(spark):
+    df = spark.createDataFrame([("a=1&a=&b=2==&c=3=4&=5&d&&",), ("a=&b",), ("",), (None,)], "q string")
+    got = [r["p"] for r in add_payload_params(df, df["q"], "p").collect()]
+    assert got == [{"a": "1", "b": "2", "": "5"}, {}, {}, None]
