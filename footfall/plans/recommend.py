@@ -192,8 +192,8 @@ def implicit_recommender(spark: SparkSession, base: str, k: int = 5, seed: int =
     first_data = _checkpointed(R.split_sets(first_data, ["user_id", "artist_id", "play_count"], 0.1, seed))
     first = R.fit_als(first_data.filter("set = 'train'"), "_u", "_i", "play_count", rank=10, reg=0.01, iters=5,
                       implicit=True, alpha=1.0, seed=seed)
-    auc_of_model(first, first_data.filter("set = 'test'"), seed, first_data.select("artist_id", "_i").distinct()) \
-        .write.mode("overwrite").parquet(f"{root}/first_model_auc")
+    samples = auc_samples(first_data.filter("set = 'test'"), seed, first_data.select("artist_id", "_i").distinct())
+    auc_of_model(first, *samples).write.mode("overwrite").parquet(f"{root}/first_model_auc")
 
     model, data, umap, imap = _implicit_model(spark, base, rank=10, reg=1.0, alpha=40.0, iters=5)
     subset = users.join(umap, "user_id").select("_u")
@@ -216,12 +216,16 @@ def negative_sampling(spark: SparkSession, base: str, seed: int = SEED) -> DataF
     return R.sample_negatives(plays, plays.select("artist_id"), seed)
 
 
-def auc_of_model(model, positives: DataFrame, seed: int, catalogue: DataFrame) -> DataFrame:
-    """Mean AUC of a model: hold-out plays as positives, sampled non-played artists as negatives."""
+def auc_samples(positives: DataFrame, seed: int, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the AUC of any model is measured on: hold-out plays as positives, sampled non-played artists as negatives."""
     negatives = R.sample_negatives(positives.select("user_id", "artist_id", "_u", "_i"), catalogue, seed)
     pos = positives.select("user_id", "artist_id", "_u", "_i").distinct()
     ids = catalogue.select("artist_id", "_i").distinct()
-    neg = negatives.join(pos.select("user_id", "_u").distinct(), "user_id").join(ids, "artist_id")
+    return pos, negatives.join(pos.select("user_id", "_u").distinct(), "user_id").join(ids, "artist_id")
+
+
+def auc_of_model(model, pos: DataFrame, neg: DataFrame) -> DataFrame:
+    """Mean AUC of a model over `auc_samples`."""
     ps = model.transform(pos).select("user_id", F.col("prediction").alias("score"))
     ns = model.transform(neg).select("user_id", F.col("prediction").alias("score"))
     return R.mean_auc(ps, ns)
@@ -234,14 +238,15 @@ def implicit_grid_search(spark: SparkSession, base: str, seed: int = SEED) -> Da
     data = _checkpointed(R.split_sets(data, ["user_id", "artist_id", "play_count"], 0.1, seed))
     train = data.filter("set = 'train'")
     test = data.filter("set = 'test'")
-    catalogue = data.select("artist_id", "_i").distinct()
+    # Drawn once: all models are measured on the same samples.
+    pos, neg = (stored(d, "auc_samples") for d in auc_samples(test, seed, data.select("artist_id", "_i").distinct()))
     rows = []
     for rank in (10, 50):
         for reg in (1.0, 0.0001):
             for alpha in (1.0, 40.0):
                 model = R.fit_als(train, "_u", "_i", "play_count", rank=rank, reg=reg, iters=10,
                                   implicit=True, alpha=alpha, seed=seed)
-                auc = auc_of_model(model, test, seed, catalogue).first()["mean_auc"]
+                auc = auc_of_model(model, pos, neg).first()["mean_auc"]
                 rows.append((rank, reg, alpha, float(auc) if auc is not None else None))
     out = spark.createDataFrame(rows, "rank int, reg double, alpha double, mean_auc double")
     return out.orderBy(F.desc_nulls_last("mean_auc"))
